@@ -1,5 +1,9 @@
-"""DuckDB SQL stating what some jobs return, over the stored tables
-registered as views under their names. Tests compare the Spark jobs with it."""
+"""DuckDB SQL stating what some jobs return.
+
+Each ``<job>.sql`` file beside the job modules computes that job's result
+over the stored tables, registered as views under their table names. The
+tests run both engines on the same tables and compare the results.
+"""
 
 from __future__ import annotations
 
