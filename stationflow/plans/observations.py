@@ -17,6 +17,7 @@ from stationflow.functions.timeparse import index_by_hour as add_hour_index
 from stationflow.operators import audit, merge, profile
 from stationflow.schema import CLEAN_COLUMNS, MEASURES, clean_schema
 from stationflow.session import fresh_dir
+from stationflow.sources.landing import NO_NULL_TOKEN
 from stationflow.sources.tables import raw_observations, table_path
 from stationflow.streaming import change_feed as feed
 from stationflow.streaming.clean_merge import drain_clean_merge
@@ -203,7 +204,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return (
         spark.read.schema(clean_schema())
         .option("header", "true")
-        .option("nullValue", "")
+        .option("nullValue", NO_NULL_TOKEN)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false")

@@ -31,6 +31,9 @@ _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 LANDING_PREFIX = "landing"
 
+# A null token that never occurs in text, so only unquoted empty fields read as NULL.
+NO_NULL_TOKEN = "\u0001"
+
 
 def landing_name(stamp: dt.datetime) -> str:
     """``landing/csv_<yyyyMMdd_HHmmss>concatenado.csv`` for a landing stamp."""
@@ -249,11 +252,16 @@ def write_text_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """Read CSV written by :func:`write_text_csv` back as text, unchanged."""
+    """Read CSV written by :func:`write_text_csv` back as text, unchanged.
+
+    An unquoted empty field is NULL and a quoted one (``""``) the empty
+    string; no other text stands for NULL.
+    """
     from stationflow.schema import text_schema
 
     return (
         spark.read.schema(text_schema(columns))
+        .option("nullValue", NO_NULL_TOKEN)
         .option("header", "true")
         .option("sep", sep)
         .option("quote", '"')
