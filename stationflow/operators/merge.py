@@ -14,13 +14,19 @@ a set computation: a keyed row enters exactly when its batch is the first
 batch holding its key. That is one aggregate (with map-side partial
 aggregation, so a hot key is combined before the shuffle) and one equi-join on
 key plus batch, which AQE can split when one key or batch is skewed.
+
+Batches are compared through one order-preserving long, ``batch_order``:
+the load time in microseconds times 1024 plus the rank of the file among
+files sharing that exact load time. It is computed on the small table of
+distinct loads (one row per file) and joined back, so the per-key minimum is
+a hash aggregate over a long instead of a sort-based aggregate over a struct.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationflow.schema import BATCH_ORDER, CLEAN_COLUMNS, CORE, KEY
@@ -50,21 +56,37 @@ def drop_empty_observations(df: DataFrame, cols: list[str] = CORE) -> DataFrame:
     return df.dropna(how="all", subset=cols)
 
 
-def first_batch_per_key(eligible: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """For each complete key, the earliest batch holding an eligible row.
+# Files that may share one exact load time; more is treated as an error.
+MAX_FILES_PER_LOAD_TIME = 1024
+
+
+def batch_orders(df: DataFrame) -> DataFrame:
+    """One row per load with its ``batch_order`` code.
 
-    Returns keys plus ``first_load_time`` and ``first_source_file``.
+    The window is partitioned by load time, so it only ever ranks the files
+    of one instant.
     """
-    batch = F.struct(*[F.col(c) for c in BATCH_ORDER])
+    rank = F.dense_rank().over(Window.partitionBy("load_time").orderBy("source_file")) - 1
+    checked = F.when(rank < MAX_FILES_PER_LOAD_TIME, rank).otherwise(
+        F.raise_error(F.lit("too many files share one load time")).cast("int")
+    )
+    code = F.unix_micros("load_time") * F.lit(MAX_FILES_PER_LOAD_TIME) + checked
+    return df.select(*BATCH_ORDER).distinct().select(*BATCH_ORDER, code.alias("batch_order"))
+
+
+def with_batch_order(df: DataFrame) -> DataFrame:
+    """Attach ``batch_order`` to every row (a join with the small load table,
+    which AQE broadcasts when its measured size allows)."""
+    return df.join(batch_orders(df), on=BATCH_ORDER, how="inner")
+
+
+def first_batch_per_key(ordered: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """For each complete key, the ``batch_order`` of its earliest batch,
+    as ``first_batch``. ``ordered`` holds eligible rows with ``batch_order``."""
     return (
-        eligible.filter(key_complete(keys))
+        ordered.filter(key_complete(keys))
         .groupBy(*keys)
-        .agg(F.min(batch).alias("_first"))
-        .select(
-            *keys,
-            F.col("_first.load_time").alias("first_load_time"),
-            F.col("_first.source_file").alias("first_source_file"),
-        )
+        .agg(F.min("batch_order").alias("first_batch"))
     )
 
 
@@ -74,14 +96,9 @@ def clean_merge(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
     Output columns are the raw columns without ``load_error``.
     """
     eligible = raw.filter(is_eligible())
-    first = first_batch_per_key(eligible, keys)
-    keyed = eligible.filter(key_complete(keys)).join(
-        first.withColumnRenamed("first_load_time", "load_time").withColumnRenamed(
-            "first_source_file", "source_file"
-        ),
-        on=keys + BATCH_ORDER,
-        how="left_semi",
-    )
+    ordered = with_batch_order(eligible.filter(key_complete(keys)))
+    first = first_batch_per_key(ordered, keys).withColumnRenamed("first_batch", "batch_order")
+    keyed = ordered.join(first, on=keys + ["batch_order"], how="left_semi")
     unkeyed = eligible.filter(~key_complete(keys))
     return keyed.select(*CLEAN_COLUMNS).unionByName(unkeyed.select(*CLEAN_COLUMNS))
 
@@ -132,11 +149,10 @@ def merge_batch_report(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
     n_rows is always the sum of the other four.
     """
     eligible_flag = is_eligible()
-    first = first_batch_per_key(raw.filter(eligible_flag), keys)
-    tagged = raw.join(first, on=keys, how="left")
-    is_first = (F.col("load_time") == F.col("first_load_time")) & (
-        F.col("source_file") == F.col("first_source_file")
-    )
+    ordered = with_batch_order(raw)
+    first = first_batch_per_key(ordered.filter(eligible_flag), keys)
+    tagged = ordered.join(first, on=keys, how="left")
+    is_first = F.col("batch_order") == F.col("first_batch")
     inserted = eligible_flag & (~key_complete(keys) | is_first)
     known = eligible_flag & key_complete(keys) & ~is_first
     return tagged.groupBy(*BATCH_ORDER).agg(
