@@ -55,14 +55,14 @@ def station_file_pattern(years: tuple[str, ...] = DEFAULT_YEARS, root: str = "up
 def scan_station_files(
     files: DataFrame, years: tuple[str, ...] = DEFAULT_YEARS, root: str = "upload"
 ) -> DataFrame:
-    """Keep the station files a run reads, each path once.
+    """Keep the station files a run reads.
 
-    Paths differing only in case are distinct files. ``.Csv`` and files in
-    deeper folders are left out; empty files are kept (they fail later).
+    ``files`` holds each path once (a binary-file listing does). Paths
+    differing only in case are distinct files. ``.Csv`` and files in deeper
+    folders are left out; empty files are kept (they fail later). No shuffle:
+    file contents never move between tasks.
     """
-    return files.filter(F.col("path").rlike(station_file_pattern(years, root))).dropDuplicates(
-        ["path"]
-    )
+    return files.filter(F.col("path").rlike(station_file_pattern(years, root)))
 
 
 def list_station_files(
@@ -78,6 +78,7 @@ def list_station_files(
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.{csv,CSV}")
         .option("ignoreMissingFiles", "true")
         .load(root)
     )

@@ -28,14 +28,9 @@ def raw_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Text lines of landed consolidated CSV files.
-
-    Rows equal in (landing_file, line_no) are copies of one line, so they are
-    collapsed to one row per line.
-    """
-    return read_table(spark, tables_dir, "landed_lines").dropDuplicates(
-        ["landing_file", "line_no"]
-    )
+    """Text lines of landed consolidated CSV files, one row per
+    (landing_file, line_no)."""
+    return read_table(spark, tables_dir, "landed_lines")
 
 
 def station_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,9 +64,7 @@ def load_into(batch: DataFrame, raw_path: str, batch_id: int) -> None:
         .select(F.col("source_file").alias("landing_file"))
         .distinct()
     )
-    fresh = batch.dropDuplicates(["landing_file", "line_no"]).join(
-        loaded_files, "landing_file", "left_anti"
-    )
+    fresh = batch.join(loaded_files, "landing_file", "left_anti")
     rows = parse_landed_lines(fresh).select(*LOADED_COLUMNS)
     rows.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
 
