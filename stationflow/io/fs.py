@@ -54,3 +54,25 @@ def streamable_path(spark: SparkSession, path: str) -> str:
     if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def empty_files(spark: SparkSession, root: str, suffixes: tuple[str, ...]) -> list[tuple[str, int]]:
+    """Zero-length files under ``root`` (recursively) whose names end in one
+    of ``suffixes``, as (path, modification time in ms).
+
+    File sources skip zero-length files when they plan their splits, so a
+    listing that must report empty files gets them here. Only the paths of
+    empty files are returned; the file index walks the tree just as Spark's
+    own listing does.
+    """
+    fs, p = _fs_and_path(spark, root)
+    if not fs.exists(p):
+        return []
+    found = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        name = str(status.getPath().getName())
+        if status.getLen() == 0 and name.endswith(suffixes):
+            found.append((str(status.getPath().toUri().getPath()), int(status.getModificationTime())))
+    return found

@@ -12,9 +12,12 @@ is parallel over files, and the line explode runs where the file was read.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.io import fs
 from stationflow.functions.text import NUMBER_PATTERN, normalize_decimal_comma, strip_space
 from stationflow.schema import MEASURES
 
@@ -71,7 +74,8 @@ def list_station_files(
     """Read station files from ``<root_dir>/<folder>/<year>/`` as a listing.
 
     Paths are made relative to ``root_dir``'s parent so the same filter as
-    :func:`scan_station_files` applies.
+    :func:`scan_station_files` applies. Zero-length files, which file sources
+    skip, are added with empty content so that they are reported as failed.
     """
     root = root_dir.rstrip("/")
     parent, _, base = root.rpartition("/")
@@ -82,6 +86,12 @@ def list_station_files(
         .option("ignoreMissingFiles", "true")
         .load(root)
     )
+    empties = [
+        (path, dt.datetime.fromtimestamp(ms / 1000, dt.timezone.utc), 0, b"")
+        for path, ms in fs.empty_files(spark, root, (".csv", ".CSV"))
+    ]
+    if empties:
+        listing = listing.unionByName(spark.createDataFrame(empties, listing.schema))
     rel = F.regexp_replace(
         F.regexp_replace(F.col("path"), r"^file:", ""), "^.*?" + _regex_quote(parent + "/"), ""
     )

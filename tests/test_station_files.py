@@ -145,3 +145,18 @@ def test_landing_round_trip(spark, tables_root, tmp_path):
     assert got == want
     with pytest.raises(FileExistsError):
         stations.land_consolidated_batch(spark, tables, stamp, landing_root=str(tmp_path))
+
+
+def test_listing_real_folders_matches_the_table_form(spark, tmp_path):
+    rows = small_files()
+    for path, _, _, content in rows:
+        target = tmp_path / path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content)
+    listed = sf.list_station_files(spark, str(tmp_path / "upload"))
+    got = sorted((r.path, r.length) for r in listed.select("path", "length").collect())
+    want = sorted((p, n) for p, _, n, _ in rows if brute.chosen(p))
+    assert got == want
+    got_rows = sorted(tuple(r) for r in sf.consolidate_by_position(listed).collect())
+    want_rows = sorted(row for p, _, _, c in rows if brute.chosen(p) for row in brute.consolidated(p, c))
+    assert got_rows == want_rows
