@@ -134,3 +134,9 @@ def land_consolidated_batch(
     name = land_batch(rows, root, stamp, CONSOLIDATED_TEXT_COLUMNS)
     landed = read_text_csv(spark, f"{root}/{name}", CONSOLIDATED_TEXT_COLUMNS)
     return landed.select(F.lit(name).alias("landing_file"), *CONSOLIDATED_TEXT_COLUMNS)
+
+
+def consolidate_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidate station files by header name, with one constant column per
+    preamble key, coordinates and measures parsed as numbers."""
+    return sf.consolidate_by_name(_chosen(spark, tables_dir))

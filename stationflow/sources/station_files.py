@@ -281,6 +281,121 @@ def file_metadata(decoded: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     )
 
 
+def _unique_names(names: Column) -> Column:
+    """Header names made unique: a repeated name gets ``.1``, ``.2`` ..."""
+    return F.transform(
+        names,
+        lambda n, i: F.when(
+            F.size(F.filter(F.slice(names, 1, i), lambda m: m == n)) > 0,
+            F.concat(n, F.lit("."), F.size(F.filter(F.slice(names, 1, i), lambda m: m == n)).cast("string")),
+        ).otherwise(n),
+    )
+
+
+def consolidate_by_name(
+    files: DataFrame,
+    numeric: list[str] | None = None,
+    marker: str = HEADER_MARKER,
+) -> DataFrame:
+    """Name-based consolidation: rows of every file with a marker header,
+    aligned by column name, one column per header name and metadata key.
+
+    Per file: the header is the first line starting with ``marker``; the
+    unnamed trailing field is dropped; a file whose widest data row differs
+    from the header's width is skipped. Quotes are deleted from data lines and
+    fields trimmed; short rows are padded with NULL. Each preamble ``KEY:;value``
+    line becomes a constant column (value without ``;``), overriding a data
+    column of the same name. A column absent from a file is NULL. ``numeric``
+    columns (default: the coordinates and every measure column) are parsed
+    with decimal commas, unreadable text giving NULL.
+
+    The rows stay where their file was read; only the small set of distinct
+    column names is gathered to build the projection.
+    """
+    decoded = decode_station_files(files)
+    pos = header_position(F.col("lines"), marker).cast("int")
+    located = decoded.withColumn("_pos", pos).filter(F.col("_pos") > 0)
+    header_fields = F.split(F.element_at(F.col("lines"), F.col("_pos")), ";", -1)
+    data = F.filter(
+        F.slice(F.col("lines"), F.col("_pos") + 1, F.greatest(F.size("lines") - F.col("_pos"), F.lit(0))),
+        lambda l: strip_space(l) != "",
+    )
+    widest = F.array_max(F.transform(data, lambda l: F.size(F.split(l, ";", -1))))
+    preamble = F.slice(F.col("lines"), 1, F.col("_pos") - 1)
+    meta = F.transform(
+        F.filter(preamble, lambda l: l.contains(":")),
+        lambda l: F.struct(
+            strip_space(F.substring_index(l, ":", 1)).alias("k"),
+            strip_space(F.translate(F.substring(l, F.instr(l, ":") + 1, F.length(l)), ";", "")).alias("v"),
+        ),
+    )
+    per_file = (
+        located.withColumn("_names", _unique_names(header_fields))
+        .withColumn("_width", F.size(header_fields))
+        .withColumn("_widest", widest)
+        .filter(F.col("_widest").isNull() | (F.col("_widest") == F.col("_width")))
+        .withColumn("_meta_keys", F.array_distinct(F.transform(meta, lambda e: e["k"])))
+        .withColumn(
+            "_meta",
+            F.transform(
+                F.col("_meta_keys"),
+                lambda k: F.struct(
+                    k.alias("k"), F.element_at(F.filter(meta, lambda e: e["k"] == k), -1)["v"].alias("v")
+                ),
+            ),
+        )
+    )
+    numbered = F.transform(
+        F.slice(F.col("lines"), F.col("_pos") + 1, F.greatest(F.size("lines") - F.col("_pos"), F.lit(0))),
+        lambda l, i: F.struct((i + F.col("_pos") + 1).alias("line_no"), l.alias("_line")),
+    )
+    rows = (
+        per_file.select("path", "_names", "_meta", "_meta_keys", F.inline(numbered))
+        .withColumn("_text", strip_space(F.translate("_line", '"', "")))
+        .filter(F.col("_text") != "")
+        .withColumn("_f", F.split("_text", ";", -1))
+    )
+    entries = F.filter(
+        F.transform(
+            F.col("_names"),
+            lambda n, i: F.struct(n.alias("k"), strip_space(F.try_element_at(F.col("_f"), i + 1)).alias("v")),
+        ),
+        lambda e: (e["k"] != "") & ~F.array_contains(F.col("_meta_keys"), e["k"]),
+    )
+    mapped = rows.select(
+        F.col("path").alias("source_file"),
+        F.col("line_no").cast("int").alias("line_no"),
+        F.map_from_entries(F.concat(entries, F.col("_meta"))).alias("_m"),
+    )
+    # The distinct column names, in order of first appearance (bounded by the
+    # number of distinct labels, not by rows).
+    name_rows = (
+        per_file.select(
+            "path",
+            F.posexplode(F.concat(F.col("_names"), F.col("_meta_keys"))).alias("_i", "name"),
+        )
+        .filter(F.col("name") != "")
+        .groupBy("name")
+        .agg(F.min(F.struct("path", "_i")).alias("_first"), F.max("_i").alias("_last_pos"))
+        .collect()
+    )
+    ordered = [r["name"] for r in sorted(name_rows, key=lambda r: (r["_first"]["path"], r["_first"]["_i"]))]
+    if numeric is None:
+        coords = {k for k, _ in METADATA_NUMERIC_KEYS}
+        numeric = [n for n in ordered if n in coords]
+        numeric += [r["name"] for r in name_rows if r["_last_pos"] >= 2 and r["name"] not in coords]
+    numeric_set = set(numeric)
+
+    def value(name: str) -> Column:
+        v = F.col("_m").getItem(name)
+        if name in numeric_set:
+            t = F.translate(strip_space(v), ",", ".")
+            return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+        return v
+
+    return mapped.select("source_file", "line_no", *[value(n).alias(n) for n in ordered])
+
+
 def consolidate_by_position(files: DataFrame) -> DataFrame:
     """Positional consolidation: one text row per data line, station first.
 

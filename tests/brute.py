@@ -84,3 +84,36 @@ def load_line(line: str) -> tuple[list, bool] | None:
             values.append(None)
             error = True
     return values, error
+
+
+def by_name(path: str, content: bytes) -> tuple[list[str], list[dict]] | None:
+    """Rows of one file under name-based consolidation, before numeric parsing."""
+    _, lines = decode(content)
+    pos = next((i for i, l in enumerate(lines) if l.startswith("Data;Hora")), None)
+    if pos is None:
+        return None
+    header = lines[pos].split(";")
+    data = [l for l in lines[pos + 1 :] if l.strip()]
+    if data and max(len(l.split(";")) for l in data) != len(header):
+        return None
+    names, seen = [], {}
+    for n in header:
+        k = seen.get(n, 0)
+        names.append(n if k == 0 else f"{n}.{k}")
+        seen[n] = k + 1
+    meta = {}
+    for l in lines[:pos]:
+        if ":" in l:
+            k, v = l.split(":", 1)
+            meta[k.strip()] = v.replace(";", "").strip()
+    rows = []
+    for i, l in enumerate(lines[pos + 1 :], start=pos + 2):
+        t = l.replace('"', "").strip()
+        if not t:
+            continue
+        f = t.split(";")
+        row = {n: (f[j].strip() if j < len(f) else None) for j, n in enumerate(names) if n}
+        row = {k: v for k, v in row.items() if k not in meta}
+        row.update(meta)
+        rows.append((i, row))
+    return names, rows

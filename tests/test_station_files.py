@@ -160,3 +160,20 @@ def test_listing_real_folders_matches_the_table_form(spark, tmp_path):
     got_rows = sorted(tuple(r) for r in sf.consolidate_by_position(listed).collect())
     want_rows = sorted(row for p, _, _, c in rows if brute.chosen(p) for row in brute.consolidated(p, c))
     assert got_rows == want_rows
+
+
+def test_consolidate_by_name_matches_plain_rules(files):
+    rows, df = files
+    got = sf.consolidate_by_name(sf.scan_station_files(df), numeric=[])
+    cols = got.columns[2:]
+    got_rows = sorted(tuple(r) for r in got.collect())
+    want_rows = []
+    for path, _, _, content in rows:
+        if not brute.chosen(path):
+            continue
+        parsed = brute.by_name(path, content)
+        if parsed is None:
+            continue
+        for line_no, values in parsed[1]:
+            want_rows.append((path, line_no, *[values.get(c) for c in cols]))
+    assert got_rows == sorted(want_rows)
