@@ -7,13 +7,19 @@ The raw table is read as a file stream; each micro-batch is merged with
    keeps the rows of each key's first load (loads may share a micro-batch).
 2. Keys already in the clean table are removed with a left anti join that
    reads only the key columns of the table.
-3. The inserts are written to the folder ``batch_id=<id>`` with overwrite.
+3. The inserts are written to the folder ``batch_id=<id>`` with overwrite,
+   partitioned by ``month``, the month of the key's date.
 
 Step 3 makes a replay idempotent: after a crash Spark re-runs the same batch
 id over the same input, the folder is rewritten, and step 2 compares only with
 earlier batch folders. The checkpoint and the clean table belong together and
 the merge allows one writer. The clean table is read with an explicit schema,
 so an empty table works.
+
+The table grows without bound, so step 2 joins on the key and its month:
+equal keys have equal months, and dynamic partition pruning then reads only
+the month folders the micro-batch touches. Dates that do not parse share the
+``unparsed`` month.
 """
 
 from __future__ import annotations
@@ -23,15 +29,26 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from stationflow.functions.timeparse import parse_date_text
 from stationflow.io import fs
 from stationflow.operators.merge import clean_merge, key_complete
 from stationflow.schema import CLEAN_COLUMNS, KEY, clean_schema, raw_schema
 
 BATCH_COLUMN = "batch_id"
+MONTH_COLUMN = "month"
+UNPARSED_MONTH = "unparsed"
+
+
+def month_of_key(date_col: str = "data") -> F.Column:
+    """``yyyy-MM`` of the key's date text, or ``unparsed``; never NULL."""
+    return F.coalesce(F.date_format(parse_date_text(date_col), "yyyy-MM"), F.lit(UNPARSED_MONTH))
 
 
 def _stored_clean_schema() -> T.StructType:
-    return T.StructType(clean_schema().fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+    return T.StructType(
+        clean_schema().fields
+        + [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(MONTH_COLUMN, T.StringType())]
+    )
 
 
 def read_clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
@@ -49,17 +66,27 @@ def clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 def merge_into(batch: DataFrame, clean_path: str, batch_id: int) -> None:
     """Merge one micro-batch of raw rows into the clean table (idempotent)."""
     spark = batch.sparkSession
-    inserts = clean_merge(batch)
+    inserts = clean_merge(batch).withColumn(MONTH_COLUMN, month_of_key())
+    # The months a batch touches: at most one row per calendar month, so the
+    # broadcast is bounded; the semi join on the partition column lets dynamic
+    # partition pruning skip every other month folder of the clean table.
+    months = inserts.select(MONTH_COLUMN).distinct()
     known = (
         read_clean_table(spark, clean_path)
         .filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
+        .join(F.broadcast(months), on=MONTH_COLUMN, how="left_semi")
         .filter(key_complete(KEY))
-        .select(*KEY)
+        .select(*KEY, MONTH_COLUMN)
     )
-    keyed = inserts.filter(key_complete(KEY)).join(known, on=KEY, how="left_anti")
+    keys = KEY + [MONTH_COLUMN]
+    keyed = inserts.filter(key_complete(KEY)).join(known, on=keys, how="left_anti")
     unkeyed = inserts.filter(~key_complete(KEY))
     out = keyed.unionByName(unkeyed)
-    out.write.mode("overwrite").parquet(f"{clean_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    (
+        out.write.mode("overwrite")
+        .partitionBy(MONTH_COLUMN)
+        .parquet(f"{clean_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    )
 
 
 def start_clean_merge(
