@@ -50,12 +50,11 @@ def stream_ingest_landings(
     spark: SparkSession, tables_dir: str, work: str | None = None
 ) -> DataFrame:
     """Stream the landed lines into a raw table until drained; return the
-    loaded rows. The checkpoint makes a restart load nothing twice."""
+    loaded rows. The checkpoint makes a restart load nothing twice; per-file
+    load status is written next to the rows (see ``ingest.read_status``)."""
     work = work or fresh_dir(spark, "ingest")
     lines = ingest.stream_line_table(spark, table_path(tables_dir, "landed_lines"))
-    loaded = ingest.drain_ingest(lines, f"{work}/raw", f"{work}/checkpoint")
-    ingest.load_status(loaded).write.mode("overwrite").parquet(f"{work}/load_status")
-    return loaded
+    return ingest.drain_ingest(lines, f"{work}/raw", f"{work}/checkpoint")
 
 
 def refresh_and_export(

@@ -3,10 +3,12 @@
 Landed line rows arrive as a stream (from a table of lines, or from landing
 files read whole); each micro-batch is parsed with the batch loader's rules
 and appended to the raw table under ``batch_id=<id>`` with overwrite, so a
-replayed batch rewrites its own folder instead of adding rows. A landing file
-name already present in earlier batches is not loaded again; the same content
-under a new name is. Per-file load status is a query over the raw table
-(:func:`load_status`).
+replayed batch rewrites its own folder instead of adding rows. Each batch also
+writes its per-file load status (lines, flagged, short and long lines) to the
+status table, one row per landing file. A landing file name already in the
+status of an earlier batch is not loaded again; the same content under a new
+name is. Checking names against the status table reads one row per file, not
+the raw rows.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.io import fs
 from stationflow.schema import RAW_COLUMNS
-from stationflow.sources.landing import parse_landed_lines
+from stationflow.sources.landing import landing_load_report, parse_landed_lines
 
 BATCH_COLUMN = "batch_id"
 
@@ -55,18 +57,46 @@ def read_loaded(spark: SparkSession, raw_path: str) -> DataFrame:
     return spark.read.schema(_stored_schema()).parquet(raw_path)
 
 
+STATUS_SCHEMA = T.StructType(
+    [
+        T.StructField("landing_file", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("n_flagged", T.LongType()),
+        T.StructField("n_short", T.LongType()),
+        T.StructField("n_long", T.LongType()),
+        T.StructField(BATCH_COLUMN, T.LongType()),
+    ]
+)
+
+
+def status_path_of(raw_path: str) -> str:
+    """Where the load status of a raw table lives (ignored by readers of the
+    raw table, whose file listing skips names starting with ``_``)."""
+    return f"{raw_path.rstrip('/')}/_load_status"
+
+
+def read_status(spark: SparkSession, raw_path: str) -> DataFrame:
+    """Per-file load status of every batch so far; empty if none yet."""
+    path = status_path_of(raw_path)
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], STATUS_SCHEMA)
+    return spark.read.schema(STATUS_SCHEMA).parquet(path)
+
+
 def load_into(batch: DataFrame, raw_path: str, batch_id: int) -> None:
     """Load one micro-batch of landed lines into the raw table (idempotent)."""
     spark = batch.sparkSession
     loaded_files = (
-        read_loaded(spark, raw_path)
+        read_status(spark, raw_path)
         .filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-        .select(F.col("source_file").alias("landing_file"))
-        .distinct()
+        .select("landing_file")
     )
     fresh = batch.join(loaded_files, "landing_file", "left_anti")
     rows = parse_landed_lines(fresh).select(*LOADED_COLUMNS)
     rows.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+    status = landing_load_report(fresh)
+    status.write.mode("overwrite").parquet(f"{status_path_of(raw_path)}/{BATCH_COLUMN}={batch_id}")
 
 
 def start_ingest(
@@ -117,7 +147,8 @@ def drain_ingest(lines: DataFrame, raw_path: str, checkpoint: str) -> DataFrame:
 
 
 def load_status(loaded: DataFrame) -> DataFrame:
-    """Per loaded file: rows loaded, rows flagged and when it was loaded."""
+    """Per loaded file of a raw table: rows loaded, rows flagged and when it
+    was loaded."""
     return loaded.groupBy("source_file").agg(
         F.min("load_time").alias("load_time"),
         F.count(F.lit(1)).alias("n_rows"),

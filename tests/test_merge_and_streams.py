@@ -130,6 +130,7 @@ def test_stream_ingest_loads_each_file_once(spark, tables_root, tmp_path):
     # A restart with nothing new loads nothing.
     lines = ingest.stream_line_table(spark, str(tables / "landed_lines.parquet"))
     assert ingest.drain_ingest(lines, raw_path, ck).count() == want.count()
-    # A batch replayed with files already loaded earlier adds nothing.
+    # A later batch carrying files already loaded adds nothing.
+    assert ingest.read_status(spark, raw_path).count() == landed_lines(spark, str(tables)).select("landing_file").distinct().count()
     ingest.load_into(landed_lines(spark, str(tables)), raw_path, 99)
     assert ingest.read_loaded(spark, raw_path).count() == want.count()
