@@ -15,8 +15,12 @@ NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 # Text that may hold a decimal comma: digits, white space, commas, points, minus.
 DECIMAL_COMMA_PATTERN = r"^[\d\s,.\-]+$"
 
-# Leading or trailing white space, Unicode spaces, tabs and carriage returns included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tabs, line breaks, spaces of every width.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _c(col: Column | str) -> Column:
@@ -25,7 +29,7 @@ def _c(col: Column | str) -> Column:
 
 def strip_space(col: Column | str) -> Column:
     """Remove white space of any kind at both ends (``trim`` only removes spaces)."""
-    return F.regexp_replace(_c(col), _EDGE_SPACE, "")
+    return F.btrim(_c(col), F.lit(WHITE_SPACE))
 
 
 def normalize_decimal_comma(col: Column | str) -> Column:

@@ -111,13 +111,16 @@ def consolidate_station_files(
     """
     out = out_dir or fresh_dir(spark, "consolidated")
     files = _chosen(spark, tables_dir)
-    rows = sf.consolidate_by_position(files)
-    if rows.isEmpty():
+    # The report counts rows per file without exploding lines, so the empty
+    # check costs one small pass before the rows are written.
+    sf.ingest_report(files).write.mode("errorifexists").parquet(f"{out}/ingest_report")
+    report = spark.read.parquet(f"{out}/ingest_report")
+    totals = sf.ingest_totals(report)
+    totals.write.mode("errorifexists").parquet(f"{out}/ingest_totals")
+    if spark.read.parquet(f"{out}/ingest_totals").first()["total_rows"] == 0:
         raise ValueError("no station file yielded a data row")
+    rows = sf.consolidate_by_position(files)
     write_text_csv(rows.select(*CONSOLIDATED_TEXT_COLUMNS), f"{out}/concatenado.csv")
-    report = sf.ingest_report(files)
-    report.write.mode("errorifexists").parquet(f"{out}/ingest_report")
-    sf.ingest_totals(report).write.mode("errorifexists").parquet(f"{out}/ingest_totals")
     return rows
 
 

@@ -114,21 +114,38 @@ def encoding_of(content: Column | str = "content") -> Column:
     return F.when(F.is_valid_utf8(c.cast("string")), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1"))
 
 
-def split_lines(text: Column) -> Column:
-    """Lines split at CRLF, CR or LF, without the one empty element a final
-    line break leaves (so empty text has no lines)."""
-    parts = F.split(text, r"\r\n|\r|\n", -1)
-    return F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+# A slice length that reaches the end of any array.
+_TO_END = 2147483647
+
+
+def split_lines(content: Column | str = "content") -> Column:
+    """Decoded lines split at CRLF, CR or LF, without the one empty element a
+    final line break leaves; an empty file has no lines.
+
+    One expression over the content, so the file is decoded and split once.
+    """
+    c = F.col(content) if isinstance(content, str) else content
+    text = F.regexp_replace(decoded_text(c), r"(\r\n|\r|\n)$", "")
+    return F.when(F.octet_length(c) == 0, F.array().cast("array<string>")).otherwise(
+        F.split(text, r"\r\n|\r|\n", -1)
+    )
 
 
 def decode_station_files(files: DataFrame) -> DataFrame:
-    """Add ``encoding``, ``lines`` (array of text lines), ``n_lines`` and ``file_name``."""
-    return (
-        files.withColumn("encoding", encoding_of("content"))
-        .withColumn("lines", split_lines(decoded_text("content")))
-        .withColumn("n_lines", F.size("lines"))
-        .withColumn("file_name", F.regexp_extract("path", r"([^/]*)$", 1))
+    """Add ``encoding``, ``lines`` (array of text lines), ``n_lines`` and ``file_name``.
+
+    ``lines`` is computed once per file; later steps refer to it and never
+    filter on it before it is materialised, so Catalyst does not copy the
+    decode into several operators.
+    """
+    keep = [c for c in files.columns if c != "content"]
+    decoded = files.select(
+        *keep,
+        encoding_of("content").alias("encoding"),
+        split_lines("content").alias("lines"),
+        F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
     )
+    return decoded.withColumn("n_lines", F.size("lines"))
 
 
 def station_name(lines: str = "lines", file_name: str = "file_name") -> tuple[Column, Column]:
@@ -167,16 +184,21 @@ def _numbered(lines: Column, start: int) -> Column:
 def data_lines_fixed(decoded: DataFrame, header_line: int = HEADER_LINE) -> DataFrame:
     """Data lines of files with a fixed header line.
 
-    Files with fewer than ``header_line + 1`` lines yield nothing. ``header``
-    is the trimmed header line, unchecked; every later line is trimmed and
-    blank ones are dropped.
+    Files with fewer than ``header_line + 1`` lines yield nothing (their slice
+    of data lines is empty). ``header`` is the trimmed header line, unchecked;
+    every later line is trimmed and blank ones are dropped.
     """
-    usable = decoded.filter(F.col("n_lines") >= header_line + 1)
+    keep = [c for c in decoded.columns if c != "lines"]
     return (
-        usable.withColumn("header", strip_space(F.element_at("lines", header_line)))
-        .select("*", F.inline(_numbered(F.col("lines"), header_line + 1)))
+        decoded.select(
+            *keep,
+            strip_space(F.try_element_at("lines", F.lit(header_line))).alias("header"),
+            F.posexplode(F.slice("lines", header_line + 1, _TO_END)).alias("_i", "_raw"),
+        )
+        .withColumn("line_no", (F.col("_i") + header_line + 1).cast("int"))
+        .withColumn("line", strip_space("_raw"))
         .filter(F.col("line") != "")
-        .drop("lines", "content")
+        .drop("_i", "_raw")
     )
 
 
@@ -198,24 +220,17 @@ def data_lines_by_marker(decoded: DataFrame, marker: str = HEADER_MARKER) -> Dat
     ``n_preamble``; later lines are trimmed and blank ones dropped.
     """
     located = decoded.withColumn("header_line_no", header_position(F.col("lines"), marker).cast("int"))
-    found = located.filter(F.col("header_line_no") > 0).withColumn(
-        "n_preamble", F.col("header_line_no") - 1
-    )
-    tail = F.slice(
-        F.col("lines"),
-        F.col("header_line_no") + 1,
-        F.greatest(F.size("lines") - F.col("header_line_no"), F.lit(0)),
-    )
-    numbered = F.transform(
-        tail,
-        lambda l, i: F.struct(
-            (i + F.col("header_line_no") + 1).alias("line_no"), strip_space(l).alias("line")
-        ),
+    keep = [c for c in located.columns if c != "lines"]
+    tail = F.when(
+        F.col("header_line_no") > 0, F.slice("lines", F.col("header_line_no") + 1, F.lit(_TO_END))
     )
     return (
-        found.select("*", F.inline(numbered))
+        located.select(*keep, F.posexplode(tail).alias("_i", "_raw"))
+        .withColumn("n_preamble", F.col("header_line_no") - 1)
+        .withColumn("line_no", (F.col("_i") + F.col("header_line_no") + 1).cast("int"))
+        .withColumn("line", strip_space("_raw"))
         .filter(F.col("line") != "")
-        .drop("lines", "content")
+        .drop("_i", "_raw")
     )
 
 
@@ -242,9 +257,9 @@ def file_metadata(decoded: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
     trimmed, the value loses every ``;`` and is trimmed, and for a repeated key
     the last value wins. Coordinates are parsed with decimal commas.
     """
-    pos = header_position(F.col("lines"), marker)
-    with_header = decoded.withColumn("_pos", pos).filter(F.col("_pos") > 0)
-    preamble = F.slice(F.col("lines"), 1, F.col("_pos") - 1)
+    pos = header_position(F.col("lines"), marker).cast("int")
+    with_header = decoded.withColumn("_pos", pos)
+    preamble = F.slice(F.col("lines"), 1, F.greatest(F.col("_pos") - 1, F.lit(0)))
     entries = F.transform(
         F.filter(preamble, lambda l: l.contains(":")),
         lambda l: F.struct(
@@ -267,8 +282,7 @@ def file_metadata(decoded: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
 
     text_cols = {col: last_value(key) for key, col in METADATA_KEYS}
     num_cols = {col: number(key) for key, col in METADATA_NUMERIC_KEYS}
-    return with_entries.select(
-        "path",
+    record = F.struct(
         text_cols["regiao"].alias("regiao"),
         text_cols["uf"].alias("uf"),
         text_cols["estacao"].alias("estacao"),
@@ -279,16 +293,20 @@ def file_metadata(decoded: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
         text_cols["data_fundacao"].alias("data_fundacao"),
         text_cols["situacao"].alias("situacao"),
     )
+    # Files without a header give an empty array: a generator instead of a
+    # filter, so the decoded lines are not recomputed inside a pushed-down filter.
+    return with_entries.select("path", F.inline(F.when(F.col("_pos") > 0, F.array(record))))
 
 
 def _unique_names(names: Column) -> Column:
     """Header names made unique: a repeated name gets ``.1``, ``.2`` ..."""
+
+    def earlier(n: Column, i: Column) -> Column:
+        return F.size(F.filter(F.slice(names, 1, i), lambda m: m == n))
+
     return F.transform(
         names,
-        lambda n, i: F.when(
-            F.size(F.filter(F.slice(names, 1, i), lambda m: m == n)) > 0,
-            F.concat(n, F.lit("."), F.size(F.filter(F.slice(names, 1, i), lambda m: m == n)).cast("string")),
-        ).otherwise(n),
+        lambda n, i: F.when(earlier(n, i) > 0, F.concat(n, F.lit("."), earlier(n, i).cast("string"))).otherwise(n),
     )
 
 
@@ -309,19 +327,22 @@ def consolidate_by_name(
     columns (default: the coordinates and every measure column) are parsed
     with decimal commas, unreadable text giving NULL.
 
-    The rows stay where their file was read; only the small set of distinct
-    column names is gathered to build the projection.
+    Only the small set of distinct column names is gathered to build the
+    projection. Where each name sits in a file is resolved once on the file
+    row, so each data row only picks fields by position.
     """
     decoded = decode_station_files(files)
     pos = header_position(F.col("lines"), marker).cast("int")
-    located = decoded.withColumn("_pos", pos).filter(F.col("_pos") > 0)
-    header_fields = F.split(F.element_at(F.col("lines"), F.col("_pos")), ";", -1)
+    located = decoded.withColumn("_pos", pos)
+    header_fields = F.split(
+        F.when(F.col("_pos") > 0, F.element_at(F.col("lines"), F.greatest(F.col("_pos"), F.lit(1)))), ";", -1
+    )
     data = F.filter(
         F.slice(F.col("lines"), F.col("_pos") + 1, F.greatest(F.size("lines") - F.col("_pos"), F.lit(0))),
         lambda l: strip_space(l) != "",
     )
     widest = F.array_max(F.transform(data, lambda l: F.size(F.split(l, ";", -1))))
-    preamble = F.slice(F.col("lines"), 1, F.col("_pos") - 1)
+    preamble = F.slice(F.col("lines"), 1, F.greatest(F.col("_pos") - 1, F.lit(0)))
     meta = F.transform(
         F.filter(preamble, lambda l: l.contains(":")),
         lambda l: F.struct(
@@ -333,46 +354,21 @@ def consolidate_by_name(
         located.withColumn("_names", _unique_names(header_fields))
         .withColumn("_width", F.size(header_fields))
         .withColumn("_widest", widest)
-        .filter(F.col("_widest").isNull() | (F.col("_widest") == F.col("_width")))
-        .withColumn("_meta_keys", F.array_distinct(F.transform(meta, lambda e: e["k"])))
         .withColumn(
-            "_meta",
-            F.transform(
-                F.col("_meta_keys"),
-                lambda k: F.struct(
-                    k.alias("k"), F.element_at(F.filter(meta, lambda e: e["k"] == k), -1)["v"].alias("v")
-                ),
-            ),
+            "_ok",
+            (F.col("_pos") > 0) & (F.col("_widest").isNull() | (F.col("_widest") == F.col("_width"))),
         )
-    )
-    numbered = F.transform(
-        F.slice(F.col("lines"), F.col("_pos") + 1, F.greatest(F.size("lines") - F.col("_pos"), F.lit(0))),
-        lambda l, i: F.struct((i + F.col("_pos") + 1).alias("line_no"), l.alias("_line")),
-    )
-    rows = (
-        per_file.select("path", "_names", "_meta", "_meta_keys", F.inline(numbered))
-        .withColumn("_text", strip_space(F.translate("_line", '"', "")))
-        .filter(F.col("_text") != "")
-        .withColumn("_f", F.split("_text", ";", -1))
-    )
-    entries = F.filter(
-        F.transform(
-            F.col("_names"),
-            lambda n, i: F.struct(n.alias("k"), strip_space(F.try_element_at(F.col("_f"), i + 1)).alias("v")),
-        ),
-        lambda e: (e["k"] != "") & ~F.array_contains(F.col("_meta_keys"), e["k"]),
-    )
-    mapped = rows.select(
-        F.col("path").alias("source_file"),
-        F.col("line_no").cast("int").alias("line_no"),
-        F.map_from_entries(F.concat(entries, F.col("_meta"))).alias("_m"),
+        .withColumn("_meta", meta)
+        .withColumn("_meta_keys", F.array_distinct(F.transform("_meta", lambda e: e["k"])))
     )
     # The distinct column names, in order of first appearance (bounded by the
     # number of distinct labels, not by rows).
     name_rows = (
         per_file.select(
             "path",
-            F.posexplode(F.concat(F.col("_names"), F.col("_meta_keys"))).alias("_i", "name"),
+            F.posexplode(
+                F.when(F.col("_ok"), F.concat(F.col("_names"), F.col("_meta_keys")))
+            ).alias("_i", "name"),
         )
         .filter(F.col("name") != "")
         .groupBy("name")
@@ -386,14 +382,39 @@ def consolidate_by_name(
         numeric += [r["name"] for r in name_rows if r["_last_pos"] >= 2 and r["name"] not in coords]
     numeric_set = set(numeric)
 
-    def value(name: str) -> Column:
-        v = F.col("_m").getItem(name)
+    # Per file and name: the field position (0 when absent) or the constant
+    # preamble value, which wins over a data column of the same name.
+    slots = []
+    for i, name in enumerate(ordered):
+        in_meta = F.array_contains(F.col("_meta_keys"), F.lit(name))
+        const = F.try_element_at(F.filter(F.col("_meta"), lambda e: e["k"] == F.lit(name)), F.lit(-1))["v"]
+        slots += [
+            F.when(in_meta, F.lit(0)).otherwise(F.array_position(F.col("_names"), F.lit(name))).cast("int").alias(f"_p{i}"),
+            F.when(in_meta, const).alias(f"_c{i}"),
+        ]
+    # Files skipped by the width rule, or without a header, explode nothing.
+    tail = F.when(F.col("_ok"), F.slice("lines", F.col("_pos") + 1, F.lit(_TO_END)))
+    rows = (
+        per_file.select("path", "_pos", *slots, F.posexplode(tail).alias("_k", "_line"))
+        .withColumn("line_no", F.col("_k") + F.col("_pos") + 1)
+        .withColumn("_text", strip_space(F.translate("_line", '"', "")))
+        .filter(F.col("_text") != "")
+        .withColumn("_f", F.split("_text", ";", -1))
+    )
+
+    def value(i: int, name: str) -> Column:
+        field = F.when(F.col(f"_p{i}") > 0, strip_space(F.try_element_at(F.col("_f"), F.col(f"_p{i}"))))
+        v = F.coalesce(F.col(f"_c{i}"), field)
         if name in numeric_set:
             t = F.translate(strip_space(v), ",", ".")
             return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
         return v
 
-    return mapped.select("source_file", "line_no", *[value(n).alias(n) for n in ordered])
+    return rows.select(
+        F.col("path").alias("source_file"),
+        F.col("line_no").cast("int").alias("line_no"),
+        *[value(i, n).alias(n) for i, n in enumerate(ordered)],
+    )
 
 
 def consolidate_by_position(files: DataFrame) -> DataFrame:

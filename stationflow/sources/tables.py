@@ -34,8 +34,18 @@ def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def station_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Station files as a binary-file listing: path, time, length, content."""
-    return read_table(spark, tables_dir, "station_files")
+    """Station files as a binary-file listing: path, time, length, content.
+
+    Each row is a whole file, and all later work is per file. When the stored
+    table comes in fewer splits than the cluster has cores (a few large row
+    groups), the files are spread by path hash once, so decoding runs in
+    parallel; a well-split table is used as it is.
+    """
+    files = read_table(spark, tables_dir, "station_files")
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        files = files.repartition(cores, "path")
+    return files
 
 
 def scored_export(spark: SparkSession, tables_dir: str) -> DataFrame:
