@@ -17,6 +17,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    everything up to the first shuffle runs in them. Such a scan is
+    repartitioned once (by ``cols`` when given, else round robin); a
+    well-split table is returned as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *cols) if cols else df.repartition(cores)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Any stored table by name."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -29,23 +43,18 @@ def raw_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text lines of landed consolidated CSV files, one row per
-    (landing_file, line_no)."""
-    return read_table(spark, tables_dir, "landed_lines")
+    (landing_file, line_no). Parsing a line is regex work on every field, so
+    an under-split table is spread (see :func:`spread`)."""
+    return spread(read_table(spark, tables_dir, "landed_lines"))
 
 
 def station_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station files as a binary-file listing: path, time, length, content.
 
-    Each row is a whole file, and all later work is per file. When the stored
-    table comes in fewer splits than the cluster has cores (a few large row
-    groups), the files are spread by path hash once, so decoding runs in
-    parallel; a well-split table is used as it is.
+    Each row is a whole file, and all later work is per file, so an
+    under-split table is spread by path hash (see :func:`spread`).
     """
-    files = read_table(spark, tables_dir, "station_files")
-    cores = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        files = files.repartition(cores, "path")
-    return files
+    return spread(read_table(spark, tables_dir, "station_files"), "path")
 
 
 def scored_export(spark: SparkSession, tables_dir: str) -> DataFrame:
