@@ -61,3 +61,20 @@ def scored_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The text export of scored model rows, every column read as text."""
     df = read_table(spark, tables_dir, "scored_export")
     return df.select([F.col(c).cast("string").alias(c) for c in SCORED_EXPORT_COLUMNS])
+
+
+def scan_table(spark: SparkSession, source: str) -> DataFrame:
+    """A whole table, read fresh: a catalog table name (its cached file
+    listing refreshed first) or a Parquet path."""
+    if "/" in source or ":" in source:
+        return spark.read.parquet(source)
+    spark.catalog.refreshTable(source)
+    return spark.table(source)
+
+
+def read_text_export(spark: SparkSession, path: str, columns: list[str] = SCORED_EXPORT_COLUMNS) -> DataFrame:
+    """A CSV export read with every column as text, so decimal commas and odd
+    spellings survive until the repair steps."""
+    from stationflow.schema import text_schema
+
+    return spark.read.schema(text_schema(columns)).option("header", "true").option("escape", '"').csv(path)

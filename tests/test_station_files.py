@@ -177,3 +177,26 @@ def test_consolidate_by_name_matches_plain_rules(files):
         for line_no, values in parsed[1]:
             want_rows.append((path, line_no, *[values.get(c) for c in cols]))
     assert got_rows == sorted(want_rows)
+
+
+def test_landing_files_load_like_the_line_table(spark, tables_root, tmp_path):
+    from stationflow.sources import landing
+
+    stamp = dt.datetime(2025, 2, 3, 4, 5, 6)
+    tables = str(tables_root / "sf0.001")
+    stations.land_consolidated_batch(spark, tables, stamp, landing_root=str(tmp_path))
+    lines = landing.landing_lines_of(spark, str(tmp_path))
+    loaded = landing.parse_landed_lines(lines)
+    rows = sf.consolidate_by_position(sf.scan_station_files(stations.station_files(spark, tables)))
+    assert loaded.count() == rows.count()
+    first = loaded.select("source_file", "load_time").distinct().collect()
+    assert all(r.source_file.startswith("landing/csv_20250203_040506concatenado.csv/") for r in first)
+    assert {r.load_time for r in first} == {stamp}
+    # Every measure that was a plain number in the station file loads as that number.
+    got = sorted((r.estacao, r.data, r.hora_utc, r.umidade_rel) for r in loaded.collect())
+    want = sorted(
+        (r.estacao, r.data, r.hora_utc, float(r.umidade_rel) if r.umidade_rel not in (None, "") else None)
+        for r in rows.collect()
+        if r.umidade_rel is None or r.umidade_rel == "" or brute.NUMBER.fullmatch(r.umidade_rel.strip())
+    )
+    assert set(want) <= set(got)
