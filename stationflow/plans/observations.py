@@ -235,7 +235,7 @@ def profile_snapshot(
     stamp: dt.datetime = DEFAULT_SNAPSHOT_STAMP,
     work: str | None = None,
 ) -> DataFrame:
-    """Profile the clean snapshot as the exploratory notebook does.
+    """Profile the clean snapshot for exploration.
 
     Returns per-column type, missing count and numeric summary; writes the
     series sample, histogram and scatter pairs next to the snapshot.

@@ -74,8 +74,26 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_numeric_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export's numbers cast strictly: any unreadable value fails the run."""
-    return text_fn.cast_numeric_strict_columns(_export(spark, tables_dir), EXPORT_NUMERIC)
+    """The export's numbers cast strictly: any unreadable value fails the run.
+
+    The whole table is checked first (one filtered scan that stops at the
+    first bad value), so the job fails even when a caller would later read
+    only some columns; the returned casts keep their own guard.
+    """
+    export = _export(spark, tables_dir)
+    bad = [
+        F.when(
+            F.col(c).isNotNull() & (F.col(c) != "") & ~text_fn.numeric_text(c).rlike(text_fn.NUMBER_PATTERN),
+            F.struct(F.lit(c).alias("column"), F.col(c).alias("value")),
+        )
+        for c in EXPORT_NUMERIC
+    ]
+    first_bad = export.select(F.coalesce(*bad).alias("_bad")).filter(F.col("_bad").isNotNull()).first()
+    if first_bad is not None:
+        raise ValueError(
+            f"unparseable value in column {first_bad['_bad']['column']}: '{first_bad['_bad']['value']}'"
+        )
+    return text_fn.cast_numeric_strict_columns(export, EXPORT_NUMERIC)
 
 
 def normalize_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_formatted_columns_have_two_decimals_or_are_empty(spark, tables_root):
     for r in rows.select("umidade_rel", "umidade_rel_pred", "umidade_abs_error").collect():
         for v in r:
             assert v == "" or __import__("re").fullmatch(r"-?\d+\.\d{2}", v)
+
+
+def test_strict_cast_job_fails_before_returning(spark, tables_root):
+    import pytest
+
+    with pytest.raises(ValueError, match="unparseable value in column"):
+        report.cast_numeric_strict(spark, str(tables_root / "sf0.01"))
