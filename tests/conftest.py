@@ -15,7 +15,12 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="stationflow-tests", shuffle_partitions=4)
+    session = build_session(
+        "local[4]",
+        app_name="stationflow-tests",
+        shuffle_partitions=4,
+        extra_conf={"spark.driver.memory": "6g"},
+    )
     yield session
     session.stop()
 

@@ -134,3 +134,31 @@ def test_stream_ingest_loads_each_file_once(spark, tables_root, tmp_path):
     assert ingest.read_status(spark, raw_path).count() == landed_lines(spark, str(tables)).select("landing_file").distinct().count()
     ingest.load_into(landed_lines(spark, str(tables)), raw_path, 99)
     assert ingest.read_loaded(spark, raw_path).count() == want.count()
+
+
+def test_upload_cycle_equals_merge_of_history_and_landings(spark, tables_root, tmp_path):
+    from stationflow.plans import landings
+
+    tables = str(tables_root / "sf0.001")
+    out = landings.refresh_and_export(spark, tables, work=str(tmp_path / "cycle"))
+    history = raw_observations(spark, tables)
+    landed = parse_landed_lines(landed_lines(spark, tables)).select(*history.columns)
+    want = merge.clean_merge(history.unionByName(landed))
+    assert _sorted(out) == _sorted(want)
+
+
+def test_landing_folder_stream_loads_each_file_once(spark, tables_root, tmp_path):
+    from stationflow.plans import stations
+    from stationflow.sources.landing import landing_lines_of
+
+    tables = str(tables_root / "sf0.001")
+    root = str(tmp_path / "root")
+    stations.land_consolidated_batch(spark, tables, dt.datetime(2025, 1, 1, 0, 0, 0), landing_root=root)
+    raw_path, ck = str(tmp_path / "raw"), str(tmp_path / "ck")
+    first = ingest.drain_ingest(ingest.stream_landing_files(spark, root), raw_path, ck).count()
+    assert first == parse_landed_lines(landing_lines_of(spark, root)).count()
+    stations.land_consolidated_batch(spark, tables, dt.datetime(2025, 1, 2, 0, 0, 0), landing_root=root)
+    second = ingest.drain_ingest(ingest.stream_landing_files(spark, root), raw_path, ck).count()
+    assert second == 2 * first
+    again = ingest.drain_ingest(ingest.stream_landing_files(spark, root), raw_path, ck).count()
+    assert again == second
