@@ -23,7 +23,7 @@ from stationflow.streaming import change_feed as feed
 from stationflow.streaming.clean_merge import drain_clean_merge
 
 # Where a consumer of the change feed starts before it has read anything.
-DEFAULT_FEED_POSITION = dt.datetime(2024, 7, 1, 0, 0, 0)
+DEFAULT_FEED_POSITION = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Stamp of the clean snapshot when none is passed in.
 DEFAULT_SNAPSHOT_STAMP = dt.datetime(2025, 1, 1, 12, 0, 0)

@@ -301,6 +301,6 @@ def lines_from_whole_files(files: DataFrame) -> DataFrame:
     parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select(
         F.concat(name, F.lit("/"), F.regexp_extract(path, r"([^/]+)$", 1)).alias("landing_file"),
-        F.to_timestamp(stamp, "yyyyMMdd_HHmmss").alias("landed_at"),
+        F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMdd_HHmmssZ").alias("landed_at"),
         F.posexplode(parts).alias("_pos", "line"),
     ).select("landing_file", "landed_at", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")

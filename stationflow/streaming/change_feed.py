@@ -49,4 +49,7 @@ def consume_changes(
     position = read_position(spark, position_path, default)
     changes = changes_since(raw, position)
     latest = changes.agg(F.max("load_time")).first()[0]
+    if latest is not None and latest.tzinfo is None:
+        # Spark returns instants as naive local times of this process.
+        latest = latest.astimezone(dt.timezone.utc)
     return changes, (latest or position)

@@ -162,3 +162,14 @@ def test_landing_folder_stream_loads_each_file_once(spark, tables_root, tmp_path
     assert second == 2 * first
     again = ingest.drain_ingest(ingest.stream_landing_files(spark, root), raw_path, ck).count()
     assert again == second
+
+
+def test_change_feed_remembers_its_position(spark, tables_root, tmp_path):
+    from stationflow.plans import observations
+
+    tables = str(tables_root / "sf0.001")
+    position = str(tmp_path / "position")
+    first = observations.change_feed(spark, tables, position_path=position)
+    raw = raw_observations(spark, tables)
+    assert first.count() == raw.filter("load_time > timestamp'2024-07-01 00:00:00+00:00'").count()
+    assert observations.change_feed(spark, tables, position_path=position).count() == 0
