@@ -81,3 +81,15 @@ def refresh_and_export(
     clean = drain_clean_merge(spark, raw_dir, f"{work}/clean", f"{work}/checkpoints/merge")
     path = write_snapshot(clean.select(*CLEAN_COLUMNS), f"{work}/exports", stamp)
     return read_snapshot(spark, path)
+
+
+def landing_load_status(
+    spark: SparkSession, tables_dir: str, work: str | None = None
+) -> DataFrame:
+    """Per landing file, what the streaming loader recorded when it loaded it:
+    landed time, lines loaded, flagged, too short and too long. This is the
+    table an operator watches while the ingest stream runs."""
+    work = work or fresh_dir(spark, "ingest-status")
+    lines = ingest.stream_line_table(spark, table_path(tables_dir, "landed_lines"))
+    ingest.drain_ingest(lines, f"{work}/raw", f"{work}/checkpoint")
+    return ingest.read_status(spark, f"{work}/raw").drop(ingest.BATCH_COLUMN)

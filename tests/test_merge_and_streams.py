@@ -173,3 +173,13 @@ def test_change_feed_remembers_its_position(spark, tables_root, tmp_path):
     raw = raw_observations(spark, tables)
     assert first.count() == raw.filter("load_time > timestamp'2024-07-01 00:00:00+00:00'").count()
     assert observations.change_feed(spark, tables, position_path=position).count() == 0
+
+
+def test_load_status_equals_the_load_report(spark, tables_root, tmp_path):
+    from stationflow.plans import landings
+    from stationflow.sources.landing import landing_load_report
+
+    tables = str(tables_root / "sf0.01")
+    status = landings.landing_load_status(spark, tables, work=str(tmp_path / "w"))
+    report = landing_load_report(landed_lines(spark, tables))
+    assert sorted(status.collect()) == sorted(report.select(*status.columns).collect())
