@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,7 +86,3 @@ def index_by_hour(df: DataFrame, date_col: str = "data", hour_col: str = "hora_u
     return df.withColumn("date", parse_date_text(date_col)).withColumn(
         "datetime", timestamp_from_date_and_hour("date", hour_of(hour_col))
     )
-
-
-def all_present(cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])

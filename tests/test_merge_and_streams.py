@@ -183,3 +183,23 @@ def test_load_status_equals_the_load_report(spark, tables_root, tmp_path):
     status = landings.landing_load_status(spark, tables, work=str(tmp_path / "w"))
     report = landing_load_report(landed_lines(spark, tables))
     assert sorted(status.collect()) == sorted(report.select(*status.columns).collect())
+
+
+def test_change_stream_yields_rows_once(spark, tables_root, tmp_path):
+    from stationflow.sources.tables import scan_table, table_path
+    from stationflow.streaming.change_feed import stream_changes
+
+    tables = str(tables_root / "sf0.001")
+    path = table_path(tables, "raw_observations")
+    ck = str(tmp_path / "ck")
+    for expected in (scan_table(spark, path).count(), 0):
+        query = (
+            stream_changes(spark, path)
+            .writeStream.format("memory")
+            .queryName("changes_seen")
+            .option("checkpointLocation", ck)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        assert spark.table("changes_seen").count() == expected
