@@ -191,15 +191,17 @@ def test_change_stream_yields_rows_once(spark, tables_root, tmp_path):
 
     tables = str(tables_root / "sf0.001")
     path = table_path(tables, "raw_observations")
-    ck = str(tmp_path / "ck")
-    for expected in (scan_table(spark, path).count(), 0):
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    total = scan_table(spark, path).count()
+    for _ in range(2):
         query = (
             stream_changes(spark, path)
-            .writeStream.format("memory")
-            .queryName("changes_seen")
+            .writeStream.format("parquet")
+            .option("path", out)
             .option("checkpointLocation", ck)
             .trigger(availableNow=True)
             .start()
         )
         query.awaitTermination()
-        assert spark.table("changes_seen").count() == expected
+        # The restart finds no new rows, so the sink still holds each row once.
+        assert spark.read.parquet(out).count() == total
