@@ -59,6 +59,10 @@ def drop_empty_observations(df: DataFrame, cols: list[str] = CORE) -> DataFrame:
 # Files that may share one exact load time; more is treated as an error.
 MAX_FILES_PER_LOAD_TIME = 1024
 
+# Loads broadcast to every task when attaching batch codes: one row per load
+# file of about 100 bytes, so this bound keeps the broadcast under 100 MB.
+MAX_BROADCAST_LOADS = 1_000_000
+
 
 def batch_orders(df: DataFrame) -> DataFrame:
     """One row per load with its ``batch_order`` code.
@@ -75,9 +79,17 @@ def batch_orders(df: DataFrame) -> DataFrame:
 
 
 def with_batch_order(df: DataFrame) -> DataFrame:
-    """Attach ``batch_order`` to every row (a join with the small load table,
-    which AQE broadcasts when its measured size allows)."""
-    return df.join(batch_orders(df), on=BATCH_ORDER, how="inner")
+    """Attach ``batch_order`` to every row.
+
+    The load table has one row per load file. Its size is checked first (a
+    count over two pruned columns): within :data:`MAX_BROADCAST_LOADS` it is
+    broadcast, so the rows are not shuffled; beyond it Spark plans a shuffle
+    join instead.
+    """
+    loads = batch_orders(df)
+    if loads.count() <= MAX_BROADCAST_LOADS:
+        loads = F.broadcast(loads)
+    return df.join(loads, on=BATCH_ORDER, how="inner")
 
 
 def first_batch_per_key(ordered: DataFrame, keys: list[str] = KEY) -> DataFrame:
