@@ -87,7 +87,7 @@ def with_batch_order(df: DataFrame) -> DataFrame:
     join instead.
     """
     loads = batch_orders(df)
-    if loads.count() <= MAX_BROADCAST_LOADS:
+    if df.select(*BATCH_ORDER).distinct().count() <= MAX_BROADCAST_LOADS:
         loads = F.broadcast(loads)
     return df.join(loads, on=BATCH_ORDER, how="inner")
 

@@ -24,6 +24,7 @@ the month folders the micro-batch touches. Dates that do not parse share the
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,13 +65,27 @@ def clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 
 
 def merge_into(batch: DataFrame, clean_path: str, batch_id: int) -> None:
-    """Merge one micro-batch of raw rows into the clean table (idempotent)."""
+    """Merge one micro-batch of raw rows into the clean table (idempotent).
+
+    The batch is read by several actions (the load-size check, the months,
+    the write), so it is persisted for the duration of the call.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merge_batch(batch, clean_path, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _merge_batch(batch: DataFrame, clean_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     inserts = clean_merge(batch).withColumn(MONTH_COLUMN, month_of_key())
     # The months a batch touches: at most one row per calendar month, so the
     # broadcast is bounded; the semi join on the partition column lets dynamic
     # partition pruning skip every other month folder of the clean table.
-    months = inserts.select(MONTH_COLUMN).distinct()
+    # Taken from the batch's own rows (a superset of the inserts' months), so
+    # the merge itself is not computed twice.
+    months = batch.select(month_of_key().alias(MONTH_COLUMN)).distinct()
     known = (
         read_clean_table(spark, clean_path)
         .filter(F.col(BATCH_COLUMN) < F.lit(batch_id))

@@ -13,6 +13,7 @@ the raw rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,7 +86,19 @@ def read_status(spark: SparkSession, raw_path: str) -> DataFrame:
 
 
 def load_into(batch: DataFrame, raw_path: str, batch_id: int) -> None:
-    """Load one micro-batch of landed lines into the raw table (idempotent)."""
+    """Load one micro-batch of landed lines into the raw table (idempotent).
+
+    The batch feeds two writes (rows and status), so it is persisted for the
+    duration of the call.
+    """
+    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _load_batch(batch, raw_path, batch_id)
+    finally:
+        batch.unpersist()
+
+
+def _load_batch(batch: DataFrame, raw_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     loaded_files = (
         read_status(spark, raw_path)
