@@ -62,6 +62,10 @@ def work_dir(spark: SparkSession) -> str:
     """
     current = _checkpoint_dir(spark)
     if current:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named in the configuration only: make it the checkpoint folder too.
+            spark.sparkContext.setCheckpointDir(current)
+            current = spark.sparkContext.getCheckpointDir()
         # Spark appends a random sub-folder to the configured directory.
         return current.rstrip("/")
     master = spark.sparkContext.master
