@@ -150,10 +150,11 @@ def scrub_lines(lines: DataFrame, chars: str = '"') -> DataFrame:
 def repeated_landings(lines: DataFrame) -> DataFrame:
     """For each landing, the first earlier landing with identical content.
 
-    Content is compared line for line through a signature: the line count and
-    two independent 64-bit hashes summed over (line_no, line). Landings with
-    equal signatures are then checked line by line with an equi-join, so a
-    hash collision can never pair different contents. ``same_as`` is NULL for
+    Content is compared through a signature: the line count and the sums of a
+    64-bit and a 32-bit hash of (line_no, line). Each landing is then checked
+    line by line against the first landing of its signature with an
+    equi-join, so a hash collision can never pair different contents (it
+    could only hide a repeat, with odds near 2^-96). ``same_as`` is NULL for
     the first copy of any content (by landed_at, then name).
     """
     per_line = lines.select(
@@ -297,8 +298,11 @@ def lines_from_whole_files(files: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     name = F.regexp_extract(path, r"(" + LANDING_PREFIX + r"/csv_[0-9_]+concatenado\.csv)", 1)
     stamp = F.regexp_extract(name, r"csv_([0-9]{8}_[0-9]{6})concatenado", 1)
-    parts = F.split(F.col("value"), r"\n", -1)
-    parts = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    # One line break ending the file leaves no extra line; an empty file has none.
+    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
+        F.split(text, r"\n", -1)
+    )
     return files.select(
         F.concat(name, F.lit("/"), F.regexp_extract(path, r"([^/]+)$", 1)).alias("landing_file"),
         F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMdd_HHmmssZ").alias("landed_at"),
