@@ -116,3 +116,23 @@ def test_small_cases(spark):
     assert rows[10].estacao == 'Q "quoted"'
     same = {r.landing_file: r.same_as for r in landing.repeated_landings(df).collect()}
     assert same == {"landing/a.csv": None, "landing/b.csv": "landing/a.csv", "landing/c.csv": None, "landing/d.csv": None}
+
+
+def test_reordered_or_extended_content_is_not_a_repeat(spark):
+    t1, t2, t3 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3)
+    body = [HEADER, GOOD, GOOD.replace("0900", "1000")]
+    rows = [("landing/a.csv", t1, i + 1, l) for i, l in enumerate(body)]
+    rows += [("landing/swapped.csv", t2, i + 1, l) for i, l in enumerate([body[0], body[2], body[1]])]
+    rows += [("landing/longer.csv", t2, i + 1, l) for i, l in enumerate(body + [GOOD])]
+    rows += [("landing/again.csv", t3, i + 1, l) for i, l in enumerate(body)]
+    # Same instant as a.csv: the earlier name wins.
+    rows += [("landing/0first.csv", t1, i + 1, l) for i, l in enumerate(body)]
+    df = spark.createDataFrame(rows, LINE_SCHEMA)
+    same = {r.landing_file: r.same_as for r in landing.repeated_landings(df).collect()}
+    assert same == {
+        "landing/0first.csv": None,
+        "landing/a.csv": "landing/0first.csv",
+        "landing/swapped.csv": None,
+        "landing/longer.csv": None,
+        "landing/again.csv": "landing/0first.csv",
+    }
