@@ -21,13 +21,18 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def parse_date_text(col: Column | str) -> Column:
-    """Date from text in one of :data:`DATE_FORMATS`; anything else is NULL.
-
-    Calendar-impossible dates such as 2023/02/30 are NULL too.
+def parse_date_text(
+    col: Column | str, formats: list[tuple[str, str]] | None = None
+) -> Column:
+    """Date from text in one of ``formats`` (pairs of a Spark date pattern and
+    the regex its text must match in full; default :data:`DATE_FORMATS`),
+    tried in order; anything else is NULL. Calendar-impossible dates such as
+    2023/02/30 are NULL too.
     """
     t = strip_space(col)
-    candidates = [F.when(t.rlike(shape), F.try_to_date(t, fmt)) for fmt, shape in DATE_FORMATS]
+    candidates = [
+        F.when(t.rlike(shape), F.try_to_date(t, fmt)) for fmt, shape in (formats or DATE_FORMATS)
+    ]
     return F.coalesce(*candidates)
 
 

@@ -86,13 +86,14 @@ def _is_bad_measure(text: Column) -> Column:
     return text.isNotNull() & ~text.rlike(NUMBER_PATTERN)
 
 
-def parse_landed_lines(lines: DataFrame) -> DataFrame:
+def parse_landed_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
     """The loader: typed raw rows from landed lines.
 
     Fields 1-3 are the key as text, 4-20 the measures; missing fields are NULL
     and later ones ignored. A measure must be a plain number; other non-NULL
-    text gives NULL and sets ``load_error``. Output carries ``source_file``,
-    ``line_no``, ``load_time`` and ``load_error``.
+    text gives NULL and sets ``load_error`` (``on_error="flag"``), or aborts
+    the load naming the file and line (``on_error="fail"``). Output carries
+    ``source_file``, ``line_no``, ``load_time`` and ``load_error``.
     """
     rows = data_rows(lines).withColumn("_f", csv_fields(F.col("_text")))
     text = _field_texts(F.col("_f"))
@@ -108,6 +109,12 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
         for c in MEASURES
     ]
     bad = reduce(lambda a, b: a | b, [_is_bad_measure(F.col(f"_t_{c}")) for c in MEASURES])
+    if on_error == "fail":
+        message = F.concat(
+            F.lit("unparseable measure in "), F.col("landing_file"), F.lit(" line "),
+            F.col("line_no").cast("string"),
+        )
+        bad = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(False))
     return parsed.select(
         *KEY,
         *measures,

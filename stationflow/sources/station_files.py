@@ -118,22 +118,27 @@ def encoding_of(content: Column | str = "content") -> Column:
 _TO_END = 2147483647
 
 
-def split_lines(content: Column | str = "content") -> Column:
+def split_lines(content: Column | str = "content", encoding: str = "auto") -> Column:
     """Decoded lines split at CRLF, CR or LF, without the one empty element a
     final line break leaves; an empty file has no lines.
 
-    One expression over the content, so the file is decoded and split once.
+    ``encoding`` is ``auto`` (UTF-8 when valid, else Latin-1) or a charset
+    name to force, such as ``ISO-8859-1``. One expression over the content,
+    so the file is decoded and split once.
     """
     c = F.col(content) if isinstance(content, str) else content
-    text = F.regexp_replace(decoded_text(c), r"(\r\n|\r|\n)$", "")
+    decoded = decoded_text(c) if encoding == "auto" else F.decode(c, encoding)
+    text = F.regexp_replace(decoded, r"(\r\n|\r|\n)$", "")
     return F.when(F.octet_length(c) == 0, F.array().cast("array<string>")).otherwise(
         F.split(text, r"\r\n|\r|\n", -1)
     )
 
 
-def decode_station_files(files: DataFrame) -> DataFrame:
+def decode_station_files(files: DataFrame, encoding: str = "auto") -> DataFrame:
     """Add ``encoding``, ``lines`` (array of text lines), ``n_lines`` and ``file_name``.
 
+    ``encoding`` is ``auto`` (chosen per file) or a charset forced on all.
+
     ``lines`` is computed once per file; later steps refer to it and never
     filter on it before it is materialised, so Catalyst does not copy the
     decode into several operators.
@@ -141,8 +146,8 @@ def decode_station_files(files: DataFrame) -> DataFrame:
     keep = [c for c in files.columns if c != "content"]
     decoded = files.select(
         *keep,
-        encoding_of("content").alias("encoding"),
-        split_lines("content").alias("lines"),
+        (encoding_of("content") if encoding == "auto" else F.lit(encoding)).alias("encoding"),
+        split_lines("content", encoding).alias("lines"),
         F.regexp_extract("path", r"([^/]*)$", 1).alias("file_name"),
     )
     return decoded.withColumn("n_lines", F.size("lines"))
@@ -208,18 +213,26 @@ def non_blank_data_line_count(lines: Column, header_line: int = HEADER_LINE) ->
     return F.size(F.filter(tail, lambda l: strip_space(l) != ""))
 
 
-def header_position(lines: Column, marker: str = HEADER_MARKER) -> Column:
-    """1-based number of the first line starting with ``marker``; 0 if none."""
+def header_position(lines: Column, marker: str = HEADER_MARKER, match: str = "prefix") -> Column:
+    """1-based number of the first line starting with ``marker`` (or holding
+    it anywhere, with ``match="contains"``); 0 if none."""
+    if match == "contains":
+        return F.array_position(F.transform(lines, lambda l: l.contains(marker)), True)
     return F.array_position(F.transform(lines, lambda l: l.startswith(marker)), True)
 
 
-def data_lines_by_marker(decoded: DataFrame, marker: str = HEADER_MARKER) -> DataFrame:
-    """Data lines after the first line starting with ``marker``.
+def data_lines_by_marker(
+    decoded: DataFrame, marker: str = HEADER_MARKER, match: str = "prefix"
+) -> DataFrame:
+    """Data lines after the first line starting with ``marker`` (``match`` as
+    in :func:`header_position`).
 
     Files without such a line yield nothing. Adds ``header_line_no`` and
     ``n_preamble``; later lines are trimmed and blank ones dropped.
     """
-    located = decoded.withColumn("header_line_no", header_position(F.col("lines"), marker).cast("int"))
+    located = decoded.withColumn(
+        "header_line_no", header_position(F.col("lines"), marker, match).cast("int")
+    )
     keep = [c for c in located.columns if c != "lines"]
     tail = F.when(
         F.col("header_line_no") > 0, F.slice("lines", F.col("header_line_no") + 1, F.lit(_TO_END))

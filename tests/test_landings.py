@@ -136,3 +136,14 @@ def test_reordered_or_extended_content_is_not_a_repeat(spark):
         "landing/longer.csv": None,
         "landing/again.csv": "landing/0first.csv",
     }
+
+
+def test_fail_mode_aborts_on_unparseable_measure(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    df = spark.createDataFrame(small_lines(), LINE_SCHEMA)
+    with pytest.raises(PySparkException, match="unparseable measure in landing/"):
+        landing.parse_landed_lines(df, on_error="fail").collect()
+    clean = df.filter("line not like 'B,%' and line not like '%x,y%'")
+    assert landing.parse_landed_lines(clean, on_error="fail").count() > 0

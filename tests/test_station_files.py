@@ -200,3 +200,16 @@ def test_landing_files_load_like_the_line_table(spark, tables_root, tmp_path):
         if r.umidade_rel is None or r.umidade_rel == "" or brute.NUMBER.fullmatch(r.umidade_rel.strip())
     )
     assert set(want) <= set(got)
+
+
+def test_forced_latin1_and_contains_marker(spark):
+    df = spark.createDataFrame(small_files(), FILE_SCHEMA)
+    forced = {r.path: r for r in sf.decode_station_files(df, encoding="ISO-8859-1").collect()}
+    latin = forced["upload/b1/2023/latin.csv"]
+    assert latin.encoding == "ISO-8859-1" and latin.lines[2] == "ESTACAO:;SÃO JOÃO"
+    # A UTF-8 file forced to Latin-1 shows its multi-byte letters as two characters.
+    assert forced["upload/b1/2023/WX_NE_PE_A001_SAO JOAO_01.CSV"].lines[2] == "ESTACAO:;SÃ\x83O JOÃ\x83O"
+    decoded = sf.decode_station_files(df)
+    prefix = {r.path for r in sf.data_lines_by_marker(decoded).select("path").distinct().collect()}
+    anywhere = {r.path for r in sf.data_lines_by_marker(decoded, "Hora", match="contains").select("path").distinct().collect()}
+    assert prefix <= anywhere
