@@ -327,13 +327,15 @@ def consolidate_by_name(
     files: DataFrame,
     numeric: list[str] | None = None,
     marker: str = HEADER_MARKER,
+    strict_width: bool = True,
 ) -> DataFrame:
     """Name-based consolidation: rows of every file with a marker header,
     aligned by column name, one column per header name and metadata key.
 
     Per file: the header is the first line starting with ``marker``; the
     unnamed trailing field is dropped; a file whose widest data row differs
-    from the header's width is skipped. Quotes are deleted from data lines and
+    from the header's width is skipped (with ``strict_width=False`` it is kept
+    and fields beyond the header are dropped). Quotes are deleted from data lines and
     fields trimmed; short rows are padded with NULL. Each preamble ``KEY:;value``
     line becomes a constant column (value without ``;``), overriding a data
     column of the same name. A column absent from a file is NULL. ``numeric``
@@ -369,7 +371,12 @@ def consolidate_by_name(
         .withColumn("_widest", widest)
         .withColumn(
             "_ok",
-            (F.col("_pos") > 0) & (F.col("_widest").isNull() | (F.col("_widest") == F.col("_width"))),
+            (F.col("_pos") > 0)
+            & (
+                F.lit(not strict_width)
+                | F.col("_widest").isNull()
+                | (F.col("_widest") == F.col("_width"))
+            ),
         )
         .withColumn("_meta", meta)
         .withColumn("_meta_keys", F.array_distinct(F.transform("_meta", lambda e: e["k"])))

@@ -213,3 +213,11 @@ def test_forced_latin1_and_contains_marker(spark):
     prefix = {r.path for r in sf.data_lines_by_marker(decoded).select("path").distinct().collect()}
     anywhere = {r.path for r in sf.data_lines_by_marker(decoded, "Hora", match="contains").select("path").distinct().collect()}
     assert prefix <= anywhere
+
+
+def test_name_consolidation_can_keep_wider_files(spark):
+    df = spark.createDataFrame(small_files(), FILE_SCHEMA)
+    strict = {r.source_file for r in sf.consolidate_by_name(df).select("source_file").distinct().collect()}
+    loose = {r.source_file for r in sf.consolidate_by_name(df, strict_width=False).select("source_file").distinct().collect()}
+    assert "upload/b1/2024/wide.csv" not in strict
+    assert loose == strict | {"upload/b1/2024/wide.csv"}
