@@ -143,3 +143,9 @@ def consolidate_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consolidate station files by header name, with one constant column per
     preamble key, coordinates and measures parsed as numbers."""
     return sf.consolidate_by_name(_chosen(spark, tables_dir))
+
+
+def name_consolidation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chosen station file: kept by the name-based consolidation, or
+    skipped for having no header or rows wider than the header."""
+    return sf.name_consolidation_report(_chosen(spark, tables_dir))

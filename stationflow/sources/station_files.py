@@ -114,8 +114,11 @@ def encoding_of(content: Column | str = "content") -> Column:
     return F.when(F.is_valid_utf8(c.cast("string")), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1"))
 
 
-# A slice length that reaches the end of any array.
-_TO_END = 2147483647
+def _rest(lines: Column, start: Column | int) -> Column:
+    """Elements of ``lines`` from 1-based position ``start`` to the end (empty
+    past the end); the length is the array's own size, always enough."""
+    begin = F.lit(start) if isinstance(start, int) else start
+    return F.slice(lines, begin, F.size(lines))
 
 
 def split_lines(content: Column | str = "content", encoding: str = "auto") -> Column:
@@ -198,7 +201,7 @@ def data_lines_fixed(decoded: DataFrame, header_line: int = HEADER_LINE) -> Data
         decoded.select(
             *keep,
             strip_space(F.try_element_at("lines", F.lit(header_line))).alias("header"),
-            F.posexplode(F.slice("lines", header_line + 1, _TO_END)).alias("_i", "_raw"),
+            F.posexplode(_rest(F.col("lines"), header_line + 1)).alias("_i", "_raw"),
         )
         .withColumn("line_no", (F.col("_i") + header_line + 1).cast("int"))
         .withColumn("line", strip_space("_raw"))
@@ -235,7 +238,7 @@ def data_lines_by_marker(
     )
     keep = [c for c in located.columns if c != "lines"]
     tail = F.when(
-        F.col("header_line_no") > 0, F.slice("lines", F.col("header_line_no") + 1, F.lit(_TO_END))
+        F.col("header_line_no") > 0, _rest(F.col("lines"), F.col("header_line_no") + 1)
     )
     return (
         located.select(*keep, F.posexplode(tail).alias("_i", "_raw"))
@@ -413,7 +416,7 @@ def consolidate_by_name(
             F.when(in_meta, const).alias(f"_c{i}"),
         ]
     # Files skipped by the width rule, or without a header, explode nothing.
-    tail = F.when(F.col("_ok"), F.slice("lines", F.col("_pos") + 1, F.lit(_TO_END)))
+    tail = F.when(F.col("_ok"), _rest(F.col("lines"), F.col("_pos") + 1))
     rows = (
         per_file.select("path", "_pos", *slots, F.posexplode(tail).alias("_k", "_line"))
         .withColumn("line_no", F.col("_k") + F.col("_pos") + 1)
@@ -437,6 +440,44 @@ def consolidate_by_name(
     )
 
 
+def name_consolidation_report(
+    files: DataFrame, marker: str = HEADER_MARKER, strict_width: bool = True
+) -> DataFrame:
+    """Per file: whether the name-based consolidation keeps it, and why not.
+
+    ``status`` is ``kept``, ``no_header`` (no line starts with the marker) or
+    ``width_mismatch`` (the widest data row differs from the header's width).
+    ``header_fields`` and ``widest_row`` give the two widths; ``n_rows`` the
+    non-blank data lines the file holds. All per file, with no shuffle.
+    """
+    decoded = decode_station_files(files)
+    pos = header_position(F.col("lines"), marker).cast("int")
+    located = decoded.withColumn("_pos", pos)
+    data = F.filter(
+        _rest(F.col("lines"), F.greatest(F.col("_pos") + 1, F.lit(1))),
+        lambda l: strip_space(l) != "",
+    )
+    width = F.size(
+        F.split(F.when(F.col("_pos") > 0, F.element_at(F.col("lines"), F.greatest(F.col("_pos"), F.lit(1)))), ";", -1)
+    )
+    widest = F.array_max(F.transform(data, lambda l: F.size(F.split(l, ";", -1))))
+    has_header = F.col("_pos") > 0
+    measured = located.select(
+        "path",
+        has_header.alias("_has"),
+        F.when(has_header, width).cast("int").alias("header_fields"),
+        F.when(has_header, widest).cast("int").alias("widest_row"),
+        F.when(has_header, F.size(data)).otherwise(F.lit(0)).cast("bigint").alias("n_rows"),
+    )
+    fits = F.col("widest_row").isNull() | (F.col("widest_row") == F.col("header_fields"))
+    status = (
+        F.when(~F.col("_has"), F.lit("no_header"))
+        .when(F.lit(not strict_width) | fits, F.lit("kept"))
+        .otherwise(F.lit("width_mismatch"))
+    )
+    return measured.select("path", status.alias("status"), "header_fields", "widest_row", "n_rows")
+
+
 def consolidate_by_position(files: DataFrame) -> DataFrame:
     """Positional consolidation: one text row per data line, station first.
 

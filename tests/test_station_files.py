@@ -221,3 +221,23 @@ def test_name_consolidation_can_keep_wider_files(spark):
     loose = {r.source_file for r in sf.consolidate_by_name(df, strict_width=False).select("source_file").distinct().collect()}
     assert "upload/b1/2024/wide.csv" not in strict
     assert loose == strict | {"upload/b1/2024/wide.csv"}
+
+
+def test_name_consolidation_report_matches_plain_rules(files):
+    rows, df = files
+    chosen = sf.scan_station_files(df)
+    got = {r.path: (r.status, r.n_rows) for r in sf.name_consolidation_report(chosen).collect()}
+    kept = {r.source_file for r in sf.consolidate_by_name(chosen, numeric=[]).select("source_file").distinct().collect()}
+    for path, _, _, content in rows:
+        if not brute.chosen(path):
+            continue
+        parsed = brute.by_name(path, content)
+        _, lines = brute.decode(content)
+        has_header = any(l.startswith("Data;Hora") for l in lines)
+        status, n = got[path]
+        if parsed is not None:
+            assert status == "kept" and n == len(parsed[1])
+            assert n == 0 or path in kept
+        else:
+            assert status == ("width_mismatch" if has_header else "no_header")
+            assert path not in kept
