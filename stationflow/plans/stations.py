@@ -149,3 +149,9 @@ def name_consolidation_report(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per chosen station file: kept by the name-based consolidation, or
     skipped for having no header or rows wider than the header."""
     return sf.name_consolidation_report(_chosen(spark, tables_dir))
+
+
+def name_consolidation_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files found, kept and skipped by reason, and rows kept, for one
+    name-based consolidation run."""
+    return sf.name_consolidation_totals(sf.name_consolidation_report(_chosen(spark, tables_dir)))

@@ -519,3 +519,17 @@ def ingest_totals(report: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == "failed").alias("files_failed"),
         F.coalesce(F.sum("n_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
     ).withColumn("total_lines", F.col("total_rows") + 1)
+
+
+def name_consolidation_totals(report: DataFrame) -> DataFrame:
+    """Totals of one name-based run: files found, kept and skipped by reason,
+    and the data rows of the kept files."""
+    return report.agg(
+        F.count(F.lit(1)).alias("files_found"),
+        F.count_if(F.col("status") == "kept").alias("files_kept"),
+        F.count_if(F.col("status") == "no_header").alias("files_without_header"),
+        F.count_if(F.col("status") == "width_mismatch").alias("files_width_mismatch"),
+        F.coalesce(F.sum(F.when(F.col("status") == "kept", F.col("n_rows"))), F.lit(0))
+        .cast("bigint")
+        .alias("rows_kept"),
+    )

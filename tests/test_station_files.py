@@ -241,3 +241,13 @@ def test_name_consolidation_report_matches_plain_rules(files):
         else:
             assert status == ("width_mismatch" if has_header else "no_header")
             assert path not in kept
+
+
+def test_name_consolidation_totals_add_up(files):
+    rows, df = files
+    chosen = sf.scan_station_files(df)
+    report = sf.name_consolidation_report(chosen)
+    totals = sf.name_consolidation_totals(report).first()
+    assert totals.files_found == chosen.count()
+    assert totals.files_kept + totals.files_without_header + totals.files_width_mismatch == totals.files_found
+    assert totals.rows_kept == sf.consolidate_by_name(chosen, numeric=[]).count()
