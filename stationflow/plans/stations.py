@@ -155,3 +155,8 @@ def name_consolidation_totals(spark: SparkSession, tables_dir: str) -> DataFrame
     """Files found, kept and skipped by reason, and rows kept, for one
     name-based consolidation run."""
     return sf.name_consolidation_totals(sf.name_consolidation_report(_chosen(spark, tables_dir)))
+
+
+def station_metadata_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stations whose files carry differing codes or coordinates."""
+    return sf.station_metadata_changes(sf.file_metadata(_decoded(spark, tables_dir)))

@@ -533,3 +533,19 @@ def name_consolidation_totals(report: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("rows_kept"),
     )
+
+
+def station_metadata_changes(metadata: DataFrame) -> DataFrame:
+    """Stations whose files disagree on their preamble: more than one code,
+    latitude, longitude or altitude across the station's files (NULL counts
+    as a value). One grouped aggregate over the per-file metadata rows."""
+    fields = ["codigo_wmo", "latitude", "longitude", "altitude"]
+    versions = {f: F.count_distinct(F.struct(F.col(f))).alias(f"n_{f}") for f in fields}
+    grouped = metadata.filter(F.col("estacao").isNotNull()).groupBy("estacao").agg(
+        F.count(F.lit(1)).alias("n_files"), *versions.values()
+    )
+    changed = None
+    for f in fields:
+        cond = F.col(f"n_{f}") > 1
+        changed = cond if changed is None else changed | cond
+    return grouped.filter(changed)

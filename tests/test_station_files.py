@@ -251,3 +251,17 @@ def test_name_consolidation_totals_add_up(files):
     assert totals.files_found == chosen.count()
     assert totals.files_kept + totals.files_without_header + totals.files_width_mismatch == totals.files_found
     assert totals.rows_kept == sf.consolidate_by_name(chosen, numeric=[]).count()
+
+
+def test_station_metadata_changes_find_moved_stations(spark):
+    """Metadata rows made up for the test: one station moved, one did not."""
+    rows = [
+        ("a.csv", "S", "A001", -8.91, -36.49, 827.8),
+        ("b.csv", "S", "A001", -8.91, -36.49, 830.0),
+        ("c.csv", "T", "A002", 1.0, 2.0, None),
+        ("d.csv", "T", "A002", 1.0, 2.0, None),
+        ("e.csv", None, "A003", 0.0, 0.0, 0.0),
+    ]
+    df = spark.createDataFrame(rows, "path string, estacao string, codigo_wmo string, latitude double, longitude double, altitude double")
+    got = {r.estacao: (r.n_files, r.n_altitude, r.n_latitude) for r in sf.station_metadata_changes(df).collect()}
+    assert got == {"S": (2, 2, 1)}
