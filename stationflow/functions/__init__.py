@@ -1,0 +1 @@
+"""Column expressions for cleaning text, dates, hours and numbers."""

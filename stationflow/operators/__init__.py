@@ -1,0 +1 @@
+"""DataFrame operators: the clean merge, profiling, audits, metrics, model."""

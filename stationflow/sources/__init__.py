@@ -1,0 +1 @@
+"""Readers and writers: station files, landings, stored tables."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing ingest, clean merge, change feed."""
