@@ -36,6 +36,8 @@ from stationflow.session import fresh_dir
 
 # Documents of a family that one task compares with as many others.
 BLOCK = 500
+# Sets a task remembers to have keyed.
+SEEN_SETS = 1_000_000
 # Groups that make up a point's coordinates.
 COORDINATES = 64
 # Children of a node of the tree.
@@ -92,15 +94,18 @@ class Similarity:
 
     def groups(self, band: int) -> tuple[int, int]:
         """How many groups the sets of a size range are dealt into, and how many
-        of these may be empty. Linked sets have at least one more group in common
-        than may be empty."""
+        of these must hold something. That is one more than linked sets can
+        differ in, so linked sets have one that holds the same in both."""
         smallest, largest = int(self._starts[band]), int(self._starts[band + 1]) - 1
-        different = 2 * largest * (100 - self.percent) // (100 + self.percent)
-        spare = 1
-        # Enough spare groups that few sets have more empty ones.
-        while (expected := (different + 1 + spare) * np.exp(-smallest / (different + 1 + spare))) + 2 * expected**0.5 > spare:
-            spare += 1 + spare // 8
-        return different + 1 + spare, spare
+        needed = 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
+        count = needed
+        # Enough groups that few sets leave too many empty.
+        while count < 4 * needed:
+            count += 1 + count // 64
+            empty = count * np.exp(-smallest / count)
+            if count - empty - 2 * empty**0.5 >= needed:
+                break
+        return count, needed
 
     def keys(self, found: np.ndarray) -> np.ndarray:
         """One key for the content of each group of a set. Linked sets have a key
@@ -114,10 +119,11 @@ class Similarity:
             bands.append(band + 1)
         keys = []
         for band in bands:
-            count, spare = self.groups(band)
-            attempt, empty = 0, spare + 1
-            # A set with more empty groups is dealt out once more, by another hash.
-            while empty > spare:
+            count, needed = self.groups(band)
+            attempt = held = 0
+            # A set that leaves too many groups empty is dealt out once more, by
+            # another hash.
+            while held < needed:
                 hashes = mixed(found, 1 + attempt)
                 group = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
                 content = np.zeros(count, np.uint64)
@@ -125,7 +131,7 @@ class Similarity:
                 filled = np.bincount(group.astype(np.int64), minlength=count) > 0
                 label = np.arange(count, dtype=np.uint64) + np.uint64((band << 40) + (attempt << 32))
                 keys.append(mixed(content + mixed(label, 2), 3)[filled])
-                empty, attempt = count - int(filled.sum()), attempt + 1
+                held, attempt = int(filled.sum()), attempt + 1
         return np.concatenate(keys).view(np.int64)
 
 
@@ -197,12 +203,32 @@ def link_sets(sets: list[np.ndarray], similar: Similarity) -> Iterator[tuple[int
                 yield int(a), int(b)
 
 
-def find_families(sets: DataFrame) -> DataFrame:
-    """(node, root) for sets that have a key in common with another one."""
-    keyed = sets.filter(F.size("keys") > 0).groupBy("node").agg(F.first("keys").alias("keys")).select("node", F.explode("keys").alias("key"))
+def find_families(text: DataFrame, similar: Similarity) -> DataFrame:
+    """(node, root) for the shingle sets of ``text`` that have a key in common
+    with another one. A node is the hash of a set's digest."""
+
+    def start():
+        seen: set[bytes] = set()
+
+        def work(texts: list[str | None]) -> pd.DataFrame:
+            rows = []
+            for value in texts:
+                found = shingles(value, similar.words)
+                name = digest(found)
+                # One copy of each set is enough, so a task keys it once.
+                rows.append((name, similar.keys(found) if name not in seen else np.empty(0, np.int64)))
+                seen.add(name)
+            if len(seen) > SEEN_SETS:
+                seen.clear()
+            return pd.DataFrame(rows, columns=["digest", "keys"])
+
+        return work
+
+    keyed = text.select(per_text(start, "digest binary, keys array<long>")(F.col("text")).alias("s"))
+    by_key = keyed.select(F.xxhash64("s.digest").alias("node"), F.explode("s.keys").alias("key"))
     # The first node of a key, read in order: no key is held in memory.
     first = F.first("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return connected_components(keyed.select(F.col("node").alias("a"), first.alias("b")).filter("a <> b").distinct())
+    return connected_components(by_key.select(F.col("node").alias("a"), first.alias("b")).filter("a <> b").distinct())
 
 
 def cut_into_blocks(members: DataFrame, similar: Similarity, block: int) -> DataFrame:
@@ -238,20 +264,17 @@ def group_similar(docs: DataFrame, similar: Similarity = Similarity(), block: in
     """
     spark = docs.sparkSession
 
-    def start():
-        def work(texts: list[str | None]) -> pd.DataFrame:
-            found = [shingles(t, similar.words) for t in texts]
-            return pd.DataFrame({"n": [len(f) for f in found], "digest": [digest(f) for f in found], "keys": [similar.keys(f) for f in found]})
-
-        return work
+    def describe(texts: list[str | None]) -> pd.DataFrame:
+        found = [shingles(t, similar.words) for t in texts]
+        return pd.DataFrame({"n": [len(f) for f in found], "digest": [digest(f) for f in found]})
 
     text = text_column(docs, "text")
-    path = fresh_dir(spark, "shingle-keys")
-    described = docs.select("doc_id", F.xxhash64(text).alias("mark"), per_text(start, "n long, digest binary, keys array<long>")(text).alias("s"))
+    path = fresh_dir(spark, "shingle-sets")
+    described = docs.select("doc_id", F.xxhash64(text).alias("mark"), per_text(lambda: describe, "n long, digest binary")(text).alias("s"))
     described.select("doc_id", "mark", "s.*", F.xxhash64("s.digest").alias("node")).write.parquet(path)
     sets = spark.read.parquet(path)
 
-    families = find_families(sets)
+    families = find_families(docs.select(text.alias("text")), similar)
     # One row for each distinct set, with a row of ``docs`` that has it.
     distinct = sets.filter("n > 0").groupBy("digest", "node", "n").agg(F.min(F.struct("doc_id", "mark")).alias("row"))
     members = distinct.join(families, "node").select(F.col("root").alias("family"), "n", "digest", "row.doc_id", "row.mark")
