@@ -95,7 +95,7 @@ def test_cheap_rejections_come_first(make_docs):
 
 # --- personal data. All addresses and numbers are made up.
 
-OPEN = "a.b@mail.example.com x@y..z 10.0.0.1 999.1.1.1 1.2.3.4.5.6.7.8 4111 1111 1111 1111, 4111111111111112 +1 (212) 555-0100 +12 a@b.c.@d.e"
+OPEN = "a.b@mail.example.com x@y..z 10.0.0.1 999.1.1.1 1.2.3.4.5.6.7.8, 4111 1111 1111 1111, 4111111111111112 +1 (212) 555-0100 +12 a@b.c.@d.e"
 
 
 def plain_finds(text):
