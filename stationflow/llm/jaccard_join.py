@@ -22,7 +22,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -63,6 +63,19 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(rolled)
 
 
+@cache
+def groups_to_fill(needed: int, shingles: int) -> int:
+    """So many groups that ``shingles``, dealt out at random, nearly always fill
+    ``needed`` of them."""
+    count = needed
+    while count < 4 * needed:
+        count += 1 + count // 64
+        empty = count * np.exp(-shingles / count)
+        if count - empty - 2 * empty**0.5 >= needed:
+            break
+    return count
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Shingles of ``words`` words, linked from ``percent`` per cent up."""
@@ -96,16 +109,10 @@ class Similarity:
         """How many groups the sets of a size range are dealt into, and how many
         of these must hold something. That is one more than linked sets can
         differ in, so linked sets have one that holds the same in both."""
-        smallest, largest = int(self._starts[band]), int(self._starts[band + 1]) - 1
+        start, largest = int(self._starts[band]), int(self._starts[band + 1]) - 1
         needed = 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
-        count = needed
-        # Enough groups that few sets leave too many empty.
-        while count < 4 * needed:
-            count += 1 + count // 64
-            empty = count * np.exp(-smallest / count)
-            if count - empty - 2 * empty**0.5 >= needed:
-                break
-        return count, needed
+        # Sets of the range below are dealt out here too, if they are large enough.
+        return groups_to_fill(needed, start * self.percent // 100), needed
 
     def keys(self, found: np.ndarray) -> np.ndarray:
         """One key for the content of each group of a set. Linked sets have a key

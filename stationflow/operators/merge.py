@@ -14,12 +14,6 @@ a set computation: a keyed row enters exactly when its batch is the first
 batch holding its key. That is one aggregate (with map-side partial
 aggregation, so a hot key is combined before the shuffle) and one equi-join on
 key plus batch, which AQE can split when one key or batch is skewed.
-
-Batches are compared through one order-preserving long, ``batch_order``:
-the load time in microseconds times 1024 plus the rank of the file among
-files sharing that exact load time. It is computed on the small table of
-distinct loads (one row per file) and joined back, so the per-key minimum is
-a hash aggregate over a long instead of a sort-based aggregate over a struct.
 """
 
 from __future__ import annotations
@@ -56,50 +50,10 @@ def drop_empty_observations(df: DataFrame, cols: list[str] = CORE) -> DataFrame:
     return df.dropna(how="all", subset=cols)
 
 
-# Files that may share one exact load time; more is treated as an error.
-MAX_FILES_PER_LOAD_TIME = 1024
-
-# Loads broadcast to every task when attaching batch codes: one row per load
-# file of about 100 bytes, so this bound keeps the broadcast under 100 MB.
-MAX_BROADCAST_LOADS = 1_000_000
-
-
-def batch_orders(df: DataFrame) -> DataFrame:
-    """One row per load with its ``batch_order`` code.
-
-    The window is partitioned by load time, so it only ever ranks the files
-    of one instant.
-    """
-    rank = F.dense_rank().over(Window.partitionBy("load_time").orderBy("source_file")) - 1
-    checked = F.when(rank < MAX_FILES_PER_LOAD_TIME, rank).otherwise(
-        F.raise_error(F.lit("too many files share one load time")).cast("int")
-    )
-    code = F.unix_micros("load_time") * F.lit(MAX_FILES_PER_LOAD_TIME) + checked
-    return df.select(*BATCH_ORDER).distinct().select(*BATCH_ORDER, code.alias("batch_order"))
-
-
-def with_batch_order(df: DataFrame) -> DataFrame:
-    """Attach ``batch_order`` to every row.
-
-    The load table has one row per load file. Its size is checked first (a
-    count over two pruned columns): within :data:`MAX_BROADCAST_LOADS` it is
-    broadcast, so the rows are not shuffled; beyond it Spark plans a shuffle
-    join instead.
-    """
-    loads = batch_orders(df)
-    if df.select(*BATCH_ORDER).distinct().count() <= MAX_BROADCAST_LOADS:
-        loads = F.broadcast(loads)
-    return df.join(loads, on=BATCH_ORDER, how="inner")
-
-
-def first_batch_per_key(ordered: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    """For each complete key, the ``batch_order`` of its earliest batch,
-    as ``first_batch``. ``ordered`` holds eligible rows with ``batch_order``."""
-    return (
-        ordered.filter(key_complete(keys))
-        .groupBy(*keys)
-        .agg(F.min("batch_order").alias("first_batch"))
-    )
+def first_load_per_key(eligible: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """For each complete key of ``eligible`` rows, the load that holds it first."""
+    first = F.min(F.struct(*BATCH_ORDER)).alias("first")
+    return eligible.filter(key_complete(keys)).groupBy(*keys).agg(first).select(*keys, "first.*")
 
 
 def clean_merge(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
@@ -108,9 +62,7 @@ def clean_merge(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
     Output columns are the raw columns without ``load_error``.
     """
     eligible = raw.filter(is_eligible())
-    ordered = with_batch_order(eligible.filter(key_complete(keys)))
-    first = first_batch_per_key(ordered, keys).withColumnRenamed("first_batch", "batch_order")
-    keyed = ordered.join(first, on=keys + ["batch_order"], how="left_semi")
+    keyed = eligible.join(first_load_per_key(eligible, keys), on=keys + BATCH_ORDER, how="left_semi")
     unkeyed = eligible.filter(~key_complete(keys))
     return keyed.select(*CLEAN_COLUMNS).unionByName(unkeyed.select(*CLEAN_COLUMNS))
 
@@ -160,17 +112,17 @@ def merge_batch_report(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
     One row per batch with n_rows, n_failed, n_empty, n_inserted and n_known;
     n_rows is always the sum of the other four.
     """
-    eligible_flag = is_eligible()
-    ordered = with_batch_order(raw)
-    first = first_batch_per_key(ordered.filter(eligible_flag), keys)
-    tagged = ordered.join(first, on=keys, how="left")
-    is_first = F.col("batch_order") == F.col("first_batch")
-    inserted = eligible_flag & (~key_complete(keys) | is_first)
-    known = eligible_flag & key_complete(keys) & ~is_first
-    return tagged.groupBy(*BATCH_ORDER).agg(
+    eligible = is_eligible()
+    # One row for each key and load, so rows without a key don't gather in one task.
+    per_key = raw.groupBy(*keys, *BATCH_ORDER).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("load_error")).alias("n_failed"),
         F.count_if(~F.col("load_error") & is_empty_observation()).alias("n_empty"),
-        F.count_if(inserted).alias("n_inserted"),
-        F.count_if(known).alias("n_known"),
+        F.count_if(eligible).alias("n_eligible"),
     )
+    load = F.struct(*BATCH_ORDER)
+    first = F.min(F.when(F.col("n_eligible") > 0, load)).over(Window.partitionBy(*keys))
+    inserted = F.when(~key_complete(keys) | (load == first), F.col("n_eligible")).otherwise(0)
+    counted = per_key.withColumn("n_inserted", inserted).withColumn("n_known", F.col("n_eligible") - F.col("n_inserted"))
+    counts = ["n_rows", "n_failed", "n_empty", "n_inserted", "n_known"]
+    return counted.groupBy(*BATCH_ORDER).agg(*(F.sum(c).alias(c) for c in counts))

@@ -9,6 +9,7 @@ the session's work folder (``spark.checkpoint.dir``) unless told otherwise.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,8 +114,11 @@ def change_feed(
     """
     position_path = position_path or f"{fresh_dir(spark, 'change-feed')}/position"
     changes, new_position = feed.consume_changes(_raw(spark, tables_dir), position_path, default_position)
-    out = f"{position_path}_batches/{new_position.strftime('%Y%m%d_%H%M%S')}"
-    changes.write.mode("overwrite").parquet(out)
+    if new_position is None:
+        return changes
+    # Each call has a folder of its own, so no batch replaces another.
+    out = f"{position_path}_batches/{new_position.strftime('%Y%m%d_%H%M%S')}_{uuid.uuid4().hex[:12]}"
+    changes.write.parquet(out)
     feed.save_position(spark, position_path, new_position)
     return spark.read.schema(changes.schema).parquet(out)
 
@@ -166,14 +170,15 @@ def index_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def plain_decimal(col: str) -> F.Column:
-    """Double as text in plain decimal notation (no exponent)."""
-    c = F.col(col)
-    as_text = c.cast("string")
-    needs_plain = as_text.contains("E")
-    plain = F.regexp_replace(
-        F.regexp_replace(c.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    return F.when(needs_plain, plain).otherwise(as_text)
+    """Double as text in plain decimal notation, digit for digit: the point of
+    its shortest text form is shifted by the exponent."""
+    text = F.col(col).cast("string")
+    sign, first, rest, shift = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k) for k in range(1, 5))
+    rest, shift = F.regexp_replace(rest, "0+$", ""), shift.try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), first, rest)
+    after = F.substring(rest, shift + 1, F.length(rest))
+    large = F.concat(first, F.rpad(rest, shift, F.lit("0")), F.lit("."), F.when(after == "", "0").otherwise(after))
+    return F.when(text.contains("E"), F.concat(sign, F.when(shift < 0, small).otherwise(large))).otherwise(text)
 
 
 def write_snapshot(clean: DataFrame, out_dir: str, stamp: dt.datetime, table: str = "clean") -> str:

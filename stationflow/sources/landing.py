@@ -15,10 +15,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.functions.text import NUMBER_PATTERN, scrub_text, strip_space
 from stationflow.io import fs
-from stationflow.schema import KEY, MEASURES, OBSERVATION_COLUMNS
+from stationflow.schema import KEY, MEASURES, OBSERVATION_COLUMNS, text_schema
 
 # Text the loader reads as a missing value, after trimming.
 NULL_TOKENS = ["", "NULL", "NA", "na"]
@@ -42,7 +43,7 @@ def landing_name(stamp: dt.datetime) -> str:
 
 def without_trailing_cr(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def csv_fields(line: Column) -> Column:
@@ -56,13 +57,14 @@ def csv_fields(line: Column) -> Column:
 
 
 def field_value(raw_field: Column) -> Column:
-    """Trim a field, unquote it (``""`` inside stands for ``"``), and map the
-    NULL tokens to NULL."""
+    """Trim a field, unquote it (``""`` inside stands for ``"``), trim what the
+    quotes held, and map the NULL tokens to NULL."""
     t = strip_space(raw_field)
     quoted = t.rlike(r'^".*"$') & (F.length(t) >= 2)
     unquoted = F.when(
         quoted, F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
     ).otherwise(t)
+    unquoted = strip_space(unquoted)
     return F.when(~unquoted.isin(*NULL_TOKENS), unquoted)
 
 
@@ -260,15 +262,18 @@ def write_text_csv(df: DataFrame, path: str, sep: str = ",") -> None:
 
 
 def read_text_csv(spark: SparkSession, path: str, columns: list[str], sep: str = ",") -> DataFrame:
-    """Read CSV written by :func:`write_text_csv` back as text, unchanged.
+    """Read CSV written by :func:`write_text_csv` back as text, unchanged."""
+    return read_typed_csv(spark, path, text_schema(columns), sep)
+
+
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
+    """Read CSV written by :func:`write_text_csv` back with its types.
 
     An unquoted empty field is NULL and a quoted one (``""``) the empty
     string; no other text stands for NULL.
     """
-    from stationflow.schema import text_schema
-
     return (
-        spark.read.schema(text_schema(columns))
+        spark.read.schema(schema)
         .option("nullValue", NO_NULL_TOKEN)
         .option("header", "true")
         .option("sep", sep)
@@ -306,7 +311,7 @@ def lines_from_whole_files(files: DataFrame) -> DataFrame:
     name = F.regexp_extract(path, r"(" + LANDING_PREFIX + r"/csv_[0-9_]+concatenado\.csv)", 1)
     stamp = F.regexp_extract(name, r"csv_([0-9]{8}_[0-9]{6})concatenado", 1)
     # One line break ending the file leaves no extra line; an empty file has none.
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
+    text = F.regexp_replace(F.col("value"), r"\n\z", "")
     parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
         F.split(text, r"\n", -1)
     )

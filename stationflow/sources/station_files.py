@@ -131,7 +131,7 @@ def split_lines(content: Column | str = "content", encoding: str = "auto") -> Co
     """
     c = F.col(content) if isinstance(content, str) else content
     decoded = decoded_text(c) if encoding == "auto" else F.decode(c, encoding)
-    text = F.regexp_replace(decoded, r"(\r\n|\r|\n)$", "")
+    text = F.regexp_replace(decoded, r"(\r\n|\r|\n)\z", "")
     return F.when(F.octet_length(c) == 0, F.array().cast("array<string>")).otherwise(
         F.split(text, r"\r\n|\r|\n", -1)
     )
@@ -181,14 +181,6 @@ def attach_station_name(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("estacao", name).withColumn("station_source", source)
 
 
-def _numbered(lines: Column, start: int) -> Column:
-    """Array of (line_no, line) structs for lines numbered ``start`` onward."""
-    tail = F.slice(lines, start, F.greatest(F.size(lines) - start + 1, F.lit(0)))
-    return F.transform(
-        tail, lambda l, i: F.struct((i + start).alias("line_no"), strip_space(l).alias("line"))
-    )
-
-
 def data_lines_fixed(decoded: DataFrame, header_line: int = HEADER_LINE) -> DataFrame:
     """Data lines of files with a fixed header line.
 
@@ -389,20 +381,21 @@ def consolidate_by_name(
     name_rows = (
         per_file.select(
             "path",
+            "_width",
             F.posexplode(
                 F.when(F.col("_ok"), F.concat(F.col("_names"), F.col("_meta_keys")))
             ).alias("_i", "name"),
         )
         .filter(F.col("name") != "")
         .groupBy("name")
-        .agg(F.min(F.struct("path", "_i")).alias("_first"), F.max("_i").alias("_last_pos"))
+        .agg(F.min(F.struct("path", "_i")).alias("_first"), F.max(F.when(F.col("_i") < F.col("_width"), F.col("_i"))).alias("_last_pos"))
         .collect()
     )
     ordered = [r["name"] for r in sorted(name_rows, key=lambda r: (r["_first"]["path"], r["_first"]["_i"]))]
     if numeric is None:
         coords = {k for k, _ in METADATA_NUMERIC_KEYS}
         numeric = [n for n in ordered if n in coords]
-        numeric += [r["name"] for r in name_rows if r["_last_pos"] >= 2 and r["name"] not in coords]
+        numeric += [r["name"] for r in name_rows if (r["_last_pos"] or 0) >= 2 and r["name"] not in coords]
     numeric_set = set(numeric)
 
     # Per file and name: the field position (0 when absent) or the constant

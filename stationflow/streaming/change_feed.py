@@ -42,14 +42,16 @@ def save_position(spark: SparkSession, position_path: str, position: dt.datetime
 
 def consume_changes(
     raw: DataFrame, position_path: str, default: dt.datetime
-) -> tuple[DataFrame, dt.datetime]:
-    """Rows after the stored position, and the position to save once the
-    consumer has processed them (the greatest load time seen)."""
-    spark = raw.sparkSession
-    position = read_position(spark, position_path, default)
+) -> tuple[DataFrame, dt.datetime | None]:
+    """Rows after the stored position up to the newest load, and that load's
+    time: the position to save once the consumer has processed them. It is None
+    when nothing is new. Rows loaded later are left to the next call."""
+    position = read_position(raw.sparkSession, position_path, default)
     changes = changes_since(raw, position)
     latest = changes.agg(F.max("load_time")).first()[0]
-    if latest is not None and latest.tzinfo is None:
+    if latest is None:
+        return changes.limit(0), None
+    if latest.tzinfo is None:
         # Spark returns instants as naive local times of this process.
         latest = latest.astimezone(dt.timezone.utc)
-    return changes, (latest or position)
+    return changes.filter(F.col("load_time") <= F.lit(latest)), latest

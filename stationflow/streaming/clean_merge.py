@@ -67,8 +67,7 @@ def clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 def merge_into(batch: DataFrame, clean_path: str, batch_id: int) -> None:
     """Merge one micro-batch of raw rows into the clean table (idempotent).
 
-    The batch is read by several actions (the load-size check, the months,
-    the write), so it is persisted for the duration of the call.
+    The batch is read by several actions (the months and the write), so it is persisted for the duration of the call.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -147,3 +147,12 @@ def test_fail_mode_aborts_on_unparseable_measure(spark):
         landing.parse_landed_lines(df, on_error="fail").collect()
     clean = df.filter("line not like 'B,%' and line not like '%x,y%'")
     assert landing.parse_landed_lines(clean, on_error="fail").count() > 0
+
+
+def test_padding_inside_quotes_is_trimmed(spark):
+    from pyspark.sql import functions as F
+
+    from stationflow.sources.landing import field_value
+
+    rows = spark.createDataFrame([('" NULL "',), ('" 1.5 "',), (' "a ""b""" ',)], "f string")
+    assert [r[0] for r in rows.select(field_value(F.col("f"))).collect()] == [None, "1.5", 'a "b"']

@@ -205,3 +205,37 @@ def test_change_stream_yields_rows_once(spark, tables_root, tmp_path):
         query.awaitTermination()
         # The restart finds no new rows, so the sink still holds each row once.
         assert spark.read.parquet(out).count() == total
+
+
+def test_many_files_at_one_load_time_merge(spark):
+    """Hand-written case: 1,100 files share a load time; the first by name wins."""
+    from stationflow.operators.merge import clean_merge, merge_batch_report
+
+    files = spark.range(1100).selectExpr(
+        "'S' as estacao", "'2024/01/01' as data", "'0000 UTC' as hora_utc", "false as load_error",
+        "timestamp '2025-01-01 00:00:00' as load_time", "format_string('f%05d', id) as source_file",
+        *[f"double(id) as {c}" for c in MEASURES],
+    )
+    assert [(r.source_file, r.umidade_rel) for r in clean_merge(files).collect()] == [("f00000", 0.0)]
+    report = merge_batch_report(files)
+    assert report.selectExpr("count(*)", "sum(n_inserted)", "sum(n_known)").first()[:] == (1100, 1, 1099)
+
+
+def test_an_idle_feed_call_leaves_the_last_batch(spark, tables_root, tmp_path):
+    from stationflow.plans.observations import change_feed
+
+    position = str(tmp_path / "position")
+    first = change_feed(spark, str(tables_root / "sf0.001"), position)
+    rows = first.count()
+    assert rows > 0
+    assert change_feed(spark, str(tables_root / "sf0.001"), position).count() == 0
+    assert first.count() == rows
+
+
+def test_plain_decimals_keep_every_digit(spark):
+    from stationflow.plans.observations import plain_decimal
+
+    values = [1.2345678901234568e-05, 1e-20, 1e25, -1.5e7, 12345678.25, 0.5, None]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal("v").alias("t")).collect()
+    assert all("E" not in (r.t or "") and (r.t is None) == (r.v is None) for r in rows)
+    assert [r.t and float(r.t) for r in rows] == values

@@ -265,3 +265,17 @@ def test_station_metadata_changes_find_moved_stations(spark):
     df = spark.createDataFrame(rows, "path string, estacao string, codigo_wmo string, latitude double, longitude double, altitude double")
     got = {r.estacao: (r.n_files, r.n_altitude, r.n_latitude) for r in sf.station_metadata_changes(df).collect()}
     assert got == {"S": (2, 2, 1)}
+
+
+def test_a_final_blank_line_counts(spark):
+    from stationflow.sources.station_files import split_lines
+
+    rows = spark.createDataFrame([(b"a\n\n",), (b"a\r\n\r\n",), (b"a\r\r",), (b"a\n",), (b"",)], "content binary")
+    assert [r[0] for r in rows.select(split_lines("content")).collect()] == [["a", ""], ["a", ""], ["a", ""], ["a"], []]
+
+
+def test_text_metadata_survives_the_name_based_route(spark, tables_root):
+    from stationflow.plans.stations import consolidate_by_name
+
+    rows = consolidate_by_name(spark, str(tables_root / "sf0.001"))
+    assert dict(rows.dtypes)["UF"] == "string" and rows.filter("UF is not null").count() > 0
