@@ -4,11 +4,11 @@ Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least ``SHARE``. The join is exact and never lists the pairs
 of a group:
 
-1. Shingles are hashed into groups. Linked sets differ in so few shingles that
-   at least one group must be the same in both. So only documents that have the
-   content of a group in common can be linked; these form families.
-2. Within a family, the number of shingles in each group makes a document a
-   point. An R-tree over the points finds those whose summed coordinate minima,
+1. Sets that overlap so much share one of their rarest shingles. Documents with
+   such a shingle in common form families; a passage that many documents hold
+   doesn't bring them together.
+2. Within a family, shingles are hashed into groups, and the number in each group
+   makes a document a point. An R-tree over the points finds those whose summed coordinate minima,
    an upper bound of the overlap, are high enough.
 3. The shingle sets of these pairs are compared. Pairs that are connected
    already are skipped, so a group of copies yields a tree of links.
@@ -22,7 +22,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
 
 import numpy as np
 import pandas as pd
@@ -31,13 +30,19 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stationflow.llm.components import connected_components
-from stationflow.llm.texts import per_text, text_column, unused_name
+from stationflow.llm.texts import per_text, ship_package, text_column, unused_name
 from stationflow.session import fresh_dir
 
-# Documents of a family that one task compares with as many others.
-BLOCK = 500
+# Documents of a family that one task compares with as many others, and their
+# shingles.
+BLOCK = 3000
+BLOCK_SHINGLES = 1_000_000
 # Sets a task remembers to have keyed.
 SEEN_SETS = 1_000_000
+# Buckets that shingles are counted in, to tell common ones from rare ones, and
+# buckets whose counts travel together.
+BUCKETS = 1 << 16
+CHUNK = 1 << 12
 # Groups that make up a point's coordinates.
 COORDINATES = 64
 # Children of a node of the tree.
@@ -63,19 +68,6 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(rolled)
 
 
-@cache
-def groups_to_fill(needed: int, shingles: int) -> int:
-    """So many groups that ``shingles``, dealt out at random, nearly always fill
-    ``needed`` of them."""
-    count = needed
-    while count < 4 * needed:
-        count += 1 + count // 64
-        empty = count * np.exp(-shingles / count)
-        if count - empty - 2 * empty**0.5 >= needed:
-            break
-    return count
-
-
 @dataclass(frozen=True)
 class Similarity:
     """Shingles of ``words`` words, linked from ``percent`` per cent up."""
@@ -88,58 +80,13 @@ class Similarity:
         enough for a link."""
         return 100 * overlap >= self.percent * (size + sizes - overlap)
 
-    @cached_property
-    def least(self) -> int:
-        """The fewest shingles of a set that can be linked with a different one."""
-        return next(n for n in range(1, 101) if 100 * n >= self.percent * (n + 1))
-
-    def band(self, size: int) -> int:
-        """The number of the size range that a set falls into. Linked sets are in
-        the same range or in neighbouring ones."""
-        return int(np.searchsorted(self._starts, size, "right")) - 1
-
-    @cached_property
-    def _starts(self) -> np.ndarray:
-        starts = [self.least]
-        while starts[-1] < 1 << 40:
-            starts.append(max(starts[-1] * 14 // 10, 100 * starts[-1] // self.percent) + 1)
-        return np.array(starts)
-
-    def groups(self, band: int) -> tuple[int, int]:
-        """How many groups the sets of a size range are dealt into, and how many
-        of these must hold something. That is one more than linked sets can
-        differ in, so linked sets have one that holds the same in both."""
-        start, largest = int(self._starts[band]), int(self._starts[band + 1]) - 1
-        needed = 2 * largest * (100 - self.percent) // (100 + self.percent) + 1
-        # Sets of the range below are dealt out here too, if they are large enough.
-        return groups_to_fill(needed, start * self.percent // 100), needed
-
-    def keys(self, found: np.ndarray) -> np.ndarray:
-        """One key for the content of each group of a set. Linked sets have a key
-        in common."""
-        if len(found) < self.least:
-            return np.empty(0, np.int64)
-        band = self.band(len(found))
-        bands = [band]
-        # A set that can be linked with larger ones of the next range is keyed there too.
-        if 100 * len(found) >= self.percent * int(self._starts[band + 1]):
-            bands.append(band + 1)
-        keys = []
-        for band in bands:
-            count, needed = self.groups(band)
-            attempt = held = 0
-            # A set that leaves too many groups empty is dealt out once more, by
-            # another hash.
-            while held < needed:
-                hashes = mixed(found, 1 + attempt)
-                group = ((hashes >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-                content = np.zeros(count, np.uint64)
-                np.add.at(content, group.astype(np.int64), mixed(hashes, 1))
-                filled = np.bincount(group.astype(np.int64), minlength=count) > 0
-                label = np.arange(count, dtype=np.uint64) + np.uint64((band << 40) + (attempt << 32))
-                keys.append(mixed(content + mixed(label, 2), 3)[filled])
-                held, attempt = int(filled.sum()), attempt + 1
-        return np.concatenate(keys).view(np.int64)
+    def keys(self, found: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+        """The rarest shingles of a set, so many that linked sets have one in
+        common. ``frequency`` gives each bucket's count and only sets the order,
+        so it needs to be the same for all sets but not exact."""
+        least_overlap = -(-self.percent * len(found) // 100)
+        order = np.lexsort((found, frequency[found % np.uint64(BUCKETS)]))
+        return found[order[: len(found) - least_overlap + 1]].view(np.int64)
 
 
 def digest(found: np.ndarray) -> bytes:
@@ -210,9 +157,40 @@ def link_sets(sets: list[np.ndarray], similar: Similarity) -> Iterator[tuple[int
                 yield int(a), int(b)
 
 
-def find_families(text: DataFrame, similar: Similarity) -> DataFrame:
+def describe_sets(docs: DataFrame, similar: Similarity, path: str) -> tuple[DataFrame, np.ndarray]:
+    """(doc_id, mark, n, digest, node) of every row, written to ``path``, and how
+    many shingles of all rows fall into each bucket."""
+    ship_package(docs.sparkSession)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(BUCKETS, np.int64)
+        for batch in batches:
+            sizes, digests = [], []
+            for text in batch.pop("text"):
+                found = shingles(text, similar.words)
+                np.add.at(counts, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
+                sizes.append(len(found))
+                digests.append(digest(found))
+            yield batch.assign(n=sizes, digest=digests, chunk=None, counts=None)
+        chunks = [c.tolist() for c in counts.reshape(-1, CHUNK)]
+        yield pd.DataFrame({"doc_id": None, "mark": None, "n": None, "digest": None, "chunk": range(len(chunks)), "counts": chunks})
+
+    text = text_column(docs, "text")
+    rows = docs.select("doc_id", F.xxhash64(text).alias("mark"), text.alias("text"))
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    rows.mapInPandas(describe, f"doc_id {id_type}, mark long, n long, digest binary, chunk int, counts array<int>").write.parquet(path)
+    stored = docs.sparkSession.read.parquet(path)
+    sums = stored.filter("chunk is not null").select("chunk", F.posexplode("counts").alias("at", "count")).groupBy("chunk", "at").agg(F.sum("count").alias("count"))
+    frequency = np.zeros(BUCKETS, np.int64)
+    for row in sums.collect():  # one row for each bucket
+        frequency[row.chunk * CHUNK + row.at] = row["count"]
+    return stored.filter("chunk is null").select("doc_id", "mark", "n", "digest", F.xxhash64("digest").alias("node")), frequency
+
+
+def find_families(text: DataFrame, similar: Similarity, frequency: np.ndarray) -> DataFrame:
     """(node, root) for the shingle sets of ``text`` that have a key in common
     with another one. A node is the hash of a set's digest."""
+    shared = text.sparkSession.sparkContext.broadcast(frequency)
 
     def start():
         seen: set[bytes] = set()
@@ -223,19 +201,22 @@ def find_families(text: DataFrame, similar: Similarity) -> DataFrame:
                 found = shingles(value, similar.words)
                 name = digest(found)
                 # One copy of each set is enough, so a task keys it once.
-                rows.append((name, similar.keys(found) if name not in seen else np.empty(0, np.int64)))
+                rows.append((len(found), name, similar.keys(found, shared.value) if len(found) and name not in seen else np.empty(0, np.int64)))
                 seen.add(name)
             if len(seen) > SEEN_SETS:
                 seen.clear()
-            return pd.DataFrame(rows, columns=["digest", "keys"])
+            return pd.DataFrame(rows, columns=["n", "digest", "keys"])
 
         return work
 
-    keyed = text.select(per_text(start, "digest binary, keys array<long>")(F.col("text")).alias("s"))
-    by_key = keyed.select(F.xxhash64("s.digest").alias("node"), F.explode("s.keys").alias("key"))
-    # The first node of a key, read in order: no key is held in memory.
-    first = F.first("node").over(Window.partitionBy("key").orderBy("node").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return connected_components(by_key.select(F.col("node").alias("a"), first.alias("b")).filter("a <> b").distinct())
+    keyed = text.select(per_text(start, "n long, digest binary, keys array<long>")(F.col("text")).alias("s"))
+    by_key = keyed.select(F.col("s.n").cast("int").alias("n"), F.xxhash64("s.digest").alias("node"), F.explode("s.keys").alias("key"))
+    # The sets of a key in order of size, each next to the one before it. Where
+    # sizes jump too far for a link, no link crosses the gap.
+    in_order = Window.partitionBy("key").orderBy("n", "node")
+    steps = by_key.select("n", "node", F.lag("n").over(in_order).alias("n_before"), F.lag("node").over(in_order).alias("before"))
+    close = steps.filter((F.col("node") != F.col("before")) & (100 * F.col("n_before") >= similar.percent * F.col("n")))
+    return connected_components(close.select(F.col("node").alias("a"), F.col("before").alias("b")).distinct())
 
 
 def cut_into_blocks(members: DataFrame, similar: Similarity, block: int) -> DataFrame:
@@ -244,9 +225,10 @@ def cut_into_blocks(members: DataFrame, similar: Similarity, block: int) -> Data
     cut by size range, and by hash within it; a task compares two such blocks
     whose sizes allow links."""
     ranges = F.floor(F.log("n") / F.log(F.lit(100 / similar.percent))).cast("int")
-    total = members.groupBy("family").agg(F.count("*").alias("total"))
-    ranged = members.join(total, "family").withColumn("range", F.when(F.col("total") <= block, 0).otherwise(ranges)).drop("total")
-    counts = ranged.groupBy("family", "range").agg(F.ceil(F.count("*") / block).cast("int").alias("parts"))
+    parts = F.ceil(F.greatest(F.count("*") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    total = members.groupBy("family").agg(parts.alias("total"))
+    ranged = members.join(total, "family").withColumn("range", F.when(F.col("total") == 1, 0).otherwise(ranges)).drop("total")
+    counts = ranged.groupBy("family", "range").agg(parts.alias("parts"))
     blocks = counts.select("family", "range", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     other = blocks.select("family", F.col("range").alias("range_b"), F.col("part").alias("part_b"))
     # Sizes a factor apart lie at most one range apart, or two after rounding.
@@ -271,36 +253,25 @@ def group_similar(docs: DataFrame, similar: Similarity = Similarity(), block: in
     """
     spark = docs.sparkSession
 
-    def describe(texts: list[str | None]) -> pd.DataFrame:
-        found = [shingles(t, similar.words) for t in texts]
-        return pd.DataFrame({"n": [len(f) for f in found], "digest": [digest(f) for f in found]})
-
     text = text_column(docs, "text")
-    path = fresh_dir(spark, "shingle-sets")
-    described = docs.select("doc_id", F.xxhash64(text).alias("mark"), per_text(lambda: describe, "n long, digest binary")(text).alias("s"))
-    described.select("doc_id", "mark", "s.*", F.xxhash64("s.digest").alias("node")).write.parquet(path)
-    sets = spark.read.parquet(path)
-
-    families = find_families(docs.select(text.alias("text")), similar)
+    sets, frequency = describe_sets(docs, similar, fresh_dir(spark, "shingle-sets"))
+    families = find_families(docs.select(text.alias("text")), similar, frequency)
     # One row for each distinct set, with a row of ``docs`` that has it.
     distinct = sets.filter("n > 0").groupBy("digest", "node", "n").agg(F.min(F.struct("doc_id", "mark")).alias("row"))
     members = distinct.join(families, "node").select(F.col("root").alias("family"), "n", "digest", "row.doc_id", "row.mark")
     tasks = cut_into_blocks(members, similar, block).select("doc_id", "mark", "task", "digest")
 
-    def pack(texts: list[str | None]) -> pd.DataFrame:
-        return pd.DataFrame({"found": [shingles(t, similar.words).tobytes() for t in texts]})
-
     wanted = members.select("doc_id", "mark", "digest").distinct()
+    # Texts take less room on their way than their shingles.
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text).alias("of"), text.alias("text"))
     fetched = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("mark"))).dropDuplicates(["digest"])
-    packed = fetched.select("digest", per_text(lambda: pack, "found binary")(F.col("text"))["found"].alias("found"))
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         names = group["digest"].tolist()
-        links = link_sets([np.frombuffer(f, np.uint64) for f in group["found"]], similar)
+        links = link_sets([shingles(t, similar.words) for t in group["text"]], similar)
         return pd.DataFrame([(names[a], names[b]) for a, b in links], columns=["a", "b"])
 
-    links = tasks.select("task", "digest").join(packed, "digest").groupBy("task").applyInPandas(compare, "a binary, b binary")
+    links = tasks.select("task", "digest").join(fetched.select("digest", "text"), "digest").groupBy("task").applyInPandas(compare, "a binary, b binary")
     components = connected_components(links)
 
     rooted = sets.select("doc_id", "mark", "n", "digest").join(components, F.col("digest") == F.col("node"), "left")

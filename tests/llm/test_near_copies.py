@@ -2,7 +2,6 @@
 
 import random
 
-import numpy as np
 import pytest
 
 from stationflow.llm.jaccard_join import Similarity, group_similar, keep_one_of_each
@@ -59,14 +58,5 @@ def test_one_of_each_group_stays_with_all_columns(make_docs):
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 3), (False, 4), (False, 5), (True, 0)]
 
 
-@pytest.mark.parametrize("percent", [80, 90, 95])
-def test_sets_of_every_size_have_few_keys(percent):
-    similar = Similarity(3, percent)
-    rng = np.random.default_rng(percent)
-    for size in [*range(similar.least, 60), *np.geomspace(60, 200_000, 60).astype(int)]:
-        keys = similar.keys(np.unique(rng.integers(1, 1 << 62, size).astype(np.uint64)))
-        assert 0 < len(keys) <= 4 * size + 8
-
-
 def test_no_rows(make_docs):
     assert group_similar(make_docs([])).collect() == []
