@@ -36,13 +36,13 @@ from stationflow.session import fresh_dir
 # Documents of a family that one task compares with as many others, and their
 # shingles.
 BLOCK = 3000
-BLOCK_SHINGLES = 1_000_000
+BLOCK_SHINGLES = 3_000_000
 # Sets a task remembers to have keyed.
 SEEN_SETS = 1_000_000
 # Buckets that shingles are counted in, to tell common ones from rare ones, and
-# buckets whose counts travel together.
-BUCKETS = 1 << 16
-CHUNK = 1 << 12
+# how many buckets' counts travel in a row.
+BUCKETS = 1 << 20
+CHUNK = 1 << 16
 # Groups that make up a point's coordinates.
 COORDINATES = 64
 # Children of a node of the tree.
@@ -171,20 +171,22 @@ def describe_sets(docs: DataFrame, similar: Similarity, path: str) -> tuple[Data
                 np.add.at(counts, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
                 sizes.append(len(found))
                 digests.append(digest(found))
-            yield batch.assign(n=sizes, digest=digests, chunk=None, counts=None)
-        chunks = [c.tolist() for c in counts.reshape(-1, CHUNK)]
-        yield pd.DataFrame({"doc_id": None, "mark": None, "n": None, "digest": None, "chunk": range(len(chunks)), "counts": chunks})
+            yield batch.assign(n=sizes, digest=digests, buckets=None, counts=None)
+        used = np.flatnonzero(counts)
+        for start in range(0, len(used), CHUNK):
+            some = used[start : start + CHUNK]
+            yield pd.DataFrame({"doc_id": [None], "mark": None, "n": None, "digest": None, "buckets": [some], "counts": [counts[some]]})
 
     text = text_column(docs, "text")
     rows = docs.select("doc_id", F.xxhash64(text).alias("mark"), text.alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    rows.mapInPandas(describe, f"doc_id {id_type}, mark long, n long, digest binary, chunk int, counts array<int>").write.parquet(path)
+    rows.mapInPandas(describe, f"doc_id {id_type}, mark long, n long, digest binary, buckets array<int>, counts array<long>").write.parquet(path)
     stored = docs.sparkSession.read.parquet(path)
-    sums = stored.filter("chunk is not null").select("chunk", F.posexplode("counts").alias("at", "count")).groupBy("chunk", "at").agg(F.sum("count").alias("count"))
+    counted = stored.filter("buckets is not null").select(F.inline(F.arrays_zip("buckets", "counts")))
+    sums = counted.groupBy("buckets").agg(F.sum("counts").alias("count")).toArrow()  # at most one row for each bucket
     frequency = np.zeros(BUCKETS, np.int64)
-    for row in sums.collect():  # one row for each bucket
-        frequency[row.chunk * CHUNK + row.at] = row["count"]
-    return stored.filter("chunk is null").select("doc_id", "mark", "n", "digest", F.xxhash64("digest").alias("node")), frequency
+    frequency[sums["buckets"].to_numpy()] = sums["count"].to_numpy()
+    return stored.filter("buckets is null").select("doc_id", "mark", "n", "digest", F.xxhash64("digest").alias("node")), frequency
 
 
 def find_families(text: DataFrame, similar: Similarity, frequency: np.ndarray) -> DataFrame:
@@ -224,15 +226,16 @@ def cut_into_blocks(members: DataFrame, similar: Similarity, block: int) -> Data
     they take part in. A family of up to ``block`` sets is one task. Others are
     cut by size range, and by hash within it; a task compares two such blocks
     whose sizes allow links."""
-    ranges = F.floor(F.log("n") / F.log(F.lit(100 / similar.percent))).cast("int")
+    # Ranges are a little wider than the largest factor between linked sizes, so
+    # that these lie at most one range apart even after rounding.
+    ranges = F.floor(F.log("n") / F.log(F.lit(100 / similar.percent * (1 + 1e-6)))).cast("int")
     parts = F.ceil(F.greatest(F.count("*") / block, F.sum("n") / BLOCK_SHINGLES)).cast("int")
     total = members.groupBy("family").agg(parts.alias("total"))
     ranged = members.join(total, "family").withColumn("range", F.when(F.col("total") == 1, 0).otherwise(ranges)).drop("total")
     counts = ranged.groupBy("family", "range").agg(parts.alias("parts"))
     blocks = counts.select("family", "range", "parts", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     other = blocks.select("family", F.col("range").alias("range_b"), F.col("part").alias("part_b"))
-    # Sizes a factor apart lie at most one range apart, or two after rounding.
-    fits = (F.col("range_b") - F.col("range")).between(0, 2) & ((F.col("range_b") > F.col("range")) | (F.col("part_b") >= F.col("part")))
+    fits = (F.col("range_b") - F.col("range")).between(0, 1) & ((F.col("range_b") > F.col("range")) | (F.col("part_b") >= F.col("part")))
     pairs = blocks.join(other, "family").filter(fits).withColumn("task", F.xxhash64("family", "range", "part", "range_b", "part_b"))
     sides = pairs.select("family", "range", "parts", "part", "task").unionByName(
         pairs.join(counts.select("family", F.col("range").alias("range_b"), F.col("parts").alias("parts_b")), ["family", "range_b"]).select(
@@ -261,17 +264,19 @@ def group_similar(docs: DataFrame, similar: Similarity = Similarity(), block: in
     members = distinct.join(families, "node").select(F.col("root").alias("family"), "n", "digest", "row.doc_id", "row.mark")
     tasks = cut_into_blocks(members, similar, block).select("doc_id", "mark", "task", "digest")
 
-    wanted = members.select("doc_id", "mark", "digest").distinct()
-    # Texts take less room on their way than their shingles.
+    # Texts take less room on their way than their shingles. They move once to
+    # meet their tasks' rows, and once to the tasks, where repeated rows go.
     texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text).alias("of"), text.alias("text"))
-    fetched = texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("mark"))).dropDuplicates(["digest"])
+    match = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("mark"))
+    sent = texts.join(tasks.hint("shuffle_hash"), match).select("task", "digest", "text")
+    placed = sent.repartition("task").dropDuplicates(["task", "digest"])
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         names = group["digest"].tolist()
         links = link_sets([shingles(t, similar.words) for t in group["text"]], similar)
         return pd.DataFrame([(names[a], names[b]) for a, b in links], columns=["a", "b"])
 
-    links = tasks.select("task", "digest").join(fetched.select("digest", "text"), "digest").groupBy("task").applyInPandas(compare, "a binary, b binary")
+    links = placed.groupBy("task").applyInPandas(compare, "a binary, b binary")
     components = connected_components(links)
 
     rooted = sets.select("doc_id", "mark", "n", "digest").join(components, F.col("digest") == F.col("node"), "left")
