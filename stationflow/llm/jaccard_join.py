@@ -8,7 +8,7 @@ of a group:
    such a shingle in common form families; a passage that many documents hold
    doesn't bring them together.
 2. Within a family, shingles are hashed into groups, and the number in each group
-   makes a document a point. An R-tree over the points finds those whose summed coordinate minima,
+   makes a document a point; shingles that no other text compared has are left out. An R-tree over the points finds those whose summed coordinate minima,
    an upper bound of the overlap, are high enough.
 3. The shingle sets of these pairs are compared. Pairs that are connected
    already are skipped, so a group of copies yields a tree of links.
@@ -132,25 +132,33 @@ class CountTree:
 def link_sets(sets: list[np.ndarray], similar: Similarity) -> Iterator[tuple[int, int]]:
     """Links that connect all linked sets among ``sets``, as a forest."""
     sizes = np.array([len(s) for s in sets])
-    points = np.array([np.bincount((s % np.uint64(COORDINATES)).astype(np.int64), minlength=COORDINATES) for s in sets])
+    values = np.concatenate(sets)
+    of = np.repeat(np.arange(len(sets)), sizes)
+    _, number, common = np.unique(values, return_inverse=True, return_counts=True)
+    # A shingle of one set alone is in no overlap, so only the others count. That
+    # leaves little of different texts that merely share a passage.
+    shared = common[number] > 1
+    number = (np.cumsum(common > 1) - 1)[number[shared]]
+    values, of = values[shared], of[shared]
+    cells = of * COORDINATES + (values % np.uint64(COORDINATES)).astype(np.int64)
+    points = np.bincount(cells, minlength=len(sets) * COORDINATES).reshape(-1, COORDINATES)
     tree = CountTree(points)
-    flat, number = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.append(0, np.cumsum(sizes))
-    present = np.zeros(len(flat), np.int64)
+    held = np.bincount(of, minlength=len(sets))
+    starts = np.append(0, np.cumsum(held))
+    present = np.zeros(np.count_nonzero(common > 1), bool)
     root = np.arange(len(sets))
     # Sets in the middle of a group of near copies come first: they have the
     # fewest shingles of their own and connect most of the others at once.
-    common = np.bincount(number)
-    own = np.add.reduceat(common[number] == 1, starts[:-1])
+    own = sizes - held
     for a in np.argsort(own, kind="stable"):
         near, bound = tree.search(points[a], similar.percent * sizes[a] / 100)
         near = near[(root[near] != root[a]) & similar.linked(bound, sizes[a], sizes[near])]
         if not len(near):
             continue
         mine = number[starts[a] : starts[a + 1]]
-        present[mine] = 1
-        overlap = np.array([present[number[starts[b] : starts[b + 1]]].sum() for b in near])
-        present[mine] = 0
+        present[mine] = True
+        overlap = np.array([np.count_nonzero(present[number[starts[b] : starts[b + 1]]]) for b in near])
+        present[mine] = False
         for b in near[similar.linked(overlap, sizes[a], sizes[near])]:
             if root[b] != root[a]:
                 root[root == root[b]] = root[a]
