@@ -9,11 +9,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.operators.merge import clean_merge, is_eligible, key_complete
 from stationflow.plans.observations import DEFAULT_SNAPSHOT_STAMP, read_snapshot, write_snapshot
-from stationflow.schema import CLEAN_COLUMNS, RAW_COLUMNS
+from stationflow.schema import CLEAN_COLUMNS, KEY, OBSERVATION_COLUMNS, RAW_COLUMNS
 from stationflow.session import fresh_dir
 from stationflow.sources import landing
-from stationflow.sources.tables import landed_lines, raw_observations, table_path
+from stationflow.sources.station_files import consolidate_by_position, scan_station_files
+from stationflow.sources.tables import landed_lines, raw_observations, station_files, table_path
 from stationflow.streaming import ingest
 from stationflow.streaming.clean_merge import drain_clean_merge
 
@@ -93,3 +95,37 @@ def landing_load_status(
     lines = ingest.stream_line_table(spark, table_path(tables_dir, "landed_lines"))
     ingest.drain_ingest(lines, f"{work}/raw", f"{work}/checkpoint")
     return ingest.read_status(spark, f"{work}/raw").drop(ingest.BATCH_COLUMN)
+
+
+def upload_station_files(
+    spark: SparkSession,
+    tables_dir: str,
+    stamp: dt.datetime = DEFAULT_SNAPSHOT_STAMP,
+    work: str | None = None,
+) -> DataFrame:
+    """Carry an upload of station files into the clean table.
+
+    The files are consolidated, published as one stamped landing, loaded after
+    the raw history and merged as one batch. The raw table, the clean table and
+    its stamped snapshot are written under ``work``. Returns the rows that the
+    upload added to the clean table; fails when no file yields a row.
+    """
+    work = work or fresh_dir(spark, "upload")
+    files = scan_station_files(station_files(spark, tables_dir))
+    name = landing.land_batch(consolidate_by_position(files), work, stamp)
+    lines = landing.landing_lines_of(spark, work).filter(F.col("landing_file").startswith(name))
+    # The parts of a landing are one load.
+    loaded = landing.parse_landed_lines(lines).withColumn("source_file", F.lit(name)).select(*RAW_COLUMNS)
+
+    history = raw_observations(spark, tables_dir).select(*RAW_COLUMNS)
+    history.write.mode("append").parquet(f"{work}/raw")
+    clean_merge(history).write.mode("append").parquet(f"{work}/clean")
+    # An equi-join never matches a NULL key part, so such rows are always added.
+    known = history.filter(is_eligible() & key_complete()).select(*KEY)
+    added = loaded.filter(is_eligible()).join(known, KEY, "left_anti").select(*CLEAN_COLUMNS)
+    added.write.parquet(f"{work}/added")
+    loaded.write.mode("append").parquet(f"{work}/raw")
+    added = spark.read.schema(added.schema).parquet(f"{work}/added")
+    added.write.mode("append").parquet(f"{work}/clean")
+    write_snapshot(spark.read.parquet(f"{work}/clean"), f"{work}/exports", stamp)
+    return added.select(*OBSERVATION_COLUMNS)

@@ -11,15 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationflow.functions.timeparse import index_by_hour as add_hour_index
-from stationflow.operators import audit, merge, profile
+from stationflow.operators import audit, merge, profile, summary
 from stationflow.schema import CLEAN_COLUMNS, MEASURES, clean_schema
 from stationflow.session import fresh_dir
-from stationflow.sources.landing import NO_NULL_TOKEN
-from stationflow.sources.tables import raw_observations, table_path
+from stationflow.sources.landing import NO_NULL_TOKEN, ROWS_PER_PART
+from stationflow.sources.tables import raw_observations, read_table, table_path
 from stationflow.streaming import change_feed as feed
 from stationflow.streaming.clean_merge import drain_clean_merge
 
@@ -199,15 +200,24 @@ def write_snapshot(clean: DataFrame, out_dir: str, stamp: dt.datetime, table: st
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+        .option("lineSep", "\n")
+        .option("maxRecordsPerFile", ROWS_PER_PART)
         .csv(path)
     )
     return path
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean snapshot back with the clean table's types."""
+def read_snapshot(spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = False) -> DataFrame:
+    """Read a snapshot back with the types of ``schema`` (default: the clean
+    table's). ``line_breaks`` allows for text that holds some; each part is then
+    read by one task."""
     return (
-        spark.read.schema(clean_schema())
+        spark.read.schema(schema or clean_schema())
+        .option("multiLine", line_breaks)
+        .option("lineSep", "\n")
+        .option("maxCharsPerColumn", "-1")
+        .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("header", "true")
         .option("nullValue", NO_NULL_TOKEN)
         .option("quote", '"')
@@ -251,3 +261,44 @@ def profile_snapshot(
     profile.histogram(snapshot, "temperatura_bulbo_seco", 30).write.parquet(f"{work}/charts/histogram")
     profile.select_pairs(snapshot).write.parquet(f"{work}/charts/pairs")
     return profile.profile_columns(snapshot)
+
+
+def daily_station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather of each station in the clean table, for dashboards."""
+    return summary.daily_station_summary(merged_clean_table(spark, tables_dir))
+
+
+def snapshot_table(
+    spark: SparkSession,
+    tables_dir: str,
+    table: str = "raw_observations",
+    stamp: dt.datetime = DEFAULT_SNAPSHOT_STAMP,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Dump the stored table ``table`` to a stamped CSV snapshot, and return the
+    snapshot read back with the table's own types.
+
+    Nothing is lost but NaN, which becomes NULL. Bytes are written in base64 and
+    nested values as JSON. The numbers of rows and columns are written next to
+    the snapshot. An unknown table raises before anything is written.
+    """
+    rows = read_table(spark, tables_dir, table)
+    out = out_dir or fresh_dir(spark, "table-snapshot")
+    written, restored = [], []
+    for field in rows.schema.fields:
+        name, kind = f"`{field.name}`", field.dataType
+        value, back = F.col(name), F.col(name)
+        if kind.typeName() in ("double", "float"):
+            value = F.when(~F.isnan(value), value)
+        elif kind.typeName() == "binary":
+            value, back = F.base64(value), F.unbase64(back)
+        elif kind.typeName() in ("array", "map", "struct"):
+            value, back = F.to_json(value), F.from_json(back, kind)
+        written.append(value.alias(field.name))
+        restored.append(back.alias(field.name))
+    dump = rows.select(*written)
+    size = Observation()
+    path = write_snapshot(dump.observe(size, F.count(F.lit(1)).alias("n_rows")), out, stamp, table)
+    counts = [(table, size.get["n_rows"], len(rows.columns))]
+    spark.createDataFrame(counts, "table string, n_rows long, n_columns int").write.json(f"{path.removesuffix('.csv')}_size")
+    return read_snapshot(spark, path, dump.schema, line_breaks=True).select(*restored)

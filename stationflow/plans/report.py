@@ -9,19 +9,22 @@ round and format it, and write the BI CSV. Every job reads the export from
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationflow.functions.numbers import absolute_error as abs_error_expr
 from stationflow.functions.numbers import format_fixed, round_half_even
 from stationflow.functions import text as text_fn
 from stationflow.functions.timeparse import clean_hour, parse_date_text, timestamp_from_date_and_hhmm
-from stationflow.operators.metrics import metrics_by_scope
+from stationflow.operators.metrics import errors_by_station, metrics_by_scope
 from stationflow.operators.metrics import regression_metrics as metrics_of
 from stationflow.operators.model import SEED, TEST_PERCENT, split_hash
 from stationflow.schema import FEATURES, KEY, TARGET
 from stationflow.session import fresh_dir
-from stationflow.sources.tables import scored_export
+from stationflow.sources import station_files as sf
+from stationflow.sources.tables import scored_export, station_files
 
 PREDICTION = "umidade_rel_pred"
 
@@ -127,12 +130,15 @@ def format_bi_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rounded.select(*KEY, *[format_fixed(c).alias(c) for c in ERROR_COLUMNS])
 
 
-def bi_report(export: DataFrame) -> DataFrame:
+def bi_report(export: DataFrame, number: Callable[[str], Column] = text_fn.coerce_numeric) -> DataFrame:
     """The BI error report: features as text, parsed date, clean hour,
-    timestamp, and actual, predicted and error as two-decimal text."""
+    timestamp, and actual, predicted and error as two-decimal text.
+
+    ``number`` reads the actual and predicted columns; pass ``F.col`` where they
+    are numbers already."""
     timed = with_time(export)
-    actual = text_fn.coerce_numeric(TARGET)
-    predicted = text_fn.coerce_numeric(PREDICTION)
+    actual = number(TARGET)
+    predicted = number(PREDICTION)
     error = abs_error_expr(actual, predicted)
 
     def text(c: F.Column) -> F.Column:
@@ -227,3 +233,16 @@ def prediction_error_report(
     metrics_of(parsed, TARGET, PREDICTION).write.mode("errorifexists").parquet(f"{out}/metrics")
     sample_pairs(export).write.mode("errorifexists").parquet(f"{out}/prediction_sample")
     return report
+
+
+def station_error_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station: its humidity errors and, from its newest station file, its
+    coordinates. Stations without a file keep NULL coordinates."""
+    parsed = text_fn.coerce_numeric_columns(_export(spark, tables_dir), [TARGET, PREDICTION])
+    errors = errors_by_station(parsed, TARGET, PREDICTION)
+    files = sf.scan_station_files(station_files(spark, tables_dir))
+    times = files.select("path", "modification_time")
+    metadata = sf.file_metadata(sf.decode_station_files(files)).filter("estacao is not null").join(times, "path")
+    places = ["latitude", "longitude", "altitude"]
+    newest = metadata.groupBy("estacao").agg(F.max_by(F.struct(*places), F.struct("modification_time", "path")).alias("_place"))
+    return errors.join(newest, "estacao", "left").select(*errors.columns, *[F.col(f"_place.{c}").alias(c) for c in places])

@@ -35,6 +35,10 @@ LANDING_PREFIX = "landing"
 # A null token that never occurs in text, so only unquoted empty fields read as NULL.
 NO_NULL_TOKEN = "\u0001"
 
+# Rows of a written CSV part. Some readers take a part as one value, which has to
+# stay well under 2 GB.
+ROWS_PER_PART = 1_000_000
+
 
 def landing_name(stamp: dt.datetime) -> str:
     """``landing/csv_<yyyyMMdd_HHmmss>concatenado.csv`` for a landing stamp."""
@@ -257,6 +261,7 @@ def write_text_csv(df: DataFrame, path: str, sep: str = ",") -> None:
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        .option("maxRecordsPerFile", ROWS_PER_PART)
         .csv(path)
     )
 

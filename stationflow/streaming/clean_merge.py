@@ -17,8 +17,8 @@ the merge allows one writer. The clean table is read with an explicit schema,
 so an empty table works.
 
 The table grows without bound, so step 2 joins on the key and its month:
-equal keys have equal months, and dynamic partition pruning then reads only
-the month folders the micro-batch touches. Dates that do not parse share the
+equal keys have equal months, and only the month folders the micro-batch
+touches are read. Dates that do not parse share the
 ``unparsed`` month.
 """
 
@@ -79,16 +79,14 @@ def merge_into(batch: DataFrame, clean_path: str, batch_id: int) -> None:
 def _merge_batch(batch: DataFrame, clean_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     inserts = clean_merge(batch).withColumn(MONTH_COLUMN, month_of_key())
-    # The months a batch touches: at most one row per calendar month, so the
-    # broadcast is bounded; the semi join on the partition column lets dynamic
-    # partition pruning skip every other month folder of the clean table.
-    # Taken from the batch's own rows (a superset of the inserts' months), so
+    # The months a batch touches, at most one row per calendar month. As literals
+    # they prune the month folders of the clean table when the scan is planned.
+    # They come from the batch's own rows (a superset of the inserts' months), so
     # the merge itself is not computed twice.
-    months = batch.select(month_of_key().alias(MONTH_COLUMN)).distinct()
+    months = [row[0] for row in batch.select(month_of_key()).distinct().collect()]
     known = (
         read_clean_table(spark, clean_path)
-        .filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-        .join(F.broadcast(months), on=MONTH_COLUMN, how="left_semi")
+        .filter((F.col(BATCH_COLUMN) < F.lit(batch_id)) & F.col(MONTH_COLUMN).isin(months))
         .filter(key_complete(KEY))
         .select(*KEY, MONTH_COLUMN)
     )
