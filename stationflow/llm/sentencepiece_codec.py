@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, normalizers
 
-from stationflow.llm.texts import PIECE_CHARS, per_text, pieces, ship_package, text_column
+from stationflow.llm.texts import PIECE_CHARS, per_text, ship_package, text_column
 
 MARKER = "▁"
 # Piece types and model types of the format.
@@ -33,6 +33,7 @@ UNIGRAM, BPE = 1, 2
 # A word with the spaces before it. Spaces become markers, and no piece holds a
 # marker behind another character, so words can be encoded on their own.
 WORDS = re.compile(r" +[^ ]*|[^ ]+")
+WORD_START = re.compile(r"(?<=[^ ]) ")
 # Words whose ids a task remembers before it starts afresh.
 CACHED_WORDS = 1_000_000
 
@@ -98,6 +99,17 @@ def merges(pieces: list[tuple[str, float, int]]) -> list[tuple[str, str]]:
     return [(left, right) for _, _, left, right in sorted(found)]
 
 
+def whole_words(text: str, limit: int = PIECE_CHARS) -> Iterator[str]:
+    """``text`` in parts of at least ``limit`` characters, the last one aside. Each
+    further part starts with the spaces before a word, so the parts hold the same
+    ``WORDS`` as the text."""
+    start = 0
+    while found := WORD_START.search(text, start + limit):
+        yield text[start : found.start()]
+        start = found.start()
+    yield text[start:]
+
+
 class Codec:
     """Encodes and decodes texts as a SentencePiece model file says."""
 
@@ -159,10 +171,10 @@ class Codec:
         for row, text in enumerate(texts):
             plain = self.normalizer.normalize_str(text) if text and self.normalizer else text
             returns[row] = plain == text
-            for k, piece in enumerate(pieces(plain or "")):
-                # The text's start counts as a space.
-                waiting.append((row, WORDS.findall(piece if k else " " + piece)))
-                held += len(piece)
+            # The text's start counts as a space.
+            for part in whole_words(" " + plain) if plain else ():
+                waiting.append((row, WORDS.findall(part)))
+                held += len(part)
                 if held >= PIECE_CHARS:
                     flush()
                     held = 0

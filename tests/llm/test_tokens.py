@@ -1,10 +1,14 @@
 """Token counts and SentencePiece ids against the libraries themselves."""
 
+import random
+
+import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationflow.llm import sentencepiece_codec, token_counts
+from stationflow.llm.texts import PIECE_CHARS
 
 
 def test_counts_equal_the_library(make_docs, odd_texts, tokenizers):
@@ -34,6 +38,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, make_docs, odd_text
         assert row.agrees and row.restored and row.text == text
 
 
+@pytest.mark.parametrize("gaps", [[" "], ["\n"], [" ", "   ", "\n", " \n ", "\t"]])
+def test_ids_of_a_very_long_text_equal_the_library(tokenizers, gaps):
+    path = f"{tokenizers}/piece_bpe_32k.model"
+    rng = random.Random(3)
+    text = "".join(rng.choice(["alpha", "Gamma,", "naïve", "日本語"]) + rng.choice(gaps) for _ in range(PIECE_CHARS // 2))
+    assert len(text) > 2 * PIECE_CHARS
+    codec = sentencepiece_codec.Codec(path)
+    [(ids, agrees, restored)] = codec.encode([text])
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_file=path).encode(text)
+    assert agrees and restored and codec.decode([ids]) == [text]
+
+
 def test_a_marker_in_the_text_is_reported_as_changed(make_docs, tokenizers):
     row = sentencepiece_codec.encode_documents(make_docs(["a ▁b"]), f"{tokenizers}/piece_bpe_32k.model").first()
     assert not row.restored
