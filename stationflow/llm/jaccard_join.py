@@ -254,14 +254,10 @@ def cut_into_blocks(members: DataFrame, similar: Similarity, block: int) -> Data
     return placed.join(sides.drop("parts").distinct(), ["family", "range", "part"])
 
 
-def group_similar(docs: DataFrame, similar: Similarity = Similarity(), block: int = BLOCK) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``mark`` (a hash of its text),
-    ``n_shingles`` and ``component_id``, the smallest id that links lead to.
-
-    A null or wordless text has no shingles and is linked with nothing; its
-    component is its own id. Texts with equal sets are linked. Repeated rows
-    stay, and null ids are never the smallest.
-    """
+def link_rows(docs: DataFrame, similar: Similarity, block: int = BLOCK) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``mark`` (a hash of its text), its number
+    ``n`` of shingles, and its ``component``, which linked rows have in common.
+    That of a row without shingles means nothing."""
     spark = docs.sparkSession
 
     text = text_column(docs, "text")
@@ -288,18 +284,45 @@ def group_similar(docs: DataFrame, similar: Similarity = Similarity(), block: in
     components = connected_components(links)
 
     rooted = sets.select("doc_id", "mark", "n", "digest").join(components, F.col("digest") == F.col("node"), "left")
-    root = F.coalesce("root", "digest")
-    least = rooted.filter("n > 0").groupBy(root.alias("component")).agg(F.min("doc_id").alias("least"))
-    return rooted.join(least, root == F.col("component"), "left").select(
+    return rooted.select("doc_id", "mark", "n", F.coalesce("root", "digest").alias("component"))
+
+
+def group_similar(docs: DataFrame, similar: Similarity = Similarity(), block: int = BLOCK) -> DataFrame:
+    """Per row of ``docs``: ``doc_id``, ``mark`` (a hash of its text),
+    ``n_shingles`` and ``component_id``, the smallest id that links lead to.
+
+    A null or wordless text has no shingles and is linked with nothing; its
+    component is its own id. Texts with equal sets are linked. Repeated rows
+    stay, and null ids are never the smallest.
+    """
+    rows = link_rows(docs, similar, block)
+    least = rows.filter("n > 0").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return rows.join(least, "component", "left").select(
         "doc_id", "mark", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
 def keep_one_of_each(docs: DataFrame, similar: Similarity = Similarity()) -> DataFrame:
-    """The rows of ``docs`` without those linked to a smaller id, with all their
-    columns. Rows equal in id and text are one document and stay together."""
-    dropped = group_similar(docs, similar).filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    """One row of each group of linked rows, with all its columns.
+
+    The smallest id stays, then the smallest hash of a text; null ids come last.
+    Of rows equal in id and text, any one stays. A null or wordless text is linked
+    with nothing, so only such repeats of it go.
+    """
+    spark = docs.sparkSession
+    versions = link_rows(docs, similar).groupBy("component", "n", "doc_id", "mark").agg(F.count("*").alias("copies"))
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "mark")
+    first = versions.filter("n > 0").groupBy("component").agg(F.min(rank).alias("first"))
+    judged = versions.join(first, "component", "left").withColumn("stays", F.col("first").isNull() | rank.eqNullSafe(F.col("first")))
+    # Most documents are the only row of their group. Just the others are listed,
+    # so that few texts have to move.
+    path = fresh_dir(spark, "repeated-documents")
+    judged.filter("not stays or copies > 1").select(F.col("doc_id").alias("listed_id"), F.col("mark").alias("listed_mark"), "stays").write.parquet(path)
+    listed = spark.read.parquet(path)
+
     mark = unused_name(docs, "mark")
-    gone = dropped.select(F.col("doc_id").alias("gone_id"), F.col("mark").alias("gone_mark")).distinct()
-    match = F.col("doc_id").eqNullSafe(F.col("gone_id")) & F.col(mark).eqNullSafe(F.col("gone_mark"))
-    return docs.withColumn(mark, F.xxhash64(text_column(docs, "text"))).join(gone, match, "left_anti").drop(mark)
+    marked = docs.withColumn(mark, F.xxhash64(text_column(docs, "text")))
+    match = F.col("doc_id").eqNullSafe(F.col("listed_id")) & F.col(mark).eqNullSafe(F.col("listed_mark"))
+    single = marked.join(listed, match, "left_anti")
+    repeated = marked.join(listed.filter("stays"), match, "left_semi").dropDuplicates(["doc_id", mark])
+    return single.union(repeated).drop(mark)

@@ -58,5 +58,16 @@ def test_one_of_each_group_stays_with_all_columns(make_docs):
     assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept.collect()) == [(False, 3), (False, 4), (False, 5), (True, 0)]
 
 
+def test_one_row_stays_where_ids_repeat_or_are_missing(make_docs):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(100)) for x in "abcd")
+    # Near copies under one id, near copies without ids, a group with one id, and
+    # different texts under an id that is taken.
+    rows = [(4, a), (4, a + " end"), (None, b), (None, b + " end"), (None, c), (6, c), (4, d), (8, None), (8, "")]
+    docs = make_docs([text for _, text in rows], ids=[i for i, _ in rows])
+    for loads in (docs, docs.union(docs)):
+        kept = [(r.doc_id, (r.text or "none")[:2]) for r in keep_one_of_each(loads).collect()]
+        assert sorted(kept, key=str) == sorted([(4, "a0"), (None, "b0"), (6, "c0"), (4, "d0"), (8, "no"), (8, "no")], key=str)
+
+
 def test_no_rows(make_docs):
     assert group_similar(make_docs([])).collect() == []
