@@ -3,18 +3,17 @@
 The model file is a protobuf message. It is read here field by field, and a
 ``tokenizers`` model is built from what it holds: the normaliser, the metaspace
 marker, the pieces with their scores, and byte fallback. Texts are cut into
-words at the marker where no piece crosses such a cut, so each distinct word is
-encoded once, in multithreaded batches. Every new word is also encoded by the
-``sentencepiece`` library; where the two differ, its ids hold.
+words at the marker where no piece crosses such a cut, so a task encodes each word
+it remembers once, in multithreaded batches. The ids are those of the rebuilt model;
+the ``sentencepiece`` library encodes the same words as a parity check.
 """
 
 from __future__ import annotations
 
 import re
 import struct
-from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -34,8 +33,12 @@ UNIGRAM, BPE = 1, 2
 # marker behind another character, so words can be encoded on their own.
 WORDS = re.compile(r" +[^ ]*|[^ ]+")
 WORD_START = re.compile(r"(?<=[^ ]) ")
-# Words whose ids a task remembers before it starts afresh.
-CACHED_WORDS = 1_000_000
+# Words that are new to a task are encoded together in strings of this many, and
+# this many strings at a time.
+JOINED_WORDS = 200
+JOINED_STRINGS = 100
+# A task remembers the ids of the latest words, at least half as many as this.
+CACHED_WORDS = 100_000
 
 
 def fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -128,26 +131,64 @@ class Codec:
             else models.BPE(vocab, merges(model.pieces), unk_token=unknown, fuse_unk=True, byte_fallback=model.byte_fallback)
         )
         self.normalizer = normalizers.Precompiled(model.charsmap) if model.charsmap else None
-        self.backend.normalizer = normalizers.Replace(" ", MARKER)
         self.backend.decoder = decoders.Sequence([decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()])
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
-        # The ids of each known word, as the bytes of 32-bit numbers.
+        self.marker_first = np.array([piece.startswith(MARKER) for piece, *_ in model.pieces])
+        self.marker_last = np.array([piece.endswith(MARKER) for piece, *_ in model.pieces])
+        # The ids of known words, as the bytes of 32-bit numbers: the latest ones,
+        # and those before them.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Words on which the libraries differ, and words that decode differently.
         self.differing: set[str] = set()
         self.lossy: set[str] = set()
 
+    def check(self, strings: list[str]) -> Iterator[tuple[np.ndarray, bool, bool]]:
+        """Per string, which starts with a space: its ids, whether the other library
+        gives the same, and whether they decode to the string."""
+        encoded = [e.ids for e in self.backend.encode_batch_fast([s.replace(" ", MARKER) for s in strings], add_special_tokens=False)]
+        # The library puts a marker before each text, so the string's own first space
+        # is taken away here; a lone space is its own piece.
+        expected = self.original.encode([s.removeprefix(" ") for s in strings], num_threads=1)
+        decoded = self.backend.decode_batch(encoded, skip_special_tokens=False)
+        for string, ours, theirs, text in zip(strings, encoded, expected, decoded):
+            yield np.array(ours, np.int32), ours == (theirs or [self.original.piece_to_id(MARKER)]), text == string
+
     def learn(self, words: list[str]) -> None:
-        """Encode new words in one batch, compare, and decode them again."""
-        encoded = [e.ids for e in self.backend.encode_batch(words, add_special_tokens=False)]
-        # The library puts a marker before each text, so the word's own space is
-        # taken away here; a lone space is its own piece.
-        expected = self.original.encode([w.removeprefix(" ") for w in words], num_threads=1)
-        expected = [ids or [self.original.piece_to_id(MARKER)] for ids in expected]
-        decoded = self.backend.decode_batch(expected, skip_special_tokens=False)
-        self.differing.update(word for word, ours, theirs in zip(words, encoded, expected) if ours != theirs)
-        self.lossy.update(word for word, text in zip(words, decoded) if word != text)
-        self.known.update(zip(words, (array("i", ids).tobytes() for ids in expected)))
+        """Encode new words. They go in long strings, which the libraries take much
+        faster; the ids are cut again where a piece starts with a marker. Where a
+        string has anything to report, its words are looked at one by one."""
+        alone = [w for w in words if w.isspace() or MARKER in w]  # their ends would melt into the next word
+        apart = set(alone)
+        joined = [w for w in words if w not in apart]
+        groups = [joined[i : i + JOINED_WORDS] for i in range(0, len(joined), JOINED_WORDS)]
+        for some in batched(groups, JOINED_STRINGS):
+            for group, (ids, agrees, returns) in zip(some, self.check(["".join(group) for group in some])):
+                starts = np.flatnonzero(self.marker_first[ids] & ~np.append(False, self.marker_last[ids[:-1]]))
+                if agrees and returns and len(starts) == len(group):
+                    ends = [*(4 * starts[1:]).tolist(), 4 * len(ids)]
+                    flat = ids.tobytes()
+                    self.known.update((word, flat[a:b]) for word, a, b in zip(group, (4 * starts).tolist(), ends))
+                else:
+                    alone += group
+        for some in batched(alone, JOINED_WORDS):
+            for word, (ids, agrees, returns) in zip(some, self.check(list(some))):
+                self.known[word] = ids.tobytes()
+                if not agrees:
+                    self.differing.add(word)
+                if not returns:
+                    self.lossy.add(word)
+
+    def remember(self, words: set[str]) -> None:
+        """Make the ids of ``words`` known."""
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.older = {}, self.known
+            self.differing &= self.older.keys()
+            self.lossy &= self.older.keys()
+        new = words - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((word, self.older[word]) for word in again)
+        self.learn(list(new - again))
 
     def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, bool, bool]]:
         """Per text its ids, whether both libraries agree on every word of it,
@@ -158,15 +199,12 @@ class Codec:
         held = 0
 
         def flush() -> None:
-            self.learn([w for w in set(chain.from_iterable(words for _, words in waiting)) if w not in self.known])
+            self.remember(set(chain.from_iterable(words for _, words in waiting)))
             for row, words in waiting:
                 ids[row].append(b"".join(map(self.known.__getitem__, words)))
                 agrees[row] &= self.differing.isdisjoint(words) if self.differing else True
                 returns[row] &= self.lossy.isdisjoint(words) if self.lossy else True
             waiting.clear()
-            if len(self.known) > CACHED_WORDS:
-                for memory in (self.known, self.differing, self.lossy):
-                    memory.clear()
 
         for row, text in enumerate(texts):
             plain = self.normalizer.normalize_str(text) if text and self.normalizer else text
