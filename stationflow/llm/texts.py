@@ -74,3 +74,17 @@ def pieces(text: str, limit: int = PIECE_CHARS) -> Iterator[str]:
         start = cut + 1
     if start < size:
         yield text[start:]
+
+
+def in_groups(texts: list[str | None], limit: int = PIECE_CHARS) -> Iterator[list[str | None]]:
+    """``texts`` in groups of at least ``limit`` characters, the last one aside."""
+    group: list[str | None] = []
+    held = 0
+    for text in texts:
+        group.append(text)
+        held += len(text or "")
+        if held >= limit:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
