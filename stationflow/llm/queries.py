@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationflow.llm import decontamination, jaccard_join, personal_data, quality_rules, resharding, secrets, sentencepiece_codec, site_quality, token_counts, toxicity
+from stationflow.llm import collocations, decontamination, jaccard_join, personal_data, quality_rules, resharding, secrets, sentencepiece_codec, site_quality, token_counts, toxicity
 from stationflow.session import fresh_dir
 from stationflow.sources.tables import read_table
 
@@ -74,3 +74,8 @@ def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 90 % of their three-word shingles."""
     similar = jaccard_join.Similarity(words=3, percent=90)
     return jaccard_join.group_similar(read_table(spark, tables_dir, "documents"), similar).drop("mark")
+
+
+def find_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language of the documents."""
+    return collocations.find_collocations(read_table(spark, tables_dir, "documents"))
