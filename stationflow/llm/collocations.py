@@ -3,20 +3,20 @@
 Counting every phrase of a large corpus exactly would take about as much room as the
 corpus, several times over. So two passes are made:
 
-1. Words and pairs of neighbouring words are dealt out by hash. Each partition keeps
-   a Misra-Gries summary with more room than its share of all occurrences divided by
-   the wanted frequency, so no word or pair that is frequent enough is lost. What
-   survives is marked in a bitmap of fixed size.
-2. A phrase can only be frequent when all its words and pairs are. Phrases made of
-   marked ones alone are counted exactly, by their text.
+1. The hashes of all words and phrases are dealt out by range. Each partition keeps a
+   Misra-Gries summary with more room than its share of all occurrences divided by the
+   wanted frequency, so no phrase that is frequent enough is lost. What survives is
+   marked in a bitmap of fixed size.
+2. Marked phrases are counted exactly, by their text.
 
 Counts are added up in the tasks before anything moves, so a very common phrase weighs
-no more than any other. Where frequent pairs outnumber the bitmap's bits, more phrases
+no more than any other. Where frequent phrases outnumber the bitmap's bits, more of them
 are counted than needed, but the result stays the same.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,9 +34,14 @@ from stationflow.session import fresh_dir
 BREAK = b"."
 # Marks of punctuation and line breaks become BREAK, a tab a space.
 SIGNS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"." * 10 + b" ")
-# Words whose phrases a task adds up before it hands them on.
-HELD_WORDS = 2_000_000
-# Bits of the bitmap that marks frequent words and pairs: 8 MB.
+# Words whose phrases a task adds up at once, and counted phrases it keeps until then.
+HELD_WORDS = 1_000_000
+HELD_PHRASES = 1_000_000
+# Bits of a phrase's hash. Their order deals phrases out, in so many ranges for each
+# partition.
+HASH_BITS = 48
+RANGES = 8
+# Bits of the bitmap that marks frequent phrases: 8 MB.
 BITS = 1 << 26
 # Text bytes for each partition of the first pass.
 PARTITION_BYTES = 64 << 20
@@ -91,8 +96,9 @@ class Words:
         return np.fromiter((xxh3_64_intdigest(word, seeds.get(language, 0)) for word, language in zip(self.words, self.languages)), np.uint64)
 
 
-def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left ^ (left >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + right
+def longer_hashes(phrases: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Hashes of phrases that go on with one more word each."""
+    mixed = (phrases ^ (phrases >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + words
     mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(27))
 
@@ -110,15 +116,29 @@ def held_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield words
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(gram, times): the hash of each word and of each pair of neighbours."""
-    for words in held_words(batches):
-        text, hashes = words.numbered(), words.hashes()
-        times = np.bincount(text, minlength=len(hashes))
-        yield pa.RecordBatch.from_arrays([pa.array(hashes[1:].view(np.int64)), pa.array(times[1:])], ["gram", "times"])
-        inside = (text[:-1] > 0) & (text[1:] > 0)
-        grams, times = np.unique(pair_hashes(hashes[text[:-1][inside]], hashes[text[1:][inside]]), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(times)], ["gram", "times"])
+def by_planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers as bytes, all lowest ones first. The empty planes of small numbers
+    take no room once compressed."""
+    return numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
+def hashed_phrases(words: Words, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and phrases, each once and in order, and how often they
+    stand in the text."""
+    text, hashes = words.numbered(), words.hashes()
+    starts = np.flatnonzero(text)
+    found = hashes[text[starts]]
+    every = [found]
+    for size in range(2, longest + 1):
+        inside = text[starts + size - 1] > 0
+        starts = starts[inside]
+        found = longer_hashes(found[inside], hashes[text[starts + size - 1]])
+        every.append(found)
+    return np.unique(np.concatenate(every) >> np.uint64(64 - HASH_BITS), return_counts=True)
 
 
 class Summary:
@@ -155,32 +175,45 @@ class Summary:
 
 
 def mark_frequent(docs: DataFrame, rule: PhraseRule, bits: int = BITS) -> np.ndarray:
-    """A bitmap in which every word and pair that is frequent enough is marked at its
+    """A bitmap in which every word and phrase that is frequent enough is marked at its
     hash modulo ``bits``."""
-    size, words = docs.agg(F.sum(F.octet_length("text")), F.sum(F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit(""))) + 1)).first()
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
+    size, words = docs.agg(F.sum(F.octet_length("text")), F.sum(spaces + 1)).first()
     partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // PARTITION_BYTES))
-    # Twice the occurrences of words and pairs that a partition gets on average.
-    room = max(SUMMARY_ROOM, 4 * (words or 0) // partitions // rule.least)
+    ranges = RANGES * partitions
+    # Four times what a partition needs on average.
+    room = max(SUMMARY_ROOM, 4 * rule.longest * (words or 0) // partitions // rule.least)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for held in held_words(batches):
+            hashes, times = hashed_phrases(held, rule.longest)
+            cuts = np.searchsorted(hashes, [(part << HASH_BITS) // ranges for part in range(1, ranges)])
+            packed = [
+                {"range": part, "steps": by_planes(np.diff(some, prepend=np.uint64(0))), "times": by_planes(count)}
+                for part, (some, count) in enumerate(zip(np.split(hashes, cuts), np.split(times, cuts)))
+                if len(some)
+            ]
+            yield pa.RecordBatch.from_pylist(packed, pa.schema({"range": pa.int64(), "steps": pa.binary(), "times": pa.binary()}))
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = Summary(room, rule.least)
-        waiting: list[pa.RecordBatch] = []
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
 
         def merge() -> None:
             if waiting:
-                table = pa.Table.from_batches(waiting)
-                summary.add(table["gram"].to_numpy(), table["times"].to_numpy())
+                summary.add(*map(np.concatenate, zip(*waiting)))
                 waiting.clear()
 
         for batch in batches:
-            waiting.append(batch)
-            if sum(map(len, waiting)) >= 2 * summary.room:
-                merge()
+            for steps, times in zip(batch["steps"], batch["times"]):
+                waiting.append((np.cumsum(from_planes(steps.as_py())).view(np.int64), from_planes(times.as_py()).view(np.int64)))
+                if sum(len(numbers) for numbers, _ in waiting) >= 2 * summary.room:
+                    merge()
         merge()
         yield pa.RecordBatch.from_arrays([pa.array(np.unique(summary.frequent() & (bits - 1)))], ["bit"])
 
-    grams = docs.mapInArrow(count_pairs, "gram long, times long").repartition(partitions, "gram")
-    marked = grams.mapInArrow(summarise, "bit long")
+    dealt = docs.mapInArrow(deal, "range long, steps binary, times binary").repartition(partitions, "range")
+    marked = dealt.mapInArrow(summarise, "bit long")
     # Spark's bitmaps number bits from 1 up and hold 32,768 each.
     place = F.col("bit") + 1
     maps = marked.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("map"))
@@ -192,41 +225,52 @@ def mark_frequent(docs: DataFrame, rule: PhraseRule, bits: int = BITS) -> np.nda
 
 
 def is_marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes & np.uint64(8 * len(bitmap) - 1)
+    bit = (hashes >> np.uint64(64 - HASH_BITS)) & np.uint64(8 * len(bitmap) - 1)
     return (bitmap[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
 
+def marked_phrases(words: Words, longest: int, bitmap: np.ndarray) -> Iterator[tuple[tuple[str, str, int], int]]:
+    """((language, phrase, size), times) of each phrase that is marked, and of each
+    language's empty phrase, which stands between any two words."""
+    text, hashes = words.numbered(), words.hashes()
+    each = np.bincount(text, minlength=len(hashes))
+    for language, times in pd.Series(each[1:]).groupby(words.languages[1:]).sum().items():
+        yield (language, "", 0), times
+    starts = np.flatnonzero(text)
+    found, number = hashes[text[starts]], text[starts]
+    for size in range(1, longest + 1):
+        if size > 1:
+            # A phrase's number joins those of its beginning and its last word.
+            last = text[starts + size - 1]
+            found, number = longer_hashes(found, hashes[last]), number * len(hashes) + last
+        stays = is_marked(bitmap, found) & (text[starts + size - 1] > 0)
+        starts, found = starts[stays], found[stays]
+        _, first, number, times = np.unique(number[stays], return_index=True, return_inverse=True, return_counts=True)
+        for start, count in zip(starts[first].tolist(), times.tolist()):
+            parts = text[start : start + size].tolist()
+            yield (words.languages[parts[0]], b" ".join([words.words[w] for w in parts]).decode(), size), count
+
+
 def count_phrases(docs: DataFrame, rule: PhraseRule, bits: int = BITS) -> DataFrame:
     """(lang, phrase, size, times) of each phrase of up to ``rule.longest`` words that is
     frequent enough. The empty phrase, of size 0, stands for all words of a language."""
     shared = docs.sparkSession.sparkContext.broadcast(mark_frequent(docs, rule, bits))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple[str, str, int]] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            columns = [*zip(*counts)] or [[], [], []]
+            types = [pa.string(), pa.string(), pa.int32(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip([*columns, list(counts.values())], types)], ["lang", "phrase", "size", "times"])
+
         for words in held_words(batches):
-            text, hashes = words.numbered(), words.hashes()
-            languages = np.array(words.languages, object)
-            totals = pd.Series(np.bincount(text, minlength=len(hashes))[1:]).groupby(languages[1:]).sum()
-            yield rows(totals.index, [""] * len(totals), 0, totals)
-            frequent = is_marked(shared.value, hashes)
-            frequent[0] = False
-            # Where a phrase of the size at hand starts, and its number among them.
-            starts = np.flatnonzero(frequent[text])
-            number = text[starts]
-            joined = np.zeros(len(text), bool)
-            joined[starts] = frequent[text[starts + 1]] & is_marked(shared.value, pair_hashes(hashes[text[starts]], hashes[text[starts + 1]]))
-            for size in range(1, rule.longest + 1):
-                if size > 1:
-                    longer = joined[starts + size - 2]
-                    starts = starts[longer]
-                    number = number[longer] * len(hashes) + text[starts + size - 1]
-                _, first, number, times = np.unique(number, return_index=True, return_inverse=True, return_counts=True)
-                at = starts[first]
-                parts = [[words.words[w] for w in text[at + k].tolist()] for k in range(size)]
-                yield rows(languages[text[at]], [b" ".join(p).decode() for p in zip(*parts)], size, times)
-
-    def rows(languages, phrases: list[str], size: int, times) -> pa.RecordBatch:
-        columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.string()), pa.array(np.full(len(phrases), size, np.int32)), pa.array(times, pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "times"])
+            for phrase, times in marked_phrases(words, rule.longest, shared.value):
+                counts[phrase] += times
+            if len(counts) >= HELD_PHRASES:
+                yield rows()
+                counts.clear()
+        yield rows()
 
     counted = docs.mapInArrow(count, "lang string, phrase string, size int, times long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")).filter((F.col("size") == 0) | (F.col("times") >= rule.least))
