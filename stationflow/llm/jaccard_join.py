@@ -4,9 +4,10 @@ Two documents are linked when their sets of word shingles have a Jaccard
 similarity of at least ``SHARE``. The join is exact and never lists the pairs
 of a group:
 
-1. Sets that overlap so much share one of their rarest shingles. Documents with
-   such a shingle in common form families; a passage that many documents hold
-   doesn't bring them together.
+1. The shingles of a set stand in a ring, in the order of their hashes. Sets that
+   overlap so much have most neighbours on the ring in common, one of their rarest pairs
+   of neighbours included. Documents with such a pair in common form families. Different
+   texts may well share a shingle or a passage, but hardly two neighbours on the ring.
 2. Within a family, shingles are hashed into groups, and the number in each group
    makes a document a point; shingles that no other text compared has are left out. An R-tree over the points finds those whose summed coordinate minima,
    an upper bound of the overlap, are high enough.
@@ -39,7 +40,7 @@ BLOCK = 3000
 BLOCK_SHINGLES = 3_000_000
 # Sets a task remembers to have keyed.
 SEEN_SETS = 1_000_000
-# Buckets that shingles are counted in, to tell common ones from rare ones, and
+# Buckets that neighbours are counted in, to tell common ones from rare ones, and
 # how many buckets' counts travel in a row.
 BUCKETS = 1 << 20
 CHUNK = 1 << 16
@@ -68,6 +69,12 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(rolled)
 
 
+def neighbours(found: np.ndarray) -> np.ndarray:
+    """A hash of each shingle of a sorted set with the next one; the first follows the
+    last."""
+    return mixed(mixed(found, 7) + np.roll(found, -1), 8)
+
+
 @dataclass(frozen=True)
 class Similarity:
     """Shingles of ``words`` words, linked from ``percent`` per cent up."""
@@ -80,13 +87,24 @@ class Similarity:
         enough for a link."""
         return 100 * overlap >= self.percent * (size + sizes - overlap)
 
+    def __post_init__(self) -> None:
+        if self.percent <= 50:
+            raise ValueError("linked sets must have more than half of their shingles in common")
+
     def keys(self, found: np.ndarray, frequency: np.ndarray) -> np.ndarray:
-        """The rarest shingles of a set, so many that linked sets have one in
-        common. ``frequency`` gives each bucket's count and only sets the order,
-        so it needs to be the same for all sets but not exact."""
-        least_overlap = -(-self.percent * len(found) // 100)
-        order = np.lexsort((found, frequency[found % np.uint64(BUCKETS)]))
-        return found[order[: len(found) - least_overlap + 1]].view(np.int64)
+        """The rarest neighbours of a set, so many that linked sets have one in common.
+        ``frequency`` gives each bucket's count and only sets the order, so it needs to
+        be the same for all sets but not exact.
+
+        Common shingles are neighbours in both sets unless one that only one set has
+        stands between them. With ``u`` shingles in both sets together and ``c`` in
+        common, at least ``c - (u - c)`` neighbours stay, which is at least
+        ``2 percent - 100`` per cent of either set.
+        """
+        pairs = neighbours(found)
+        least_overlap = -(-(2 * self.percent - 100) * len(pairs) // 100)
+        order = np.lexsort((pairs, frequency[pairs % np.uint64(BUCKETS)]))
+        return pairs[order[: len(pairs) - least_overlap + 1]].view(np.int64)
 
 
 def digest(found: np.ndarray) -> bytes:
@@ -167,7 +185,7 @@ def link_sets(sets: list[np.ndarray], similar: Similarity) -> Iterator[tuple[int
 
 def describe_sets(docs: DataFrame, similar: Similarity, path: str) -> tuple[DataFrame, np.ndarray]:
     """(doc_id, mark, n, digest, node) of every row, written to ``path``, and how
-    many shingles of all rows fall into each bucket."""
+    many neighbours of all rows fall into each bucket."""
     ship_package(docs.sparkSession)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,7 +194,7 @@ def describe_sets(docs: DataFrame, similar: Similarity, path: str) -> tuple[Data
             sizes, digests = [], []
             for text in batch.pop("text"):
                 found = shingles(text, similar.words)
-                np.add.at(counts, (found % np.uint64(BUCKETS)).astype(np.int64), 1)
+                np.add.at(counts, (neighbours(found) % np.uint64(BUCKETS)).astype(np.int64), 1)
                 sizes.append(len(found))
                 digests.append(digest(found))
             yield batch.assign(n=sizes, digest=digests, buckets=None, counts=None)
