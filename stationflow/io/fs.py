@@ -3,7 +3,10 @@ they work on any scheme Spark can read (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -31,6 +34,30 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     return bool(fs.rename(src, dst))
 
 
+def publish(df: DataFrame, path: str, write: Callable[[DataFrameWriter, str], None] = DataFrameWriter.parquet) -> None:
+    """Write ``df`` so that ``path`` appears only once it is complete.
+
+    The files are written to a hidden folder beside it, which is then renamed. A run
+    that stops earlier leaves only that folder, which Spark's readers pass over. A
+    ``path`` that exists is an error and stays as it is.
+    """
+    spark = df.sparkSession
+    parent = path.rstrip("/").rpartition("/")[0]
+    hidden = f"{parent}/_unfinished-{uuid.uuid4().hex[:12]}"
+    if exists(spark, path):
+        raise FileExistsError(f"already exists: {path}")
+    write(df.write, hidden)
+    if not rename(spark, hidden, path):
+        raise FileExistsError(f"already exists: {path}")
+
+
+def write_once(make: Callable[[], DataFrame], spark: SparkSession, path: str) -> None:
+    """Publish the rows of ``make`` as Parquet, unless an earlier run did: the folder
+    itself records that its step is finished."""
+    if not exists(spark, path):
+        publish(make(), path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it is missing)."""
     fs, p = _fs_and_path(spark, path)

@@ -1,15 +1,15 @@
 """Whole-table profiling: shape, types, missing values, numeric summaries,
 histograms and the samples behind the exploratory charts.
 
-Every statistic here is one aggregation pass. All columns are summarised in a
-single ``agg`` (partial aggregation on each task, a small final merge), then
-the one wide row is turned into one row per column with ``inline``. No data
-row ever reaches the driver.
+All columns are summarised in a single ``agg`` (partial aggregation on each task, a
+small final merge), then the one wide row is turned into one row per column with
+``inline``. Exact quartiles take a second pass over the values near them. No data row
+ever reaches the driver.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,25 +26,18 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)]
 
 
-def _summary_struct(c: str, approx: bool, accuracy: int) -> Column:
+def _summary_struct(c: str, quantiles: list[float], accuracy: int) -> Column:
+    """Moments of a column and its approximate ``quantiles``; NULL without values."""
     col = F.col(c)
     n = F.count(col)
-    if approx:
-        qs = F.percentile_approx(col, QUARTILES, accuracy)
-    else:
-        qs = F.percentile(col, F.array(*[F.lit(q) for q in QUARTILES]))
-    # Quartiles of an empty column are NULL; the exact form already gives it.
-    qs = F.when(n > 0, qs)
     return F.struct(
         F.lit(c).alias("column"),
         n.alias("count"),
         F.avg(col).alias("mean"),
         F.stddev_samp(col).alias("std"),
         F.min(col).alias("min"),
-        qs[0].cast("double").alias("p25"),
-        qs[1].cast("double").alias("p50"),
-        qs[2].cast("double").alias("p75"),
         F.max(col).alias("max"),
+        F.when(n > 0, F.percentile_approx(col.cast("double"), quantiles, accuracy)).alias("quantiles"),
     )
 
 
@@ -57,13 +50,61 @@ def describe_numeric(
     """Per-column count, mean, sample deviation, min, quartiles and max.
 
     NULLs are skipped. Exact quartiles interpolate linearly at position
-    q * (count - 1); ``approx=True`` swaps them for ``percentile_approx``
-    (rank error about count / accuracy), whose memory does not grow with the
-    number of distinct values.
+    q * (count - 1); with ``approx=True`` they are values whose rank is off by about
+    count / accuracy at most.
     """
     cols = cols or numeric_columns(df)
-    summaries = [_summary_struct(c, approx, accuracy) for c in cols]
-    return df.agg(F.array(*summaries).alias("_s")).select(F.inline("_s"))
+    # Bounds that surely enclose the values on both sides of each quartile's position.
+    slack = 4 / accuracy
+    quantiles = QUARTILES if approx else [min(max(q + side, 0.0), 1.0) for q in QUARTILES for side in (-slack, slack)]
+    summaries = df.agg(F.array(*[_summary_struct(c, quantiles, accuracy) for c in cols]).alias("_s")).select(F.inline("_s"))
+    if approx:
+        return summaries.select("column", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])], "max")
+    found = df.sparkSession.createDataFrame(summaries.collect(), summaries.schema)  # a row for each column
+    return found.join(exact_quartiles(df, found.select("column", "quantiles")), "column", "left").select("column", *SUMMARY_FIELDS)
+
+
+def exact_quartiles(df: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``column``, ``p25``, ``p50`` and ``p75`` by selection.
+
+    ``bounds`` (column, quantiles) holds three pairs of values in order, each around a
+    quartile. Values between a pair are counted one by one, and all others only as one
+    number for each gap, so what meets in a task is a small part of the column's distinct
+    values. Running counts then tell which value has the wanted rank.
+    """
+    names = [row["column"] for row in bounds.select("column").collect()]
+    values = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("value")) for c in names])).alias("v"))
+    # One row for each column is broadcast.
+    placed = values.select("v.*").filter("value is not null").join(F.broadcast(bounds), "column")
+    bound = [F.col("quantiles")[i] for i in range(2 * len(QUARTILES))]
+    # Bounds that the value has passed; in an open gap it stands for the gap alone.
+    inside = [(F.col("value") >= low) & (F.col("value") <= high) for low, high in zip(bound[::2], bound[1::2])]
+    gap = sum(((F.col("value") > high).cast("int") for high in bound[1::2]), F.lit(0))
+    near = inside[0] | inside[1] | inside[2]
+    counted = placed.select("column", F.when(near, F.col("value")).alias("value"), F.when(~near, gap).alias("gap")).groupBy("column", "value", "gap").agg(F.count("*").alias("times"))
+    # A gap's row comes after the values of the bracket below it.
+    below = F.when(F.col("gap") > 0, F.element_at("quantiles", F.greatest(2 * F.col("gap"), F.lit(1))))
+    ordered = counted.join(F.broadcast(bounds), "column").withColumn("at", F.coalesce("value", below))
+    upto = Window.partitionBy("column").orderBy(F.col("at").asc_nulls_first(), F.col("gap").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = ordered.withColumn("upto", F.sum("times").over(upto))
+    n = ranked.groupBy("column").agg(F.sum("times").alias("n"))
+    ranked = ranked.join(F.broadcast(n), "column")
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("upto") > rank) & (F.col("upto") - F.col("times") <= rank), F.col("value")))
+
+    picks = []
+    for name, q in zip(["p25", "p50", "p75"], QUARTILES):
+        position = F.lit(q) * (F.col("n") - 1)
+        picks += [value_at(F.floor(position)).alias(f"{name}_low"), value_at(F.ceil(position)).alias(f"{name}_high")]
+    chosen = ranked.groupBy("column", "n").agg(*picks)
+
+    def between(name: str, q: float) -> Column:
+        position = F.lit(q) * (F.col("n") - 1)
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        return F.when(low == high, low).otherwise((F.ceil(position) - position) * low + (position - F.floor(position)) * high).alias(name)
+
+    return chosen.select("column", *[between(name, q) for name, q in zip(["p25", "p50", "p75"], QUARTILES)])
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -108,29 +149,21 @@ def table_overview(df: DataFrame) -> DataFrame:
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
-    """Type, missing count and numeric summary of every column, in one pass.
+    """Type, missing count and numeric summary of every column.
 
     Non-double columns get NULL statistics.
     """
-    doubles = set(numeric_columns(df))
-    rows = []
-    for i, f in enumerate(df.schema.fields):
-        c = f.name
-        if c in doubles:
-            s = _summary_struct(c, approx=False, accuracy=0)
-            stats = [s[k] for k in SUMMARY_FIELDS]
-        else:
-            stats = [F.lit(None).cast("bigint")] + [F.lit(None).cast("double")] * 7
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column"),
-                F.lit(i + 1).alias("position"),
-                F.lit(_type_name(f.dataType)).alias("dtype"),
-                F.count_if(F.col(c).isNull()).alias("n_missing"),
-                *[v.alias(k) for v, k in zip(stats, SUMMARY_FIELDS)],
-            )
+    rows = [
+        F.struct(
+            F.lit(f.name).alias("column"),
+            F.lit(i + 1).alias("position"),
+            F.lit(_type_name(f.dataType)).alias("dtype"),
+            F.count_if(F.col(f.name).isNull()).alias("n_missing"),
         )
-    return df.agg(F.array(*rows).alias("_p")).select(F.inline("_p"))
+        for i, f in enumerate(df.schema.fields)
+    ]
+    columns = df.agg(F.array(*rows).alias("_p")).select(F.inline("_p"))
+    return columns.join(F.broadcast(describe_numeric(df)), "column", "left")  # a row for each column
 
 
 def histogram(df: DataFrame, col: str = "temperatura_bulbo_seco", bins: int = 30) -> DataFrame:

@@ -9,9 +9,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stationflow.io import fs
 from stationflow.operators.merge import clean_merge, is_eligible, key_complete
-from stationflow.plans.observations import DEFAULT_SNAPSHOT_STAMP, read_snapshot, write_snapshot
-from stationflow.schema import CLEAN_COLUMNS, KEY, OBSERVATION_COLUMNS, RAW_COLUMNS
+from stationflow.plans.observations import DEFAULT_SNAPSHOT_STAMP, read_snapshot, snapshot_path, write_snapshot
+from stationflow.schema import CLEAN_COLUMNS, KEY, OBSERVATION_COLUMNS, RAW_COLUMNS, clean_schema, raw_schema
 from stationflow.session import fresh_dir
 from stationflow.sources import landing
 from stationflow.sources.station_files import consolidate_by_position, scan_station_files
@@ -19,6 +20,9 @@ from stationflow.sources.tables import landed_lines, raw_observations, station_f
 from stationflow.streaming import ingest
 from stationflow.streaming.clean_merge import drain_clean_merge
 
+# Partitions of the tables that uploads of station files add to.
+UPLOAD_COLUMN = "upload"
+
 
 def load_landed_files(
     spark: SparkSession, tables_dir: str, raw_dir: str | None = None
@@ -68,20 +72,24 @@ def refresh_and_export(
     """One upload cycle: append the landed files to the raw history, drain the
     clean merge over the whole raw table, then export the stamped snapshot.
 
-    The run's raw table is a partitioned folder: the history is its first
-    partition (``batch_id=-1``) and every ingest batch adds one more. Returns
-    the clean table as exported.
+    The raw table under ``work`` is a partitioned folder: the history is its first
+    partition (``batch_id=-1``), written by the first cycle, and every ingest batch adds
+    one more. A later cycle takes up only what has landed since; one that was stopped goes
+    on where it ended. A snapshot is never overwritten, so a cycle that merges new
+    rows needs a new ``stamp``. Returns the clean table as exported.
     """
     work = work or fresh_dir(spark, "refresh")
     raw_dir = f"{work}/raw"
-    history = raw_observations(spark, tables_dir).select(*RAW_COLUMNS)
-    history.withColumn("line_no", F.lit(None).cast("bigint")).select(
-        *ingest.LOADED_COLUMNS
-    ).write.mode("errorifexists").parquet(f"{raw_dir}/{ingest.BATCH_COLUMN}=-1")
+    no_line = F.lit(None).cast("bigint").alias("line_no")
+    history = raw_observations(spark, tables_dir).select(*RAW_COLUMNS, no_line).select(*ingest.LOADED_COLUMNS)
+    fs.write_once(lambda: history, spark, f"{raw_dir}/{ingest.BATCH_COLUMN}=-1")
     lines = ingest.stream_line_table(spark, table_path(tables_dir, "landed_lines"))
     ingest.drain_ingest(lines, raw_dir, f"{work}/checkpoints/ingest")
     clean = drain_clean_merge(spark, raw_dir, f"{work}/clean", f"{work}/checkpoints/merge")
-    path = write_snapshot(clean.select(*CLEAN_COLUMNS), f"{work}/exports", stamp)
+    path = snapshot_path(f"{work}/exports", stamp)
+    # Rows are only ever added, so a snapshot with as many rows holds the same ones.
+    if not fs.exists(spark, path) or read_snapshot(spark, path).count() != clean.count():
+        write_snapshot(clean.select(*CLEAN_COLUMNS), f"{work}/exports", stamp)
     return read_snapshot(spark, path)
 
 
@@ -105,27 +113,41 @@ def upload_station_files(
 ) -> DataFrame:
     """Carry an upload of station files into the clean table.
 
-    The files are consolidated, published as one stamped landing, loaded after
-    the raw history and merged as one batch. The raw table, the clean table and
-    its stamped snapshot are written under ``work``. Returns the rows that the
-    upload added to the clean table; fails when no file yields a row.
+    The files are consolidated, published as one stamped landing, loaded after the raw
+    history and merged as one batch. ``work`` holds the lasting raw and clean tables, with
+    a partition for each upload and one for the history, which only the first upload
+    writes. The stamped snapshot is exported there too.
+
+    ``stamp`` names the upload. Each finished step leaves its folder, so a call with the
+    stamp of an upload that was stopped goes on after its last step, and one with that of
+    a finished upload changes nothing. Returns the rows that the upload added to the
+    clean table; fails when no file yields a row.
     """
     work = work or fresh_dir(spark, "upload")
-    files = scan_station_files(station_files(spark, tables_dir))
-    name = landing.land_batch(consolidate_by_position(files), work, stamp)
-    lines = landing.landing_lines_of(spark, work).filter(F.col("landing_file").startswith(name))
-    # The parts of a landing are one load.
-    loaded = landing.parse_landed_lines(lines).withColumn("source_file", F.lit(name)).select(*RAW_COLUMNS)
-
+    upload = stamp.strftime("%Y%m%d_%H%M%S")
+    raw, clean = f"{work}/raw/{UPLOAD_COLUMN}", f"{work}/clean/{UPLOAD_COLUMN}"
     history = raw_observations(spark, tables_dir).select(*RAW_COLUMNS)
-    history.write.mode("append").parquet(f"{work}/raw")
-    clean_merge(history).write.mode("append").parquet(f"{work}/clean")
-    # An equi-join never matches a NULL key part, so such rows are always added.
-    known = history.filter(is_eligible() & key_complete()).select(*KEY)
-    added = loaded.filter(is_eligible()).join(known, KEY, "left_anti").select(*CLEAN_COLUMNS)
-    added.write.parquet(f"{work}/added")
-    loaded.write.mode("append").parquet(f"{work}/raw")
-    added = spark.read.schema(added.schema).parquet(f"{work}/added")
-    added.write.mode("append").parquet(f"{work}/clean")
-    write_snapshot(spark.read.parquet(f"{work}/clean"), f"{work}/exports", stamp)
-    return added.select(*OBSERVATION_COLUMNS)
+    fs.write_once(lambda: history, spark, f"{raw}=history")
+    fs.write_once(lambda: clean_merge(history), spark, f"{clean}=history")
+
+    name = landing.landing_name(stamp)
+    if not fs.exists(spark, f"{work}/{name}"):
+        landing.land_batch(consolidate_by_position(scan_station_files(station_files(spark, tables_dir))), work, stamp)
+
+    def load() -> DataFrame:
+        lines = landing.landing_lines_of(spark, work).filter(F.col("landing_file").startswith(name))
+        # The parts of a landing are one load.
+        return landing.parse_landed_lines(lines).withColumn("source_file", F.lit(name)).select(*RAW_COLUMNS)
+
+    def new_rows() -> DataFrame:
+        known = spark.read.schema(clean_schema().add(UPLOAD_COLUMN, "string")).parquet(f"{work}/clean")
+        # An equi-join never matches a NULL key part, so such rows are always added.
+        known = known.filter(F.col(UPLOAD_COLUMN) != upload).filter(key_complete()).select(*KEY)
+        loaded = spark.read.schema(raw_schema()).parquet(f"{raw}={upload}")
+        return loaded.filter(is_eligible()).join(known, KEY, "left_anti").select(*CLEAN_COLUMNS)
+
+    fs.write_once(load, spark, f"{raw}={upload}")
+    fs.write_once(new_rows, spark, f"{clean}={upload}")
+    if not fs.exists(spark, snapshot_path(f"{work}/exports", stamp)):
+        write_snapshot(spark.read.schema(clean_schema()).parquet(f"{work}/clean"), f"{work}/exports", stamp)
+    return spark.read.schema(clean_schema()).parquet(f"{clean}={upload}").select(*OBSERVATION_COLUMNS)

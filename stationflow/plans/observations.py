@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stationflow.functions.timeparse import index_by_hour as add_hour_index
+from stationflow.io import fs
 from stationflow.operators import audit, merge, profile, summary
 from stationflow.schema import CLEAN_COLUMNS, MEASURES, clean_schema
 from stationflow.session import fresh_dir
@@ -170,10 +171,10 @@ def index_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_hour_index(raw)
 
 
-def plain_decimal(col: str) -> F.Column:
+def plain_decimal(number: F.Column) -> F.Column:
     """Double as text in plain decimal notation, digit for digit: the point of
     its shortest text form is shifted by the exponent."""
-    text = F.col(col).cast("string")
+    text = number.cast("string")
     sign, first, rest, shift = (F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k) for k in range(1, 5))
     rest, shift = F.regexp_replace(rest, "0+$", ""), shift.try_cast("int")
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), first, rest)
@@ -182,17 +183,31 @@ def plain_decimal(col: str) -> F.Column:
     return F.when(text.contains("E"), F.concat(sign, F.when(shift < 0, small).otherwise(large))).otherwise(text)
 
 
+def unused_name(columns: list[str], wanted: str) -> str:
+    """``wanted``, or a longer name when a column is called so already."""
+    taken = {c.lower() for c in columns}
+    while wanted in taken:
+        wanted += "_"
+    return wanted
+
+
+def snapshot_path(out_dir: str, stamp: dt.datetime, table: str = "clean") -> str:
+    return f"{out_dir.rstrip('/')}/{table}_{stamp.strftime('%Y%m%d_%H%M%S')}.csv"
+
+
 def write_snapshot(clean: DataFrame, out_dir: str, stamp: dt.datetime, table: str = "clean") -> str:
     """Write ``<table>_<yyyyMMdd_HHmmss>.csv`` (a folder of CSV parts, each
     with the header); NULL is an empty field and doubles are plain decimals."""
-    path = f"{out_dir.rstrip('/')}/{table}_{stamp.strftime('%Y%m%d_%H%M%S')}.csv"
-    doubles = {f.name for f in clean.schema.fields if f.dataType.typeName() == "double"}
-    out = clean.select(
-        *[plain_decimal(c).alias(c) if c in doubles else F.col(c) for c in clean.columns]
-    )
-    (
-        out.write.mode("errorifexists")
-        .option("header", "true")
+    path = snapshot_path(out_dir, stamp, table)
+    doubles = [f.name for f in clean.schema.fields if f.dataType.typeName() == "double"]
+    # One step for all numbers keeps the generated code small.
+    texts = unused_name(clean.columns, "texts")
+    listed = clean.withColumn(texts, F.transform(F.array(*[F.col(f"`{c}`") for c in doubles]).cast("array<double>"), plain_decimal))
+    out = listed.select(*[F.col(texts)[doubles.index(c)].alias(c) if c in doubles else F.col(f"`{c}`") for c in clean.columns])
+    fs.publish(
+        out,
+        path,
+        lambda writer, hidden: writer.option("header", "true")
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
@@ -203,7 +218,7 @@ def write_snapshot(clean: DataFrame, out_dir: str, stamp: dt.datetime, table: st
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("lineSep", "\n")
         .option("maxRecordsPerFile", ROWS_PER_PART)
-        .csv(path)
+        .csv(hidden),
     )
     return path
 

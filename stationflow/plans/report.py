@@ -31,6 +31,13 @@ PREDICTION = "umidade_rel_pred"
 # Columns of the export that hold numbers as text.
 EXPORT_NUMERIC = [*FEATURES, TARGET, PREDICTION]
 
+# Measures as the headers of station files name them, in lower case.
+STATION_MEASURES = [
+    "precipitacao_total", "pr_atm_est", "pr_max_1h", "pr_min_1h", "radiacao_global", "temp_bulbo_seco",
+    "temp_ponto_orvalho", "temp_max_1h", "temp_min_1h", "orvalho_max_1h", "orvalho_min_1h", "umid_rel_max_1h",
+    "umid_rel_min_1h", "umidade_rel", "vento_direcao", "vento_rajada_max", "vento_velocidade",
+]
+
 # Error-report columns that are rounded and formatted.
 ERROR_COLUMNS = [TARGET, PREDICTION, "umidade_abs_error"]
 
@@ -77,26 +84,22 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cast_numeric_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The export's numbers cast strictly: any unreadable value fails the run.
+    """The measures of the station files cast strictly: an empty field is NULL, and any
+    other unreadable value fails the run.
 
-    The whole table is checked first (one filtered scan that stops at the
-    first bad value), so the job fails even when a caller would later read
-    only some columns; the returned casts keep their own guard.
+    The whole table is checked first (one filtered scan that stops at the first bad
+    value), so the job fails even when a caller would later read only some columns; the
+    returned casts keep their own guard.
     """
-    export = _export(spark, tables_dir)
+    rows = sf.measures_by_label(station_files(spark, tables_dir), STATION_MEASURES)
     bad = [
-        F.when(
-            F.col(c).isNotNull() & (F.col(c) != "") & ~text_fn.numeric_text(c).rlike(text_fn.NUMBER_PATTERN),
-            F.struct(F.lit(c).alias("column"), F.col(c).alias("value")),
-        )
-        for c in EXPORT_NUMERIC
+        F.when((F.col(c) != "") & ~text_fn.numeric_text(c).rlike(text_fn.NUMBER_PATTERN), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+        for c in STATION_MEASURES
     ]
-    first_bad = export.select(F.coalesce(*bad).alias("_bad")).filter(F.col("_bad").isNotNull()).first()
+    first_bad = rows.select(F.inline(F.array_compact(F.array(F.coalesce(*bad))))).first()
     if first_bad is not None:
-        raise ValueError(
-            f"unparseable value in column {first_bad['_bad']['column']}: '{first_bad['_bad']['value']}'"
-        )
-    return text_fn.cast_numeric_strict_columns(export, EXPORT_NUMERIC)
+        raise ValueError(f"unparseable value in column {first_bad.column}: '{first_bad.value}'")
+    return text_fn.cast_numeric_strict_columns(rows, STATION_MEASURES)
 
 
 def normalize_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -239,10 +239,7 @@ def land_batch(
         raise FileExistsError(f"landing already exists: {name}")
     if rows.isEmpty():
         raise ValueError("no rows to land")
-    staging = f"{landing_root.rstrip('/')}/{LANDING_PREFIX}/_staging_{stamp.strftime('%Y%m%d_%H%M%S')}"
-    write_text_csv(rows.select(*columns), staging)
-    if not fs.rename(spark, staging, target):
-        raise FileExistsError(f"could not publish landing {name}")
+    fs.publish(rows.select(*columns), target, lambda writer, hidden: write_text_csv(rows.select(*columns), hidden))
     return name
 
 

@@ -433,6 +433,36 @@ def consolidate_by_name(
     )
 
 
+def measures_by_label(files: DataFrame, measures: list[str], marker: str = HEADER_MARKER) -> DataFrame:
+    """The data rows of each file with a marker header, as text: ``path``, ``line_no``,
+    ``data``, ``hora_utc``, and each measure from the first field whose header label is
+    its name in capitals (NULL where label or field is missing).
+
+    Quotes are deleted from data lines and white space around them. A file whose widest
+    line differs from its header is left out. All of that is settled on the file's own
+    row, so nothing is shuffled.
+    """
+    position = header_position(F.col("lines"), marker).cast("int")
+    located = decode_station_files(files).select("path", "lines", position.alias("at"))
+    labels = F.split(F.element_at("lines", F.greatest("at", F.lit(1))), ";", -1)
+    rows = F.transform(_rest(F.col("lines"), F.greatest(F.col("at") + 1, F.lit(1))), lambda l: F.split(strip_space(F.translate(l, '"', "")), ";", -1))
+    filled = F.transform(rows, lambda fields, i: F.struct((i + F.col("at") + 1).cast("int").alias("line_no"), fields.alias("fields")))
+    filled = F.filter(filled, lambda row: row["fields"] != F.array(F.lit("")))
+    widest = F.array_max(F.transform("rows", lambda row: F.size(row["fields"])))
+    whole = located.select("path", F.when(F.col("at") > 0, labels).alias("labels"), F.when(F.col("at") > 0, filled).alias("rows"))
+    places = [F.array_position("labels", F.lit(m.upper())).cast("int").alias(f"_{m}") for m in measures]
+    # A file that is left out has no array to explode.
+    lines = whole.select("path", *places, F.explode(F.when(widest == F.size("labels"), F.col("rows"))).alias("row"))
+    field = lambda at: F.try_element_at("row.fields", at)
+    return lines.select(
+        "path",
+        "row.line_no",
+        field(F.lit(1)).alias("data"),
+        field(F.lit(2)).alias("hora_utc"),
+        *[F.when(F.col(f"_{m}") > 0, field(F.greatest(F.col(f"_{m}"), F.lit(1)))).alias(m) for m in measures],
+    )
+
+
 def name_consolidation_report(
     files: DataFrame, marker: str = HEADER_MARKER, strict_width: bool = True
 ) -> DataFrame:

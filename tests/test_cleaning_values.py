@@ -2,6 +2,7 @@
 built here, including the awkward spellings."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -120,3 +121,21 @@ def test_approximate_quartiles_are_within_rank_bound(spark, tables_root, scale):
             target = q * (n - 1)
             ranks = [i for i, x in enumerate(values) if x == v]
             assert min(abs(i - target) for i in ranks) <= 0.01 * n
+
+
+@pytest.mark.parametrize("accuracy", [10, 40, 10000])
+def test_exact_quartiles_equal_those_of_all_values(spark, accuracy):
+    rng = random.Random(accuracy)
+    columns = {
+        "spread": [rng.gauss(0, 100) for _ in range(3001)],
+        "tied": [float(rng.randrange(3)) for _ in range(3001)],
+        "mostly one": [7.0] * 2500 + [rng.random() for _ in range(501)],
+        "few": [1.0, 2.0, 3.0, 4.0] + [None] * 2997,
+        "one": [-0.5] + [None] * 3000,
+        "none": [None] * 3001,
+        "ends": [float("nan"), float("inf"), -float("inf")] + [float(k) for k in range(2998)],
+    }
+    df = spark.createDataFrame(list(zip(*columns.values())), ", ".join(f"`{c}` double" for c in columns))
+    found = {r.column: (r.p25, r.p50, r.p75) for r in profile.describe_numeric(df, accuracy=accuracy).collect()}
+    for name in columns:
+        assert found[name] == tuple(df.select(*[F.percentile(f"`{name}`", F.lit(q)) for q in (0.25, 0.5, 0.75)]).first())

@@ -145,6 +145,8 @@ def test_upload_cycle_equals_merge_of_history_and_landings(spark, tables_root, t
     landed = parse_landed_lines(landed_lines(spark, tables)).select(*history.columns)
     want = merge.clean_merge(history.unionByName(landed))
     assert _sorted(out) == _sorted(want)
+    # Nothing new has landed, so a second cycle changes nothing.
+    assert _sorted(landings.refresh_and_export(spark, tables, work=str(tmp_path / "cycle"))) == _sorted(want)
 
 
 def test_landing_folder_stream_loads_each_file_once(spark, tables_root, tmp_path):
@@ -236,6 +238,6 @@ def test_plain_decimals_keep_every_digit(spark):
     from stationflow.plans.observations import plain_decimal
 
     values = [1.2345678901234568e-05, 1e-20, 1e25, -1.5e7, 12345678.25, 0.5, None]
-    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal("v").alias("t")).collect()
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal(F.col("v")).alias("t")).collect()
     assert all("E" not in (r.t or "") and (r.t is None) == (r.v is None) for r in rows)
     assert [r.t and float(r.t) for r in rows] == values

@@ -1,7 +1,10 @@
 """The BI error report job: what it writes reads back as the rows it returns."""
 
+import datetime as dt
 import glob
 
+import pytest
+
 from stationflow.plans import report
 from stationflow.sources.tables import read_text_export
 
@@ -39,8 +42,35 @@ def test_formatted_columns_have_two_decimals_or_are_empty(spark, tables_root):
             assert v == "" or __import__("re").fullmatch(r"-?\d+\.\d{2}", v)
 
 
-def test_strict_cast_job_fails_before_returning(spark, tables_root):
-    import pytest
+def station_file(*lines, header="Data;Hora UTC;UMIDADE_REL;PRECIPITACAO_TOTAL;"):
+    """A made-up station file: preamble, header and data lines."""
+    return "\n".join([*(f"KEY {k}:;x" for k in range(8)), header, *lines]).encode()
+
+
+def strict_cast(spark, folder, files):
+    rows = [(f"upload/a/2023/WX_N_AM_A1_X_{k}.CSV", dt.datetime(2024, 1, 1), len(data), data) for k, data in enumerate(files)]
+    folder.mkdir()
+    spark.createDataFrame(rows, "path string, modification_time timestamp, length long, content binary").write.parquet(str(folder / "station_files.parquet"))
+    return report.cast_numeric_strict(spark, str(folder))
+
+
+def test_strict_cast_reads_fields_by_their_label(spark, tmp_path):
+    files = [
+        station_file('2023/01/01;"0000 UTC";71;,8;', "", "2023/01/01;0100 UTC;;-1,5e1;"),
+        station_file("2023/01/02;0000 UTC;2,5;93;", header="Data;Hora UTC;PRECIPITACAO_TOTAL;UMIDADE_REL;"),
+        station_file("2023/01/03;0000 UTC;1;abc;;"),  # wider than its header: left out, unchecked
+        b"no header",
+        b"",
+    ]
+    found = strict_cast(spark, tmp_path / "t", files).orderBy("data", "hora_utc").collect()
+    assert [(r.line_no, r.hora_utc, r.umidade_rel, r.precipitacao_total, r.temp_max_1h) for r in found] == [
+        (10, "0000 UTC", 71.0, 0.8, None),
+        (12, "0100 UTC", None, -15.0, None),
+        (10, "0000 UTC", 93.0, 2.5, None),
+    ]
+
 
-    with pytest.raises(ValueError, match="unparseable value in column"):
-        report.cast_numeric_strict(spark, str(tables_root / "sf0.01"))
+@pytest.mark.parametrize("value", ["abc", "nan", " ", "1,2,3"])
+def test_strict_cast_fails_on_other_text(spark, tmp_path, value):
+    with pytest.raises(ValueError, match=f"column umidade_rel: '{value}'"):
+        strict_cast(spark, tmp_path / "t", [station_file("2023/01/01;0000 UTC;5;1;"), station_file(f"2023/01/01;0000 UTC;{value};1;")])

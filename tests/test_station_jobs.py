@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from stationflow.io import fs
 from stationflow.operators.merge import clean_merge
 from stationflow.operators.metrics import errors_by_station
 from stationflow.operators.summary import daily_station_summary
@@ -82,6 +83,41 @@ def test_upload_adds_only_new_keys(spark, tables, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/work/clean").count() == history.count() + added.count()
 
 
+def test_repeated_and_stopped_uploads_add_nothing_twice(spark, tables, tmp_path, monkeypatch):
+    work, first, second = str(tmp_path / "work"), dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+
+    def upload(stamp):
+        return landings.upload_station_files(spark, tables, stamp, work)
+
+    def sizes():
+        return [spark.read.parquet(f"{work}/{table}").count() for table in ("raw", "clean")]
+
+    # Stop before each write in turn; the next call goes on from there.
+    publish, writes = fs.publish, []
+    for stop in range(1, 7):
+        def stopping(*args):
+            if len(writes) == stop:
+                raise InterruptedError
+            writes.append(args[1])
+            publish(*args)
+
+        monkeypatch.setattr(fs, "publish", stopping)
+        try:
+            added = upload(first)
+        except InterruptedError:
+            continue
+    monkeypatch.setattr(fs, "publish", publish)
+    assert len(writes) == len(set(writes)) == 6
+    raw, clean = sizes()
+    assert clean == clean_merge(raw_observations(spark, tables)).count() + added.count()
+    assert upload(first).count() == added.count() and sizes() == [raw, clean]
+    # The same files again, under a new stamp: only rows without a whole key are new.
+    again = upload(second)
+    assert again.filter("estacao is not null and data is not null and hora_utc is not null").isEmpty()
+    loaded = raw - raw_observations(spark, tables).count()
+    assert sizes() == [raw + loaded, clean + again.count()]
+
+
 def test_report_covers_every_scored_row(spark, tables, tmp_path):
     rows = training.train_and_report(spark, tables, str(tmp_path / "run"), max_depth=4)
     data = training.model_input(clean_merge(raw_observations(spark, tables)))
