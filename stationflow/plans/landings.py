@@ -149,5 +149,5 @@ def upload_station_files(
     fs.write_once(load, spark, f"{raw}={upload}")
     fs.write_once(new_rows, spark, f"{clean}={upload}")
     if not fs.exists(spark, snapshot_path(f"{work}/exports", stamp)):
-        write_snapshot(spark.read.schema(clean_schema()).parquet(f"{work}/clean"), f"{work}/exports", stamp)
+        write_snapshot(spark.read.schema(clean_schema()).parquet(f"{work}/clean").select(*CLEAN_COLUMNS), f"{work}/exports", stamp)
     return spark.read.schema(clean_schema()).parquet(f"{clean}={upload}").select(*OBSERVATION_COLUMNS)

@@ -24,6 +24,7 @@ from stationflow.sources.landing import NO_NULL_TOKEN, ROWS_PER_PART
 from stationflow.sources.tables import raw_observations, read_table, table_path
 from stationflow.streaming import change_feed as feed
 from stationflow.streaming.clean_merge import drain_clean_merge
+from stationflow.streaming.keyed_merge import drain_keyed_merge
 
 # Where a consumer of the change feed starts before it has read anything.
 DEFAULT_FEED_POSITION = dt.datetime(2024, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -49,20 +50,17 @@ def clean_table_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_clean_merge(
     spark: SparkSession, tables_dir: str, work: str | None = None
 ) -> DataFrame:
-    """Run the merge stream over the raw table until it has drained, and
-    return the clean table it wrote (append-only, checkpointed)."""
+    """Run the merge stream over the raw table until it has drained, and return the
+    clean table it wrote (append-only, checkpointed)."""
     work = work or fresh_dir(spark, "clean-merge")
-    return drain_clean_merge(
-        spark,
-        table_path(tables_dir, "raw_observations"),
-        f"{work}/clean",
-        f"{work}/checkpoint",
-    )
+    return drain_clean_merge(spark, table_path(tables_dir, "raw_observations"), f"{work}/clean", f"{work}/checkpoint")
 
 
-def merge_clean_first_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean merge variant with one row per new key within each load."""
-    return merge.clean_merge_first_per_key(_raw(spark, tables_dir))
+def merge_clean_first_per_key(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """The clean table with one row per new key within each load, as the merge stream
+    that keeps its known keys in Spark's state store writes it."""
+    work = work or fresh_dir(spark, "clean-merge-first")
+    return drain_keyed_merge(spark, table_path(tables_dir, "raw_observations"), f"{work}/clean", f"{work}/checkpoint")
 
 
 def new_keys_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:

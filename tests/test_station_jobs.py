@@ -111,6 +111,7 @@ def test_repeated_and_stopped_uploads_add_nothing_twice(spark, tables, tmp_path,
     raw, clean = sizes()
     assert clean == clean_merge(raw_observations(spark, tables)).count() + added.count()
     assert upload(first).count() == added.count() and sizes() == [raw, clean]
+    assert observations.read_snapshot(spark, f"{work}/exports/clean_20250101_000000.csv").count() == clean
     # The same files again, under a new stamp: only rows without a whole key are new.
     again = upload(second)
     assert again.filter("estacao is not null and data is not null and hora_utc is not null").isEmpty()
