@@ -14,7 +14,6 @@ a split pattern, mapped to byte symbols.
 from __future__ import annotations
 
 import json
-import unicodedata
 from itertools import chain
 
 import numpy as np
@@ -23,6 +22,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import normalizers
 
 from stationflow.llm.texts import PIECE_CHARS, per_text, pieces, text_column
 
@@ -51,6 +51,8 @@ class MergeTable:
         steps = [n["type"] for n in definition["normalizer"]["normalizers"]]
         if model["type"] != "BPE" or len(splits) != 1 or steps != ["NFC", "Replace", "Lowercase"]:
             raise ValueError("this vocabulary has other word rules than the counter knows")
+        # The library's own steps, whose Unicode tables may be newer than Python's.
+        self.plain = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         # White space by its Unicode property, as the library's patterns read it.
         self.words = regex.compile(splits[0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}"))
         special = [t["content"] for t in definition["added_tokens"]]
@@ -75,8 +77,7 @@ class MergeTable:
     def split(self, text: str) -> tuple[int, list[str]]:
         """The number of special tokens in a text, and its words."""
         parts = self.special.split(text) if self.special else [text]
-        # The library lower-cases character by character: no final sigma.
-        plain = (unicodedata.normalize("NFC", p).replace("Σ", "σ").lower() for p in parts)
+        plain = map(self.plain.normalize_str, parts)
         return len(parts) - 1, list(chain.from_iterable(map(self.words.findall, plain)))
 
     def count(self, words: list[str]) -> np.ndarray:

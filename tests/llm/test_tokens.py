@@ -14,7 +14,7 @@ from stationflow.llm.texts import PIECE_CHARS
 
 def test_counts_equal_the_library(make_docs, odd_texts, tokenizers):
     path = f"{tokenizers}/word_bpe_49k.json"
-    texts = [*odd_texts, "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "aaaa hahaha ==== '''s"]
+    texts = [*odd_texts, "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|>", "aaaa hahaha ==== '''s", "\uA7CB \uA7DC x\uA7CBy ΑΣ İ"]
     library = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
     rows = {r.doc_id: r for r in token_counts.count_documents(make_docs(texts), path, limit=100).collect()}
     for i, (text, expected) in enumerate(zip(texts, library)):
