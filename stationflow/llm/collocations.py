@@ -45,6 +45,10 @@ RANGES = 8
 BITS = 1 << 26
 # Text bytes for each partition of the first pass.
 PARTITION_BYTES = 64 << 20
+# Text bytes for each task that counts; smaller corpora are dealt over all cores. Every
+# such task hands on a row for each frequent phrase it meets, so a few large tasks move
+# less than many small ones.
+COUNTED_BYTES = 256 << 20
 # Numbers of a summary's first table; it grows where a partition needs more.
 SUMMARY_ROOM = 1 << 16
 
@@ -174,15 +178,20 @@ class Summary:
         return self.numbers[self.weights + self.lost >= self.least]
 
 
-def mark_frequent(docs: DataFrame, rule: PhraseRule, bits: int = BITS) -> np.ndarray:
-    """A bitmap in which every word and phrase that is frequent enough is marked at its
-    hash modulo ``bits``."""
+def text_size(docs: DataFrame) -> tuple[int, int]:
+    """The bytes of all texts, and about how many words they have."""
     spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" "), F.lit("")))
     size, words = docs.agg(F.sum(F.octet_length("text")), F.sum(spaces + 1)).first()
-    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-(size or 0) // PARTITION_BYTES))
+    return size or 0, words or 0
+
+
+def mark_frequent(docs: DataFrame, rule: PhraseRule, size: int, words: int, bits: int = BITS) -> np.ndarray:
+    """A bitmap in which every word and phrase that is frequent enough is marked at its
+    hash modulo ``bits``. The texts have ``size`` bytes and about ``words`` words."""
+    partitions = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // PARTITION_BYTES))
     ranges = RANGES * partitions
     # Four times what a partition needs on average.
-    room = max(SUMMARY_ROOM, 4 * rule.longest * (words or 0) // partitions // rule.least)
+    room = max(SUMMARY_ROOM, 4 * rule.longest * words // partitions // rule.least)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in held_words(batches):
@@ -254,7 +263,10 @@ def marked_phrases(words: Words, longest: int, bitmap: np.ndarray) -> Iterator[t
 def count_phrases(docs: DataFrame, rule: PhraseRule, bits: int = BITS) -> DataFrame:
     """(lang, phrase, size, times) of each phrase of up to ``rule.longest`` words that is
     frequent enough. The empty phrase, of size 0, stands for all words of a language."""
-    shared = docs.sparkSession.sparkContext.broadcast(mark_frequent(docs, rule, bits))
+    context = docs.sparkSession.sparkContext
+    size, words = text_size(docs)
+    shared = context.broadcast(mark_frequent(docs, rule, size, words, bits))
+    tasks = max(context.defaultParallelism, -(-size // COUNTED_BYTES))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[tuple[str, str, int]] = Counter()
@@ -272,7 +284,7 @@ def count_phrases(docs: DataFrame, rule: PhraseRule, bits: int = BITS) -> DataFr
                 counts.clear()
         yield rows()
 
-    counted = docs.mapInArrow(count, "lang string, phrase string, size int, times long")
+    counted = docs.coalesce(tasks).mapInArrow(count, "lang string, phrase string, size int, times long")
     return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("times")).filter((F.col("size") == 0) | (F.col("times") >= rule.least))
 
 
