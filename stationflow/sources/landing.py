@@ -11,11 +11,16 @@ step is a narrow, codegen-friendly projection.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import LongType, StructField, StructType
 
 from stationflow.functions.text import NUMBER_PATTERN, scrub_text, strip_space
 from stationflow.io import fs
@@ -35,8 +40,8 @@ LANDING_PREFIX = "landing"
 # A null token that never occurs in text, so only unquoted empty fields read as NULL.
 NO_NULL_TOKEN = "\u0001"
 
-# Rows of a written CSV part. Some readers take a part as one value, which has to
-# stay well under 2 GB.
+# Rows of a written CSV part. Readers that allow line breaks inside fields take a part
+# in one task.
 ROWS_PER_PART = 1_000_000
 
 
@@ -292,33 +297,78 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, sep: str
 def landing_lines_of(spark: SparkSession, landing_root: str) -> DataFrame:
     """Landed files under ``landing_root/landing`` as line rows.
 
-    Each file is read whole (``wholetext``) so line numbers are exact; the
-    landing name is the folder below the root, and ``landed_at`` comes from
-    the stamp in that name.
+    A large file is read by many tasks, and its line numbers are still exact (see
+    :func:`number_lines`). The landing name is the folder below the root, and
+    ``landed_at`` comes from the stamp in that name.
+    """
+    lines = located_lines(spark.read, landing_root)
+    return number_lines(place_lines(lines), lines)
+
+
+def located_lines(reader: DataFrameReader | DataStreamReader, landing_root: str) -> DataFrame:
+    """The lines of all landed files, each with its file and with ``block``, the byte at
+    which the part of the file that its task reads starts.
+
+    Only a line feed ends a line. One that ends the file leaves no extra line.
     """
-    root = landing_root.rstrip("/")
     files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
+        reader.format("text")
+        .option("lineSep", "\n")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
-        .load(f"{root}/{LANDING_PREFIX}")
+        .load(f"{landing_root.rstrip('/')}/{LANDING_PREFIX}")
     )
-    return lines_from_whole_files(files)
-
-
-def lines_from_whole_files(files: DataFrame) -> DataFrame:
-    """Explode whole-text landing files into numbered line rows."""
     path = F.col("_metadata.file_path")
     name = F.regexp_extract(path, r"(" + LANDING_PREFIX + r"/csv_[0-9_]+concatenado\.csv)", 1)
     stamp = F.regexp_extract(name, r"csv_([0-9]{8}_[0-9]{6})concatenado", 1)
-    # One line break ending the file leaves no extra line; an empty file has none.
-    text = F.regexp_replace(F.col("value"), r"\n\z", "")
-    parts = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(
-        F.split(text, r"\n", -1)
-    )
     return files.select(
         F.concat(name, F.lit("/"), F.regexp_extract(path, r"([^/]+)$", 1)).alias("landing_file"),
         F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMdd_HHmmssZ").alias("landed_at"),
-        F.posexplode(parts).alias("_pos", "line"),
-    ).select("landing_file", "landed_at", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+
+
+def place_lines(lines: DataFrame) -> DataFrame:
+    """Add ``place``, a line's number within its block, from 1.
+
+    Tasks read blocks one after the other and in order, so each batch only has to go on
+    counting where the one before it stopped.
+    """
+
+    def count_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, seen = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = [batch["landing_file"], batch["block"]]
+            changed = np.logical_or.reduce([pc.not_equal(k[1:], k[:-1]).to_numpy(zero_copy_only=False) for k in keys])
+            starts = np.concatenate([[0], np.flatnonzero(changed) + 1])
+            place = np.arange(batch.num_rows) - np.repeat(starts, np.diff(starts, append=batch.num_rows)) + 1
+            first = tuple(k[0].as_py() for k in keys)
+            if first == last:
+                place[: starts[1] if len(starts) > 1 else None] += seen
+            last, seen = tuple(k[-1].as_py() for k in keys), int(place[-1])
+            yield batch.append_column("place", pa.array(place, pa.int64()))
+
+    return lines.mapInArrow(count_on, StructType([*lines.schema.fields, StructField("place", LongType())]))
+
+
+def number_lines(placed: DataFrame, lines: DataFrame) -> DataFrame:
+    """Line rows with ``line_no`` from placed lines: the place within the block, after all
+    lines of the file's earlier blocks.
+
+    ``lines`` are the same lines, placed or not, from which those of each block are
+    counted. How many lines stand before a block depends on its first byte alone, so it
+    does no harm if both are read in other blocks; a block that was never counted is an
+    error.
+    """
+    counts = lines.groupBy("landing_file", "block").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("landing_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Most files have a single block, and nothing stands before the first.
+    before = counts.withColumn("_before", F.sum("_n").over(earlier)).filter("block > 0").drop("_n")
+    unknown = F.raise_error(F.concat(F.lit("file changed while it was read: "), F.col("landing_file"))).cast("bigint")
+    offset = F.when(F.col("block") == 0, F.lit(0)).otherwise(F.coalesce("_before", unknown))
+    return placed.join(before, ["landing_file", "block"], "left").select(
+        "landing_file", "landed_at", (offset + F.col("place")).alias("line_no"), "line"
+    )

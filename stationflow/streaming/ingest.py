@@ -1,7 +1,7 @@
 """Continuous loading of landed files into the raw table.
 
 Landed line rows arrive as a stream (from a table of lines, or from landing
-files read whole); each micro-batch is parsed with the batch loader's rules
+files); each micro-batch is parsed with the batch loader's rules
 and appended to the raw table under ``batch_id=<id>`` with overwrite, so a
 replayed batch rewrites its own folder instead of adding rows. Each batch also
 writes its per-file load status (lines, flagged, short and long lines) to the
@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.io import fs
 from stationflow.schema import RAW_COLUMNS
-from stationflow.sources.landing import landing_load_report, parse_landed_lines
+from stationflow.sources.landing import landing_load_report, located_lines, number_lines, parse_landed_lines, place_lines
 
 BATCH_COLUMN = "batch_id"
 
@@ -89,11 +89,13 @@ def load_into(batch: DataFrame, raw_path: str, batch_id: int) -> None:
     """Load one micro-batch of landed lines into the raw table (idempotent).
 
     The batch feeds two writes (rows and status), so it is persisted for the
-    duration of the call.
+    duration of the call. Lines that only have a place within their block are
+    numbered first.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _load_batch(batch, raw_path, batch_id)
+        lines = number_lines(batch, batch) if "place" in batch.columns else batch
+        _load_batch(lines, raw_path, batch_id)
     finally:
         batch.unpersist()
 
@@ -136,18 +138,9 @@ def stream_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_landing_files(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Landing files under ``landing_root/landing`` read as a stream, whole,
-    and exploded to numbered line rows."""
-    from stationflow.sources.landing import LANDING_PREFIX, lines_from_whole_files
-
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv")
-        .load(f"{landing_root.rstrip('/')}/{LANDING_PREFIX}")
-    )
-    return lines_from_whole_files(files)
+    """Landing files under ``landing_root/landing`` read as a stream, large ones by many
+    tasks. Each batch numbers its lines when it is loaded, since it holds whole files."""
+    return place_lines(located_lines(spark.readStream, landing_root))
 
 
 def drain_ingest(lines: DataFrame, raw_path: str, checkpoint: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 import brute
 from stationflow.sources import landing
+from stationflow.streaming import ingest
 
 LINE_SCHEMA = T.StructType(
     [
@@ -156,3 +157,33 @@ def test_padding_inside_quotes_is_trimmed(spark):
 
     rows = spark.createDataFrame([('" NULL "',), ('" 1.5 "',), (' "a ""b""" ',)], "f string")
     assert [r[0] for r in rows.select(field_value(F.col("f"))).collect()] == [None, "1.5", 'a "b"']
+
+
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    """Made-up files with odd line ends, read in blocks of some thousand bytes."""
+    folder = tmp_path / "landing" / "csv_20250101_000000concatenado.csv"
+    folder.mkdir(parents=True)
+    long = "".join(f'{n},"São, {n}"' + "x" * (n % 90) + ("\r\n", "\n", "\n\n")[n % 3] for n in range(3000))
+    texts = {"a.csv": long, "b.csv": long + "no line end", "c.csv": "", "d.csv": "\n", "e.csv": "one", "f.csv": "y" * 5000 + "\nz\n"}
+    for name, text in texts.items():
+        (folder / name).write_text(text, newline="")
+    want = {
+        (f"landing/{folder.name}/{name}", number, line)
+        for name, text in texts.items()
+        for number, line in enumerate(text.removesuffix("\n").split("\n") if text else [], 1)
+    }
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    try:
+        lines = landing.landing_lines_of(spark, str(tmp_path))
+        assert landing.located_lines(spark.read, str(tmp_path)).select("block").distinct().count() > 20
+        found = [(row.landing_file, row.line_no, row.line) for row in lines.collect()]
+        loaded = ingest.drain_ingest(ingest.stream_landing_files(spark, str(tmp_path)), str(tmp_path / "raw"), str(tmp_path / "ck"))
+        streamed = sorted((row.source_file, row.line_no) for row in loaded.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(found) == len(want) and set(found) == want
+    # The loader leaves out headers and blank lines.
+    assert streamed == sorted((name, number) for name, number, line in want if number > 1 and line.strip())
