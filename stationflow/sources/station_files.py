@@ -337,6 +337,8 @@ def consolidate_by_name(
     columns (default: the coordinates and every measure column) are parsed
     with decimal commas, unreadable text giving NULL.
 
+    Fails when no file can be kept.
+
     Only the small set of distinct column names is gathered to build the
     projection. Where each name sits in a file is resolved once on the file
     row, so each data row only picks fields by position.
@@ -391,6 +393,8 @@ def consolidate_by_name(
         .agg(F.min(F.struct("path", "_i")).alias("_first"), F.max(F.when(F.col("_i") < F.col("_width"), F.col("_i"))).alias("_last_pos"))
         .collect()
     )
+    if not name_rows:
+        raise ValueError("no station file has a header line that fits its rows")
     ordered = [r["name"] for r in sorted(name_rows, key=lambda r: (r["_first"]["path"], r["_first"]["_i"]))]
     if numeric is None:
         coords = {k for k, _ in METADATA_NUMERIC_KEYS}

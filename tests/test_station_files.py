@@ -279,3 +279,9 @@ def test_text_metadata_survives_the_name_based_route(spark, tables_root):
 
     rows = consolidate_by_name(spark, str(tables_root / "sf0.001"))
     assert dict(rows.dtypes)["UF"] == "string" and rows.filter("UF is not null").count() > 0
+
+
+def test_consolidate_by_name_fails_without_a_usable_file(files):
+    _, df = files
+    with pytest.raises(ValueError, match="no station file has a header line"):
+        sf.consolidate_by_name(df, marker="No line starts like this")
