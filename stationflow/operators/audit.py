@@ -16,22 +16,26 @@ def duplicate_key_audit(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """Keys held by two or more raw rows, with how many loads carried them and
     how many distinct measure tuples (NULL equal to NULL) they show.
 
-    One grouped aggregate. Spark plans the two distinct counts with an expand
-    and a two-level aggregation on (key, value), both partially aggregated, so
-    a key repeated very often never gathers its rows in one place.
+    Most rows differ, so combining them where they are read would only fill memory with
+    the table itself. They are first dealt by key, in parts of bounded size, and counted
+    there. Rows of a frequent key pass through one task but only its distinct values stay.
     """
-    return (
-        raw.filter(key_complete(keys))
-        .groupBy(*keys)
+    rows = raw.filter(key_complete(keys)).select(*keys, "source_file", "load_time", *MEASURES).repartition(*keys)
+    versions = rows.groupBy(*keys, *MEASURES).agg(
+        F.count(F.lit(1)).alias("n"), F.min("load_time").alias("first_load"), F.max("load_time").alias("last_load")
+    )
+    repeated = (
+        versions.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("source_file").alias("n_loads"),
-            F.count_distinct(F.struct(*MEASURES)).alias("n_versions"),
-            F.min("load_time").alias("first_load"),
-            F.max("load_time").alias("last_load"),
+            F.sum("n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min("first_load").alias("first_load"),
+            F.max("last_load").alias("last_load"),
         )
         .filter(F.col("n_rows") >= 2)
     )
+    loads = rows.select(*keys, "source_file").distinct().groupBy(*keys).agg(F.count("source_file").alias("n_loads"))
+    return repeated.join(loads, keys).select(*keys, "n_rows", "n_loads", "n_versions", "first_load", "last_load")
 
 
 def quarantine_load_errors(raw: DataFrame) -> DataFrame:

@@ -241,3 +241,17 @@ def test_plain_decimals_keep_every_digit(spark):
     rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", plain_decimal(F.col("v")).alias("t")).collect()
     assert all("E" not in (r.t or "") and (r.t is None) == (r.v is None) for r in rows)
     assert [r.t and float(r.t) for r in rows] == values
+
+
+def test_key_audit_deals_rows_before_it_counts_them(spark):
+    """Counting first would hold most of what a task reads in memory."""
+    from stationflow.operators.audit import duplicate_key_audit
+
+    def row(station, value, file, day):
+        return (station, "2024/01/01", "0900 UTC", value, *[None] * (len(MEASURES) - 1), file, dt.datetime(2024, 1, day), False)
+
+    rows = [row("A", 0.0, "x", 1), row("A", -0.0, "x", 2), row("A", None, "y", 3), row("B", 1.0, "x", 1), row(None, 1.0, "x", 1), row(None, 1.0, "x", 1)]
+    found = duplicate_key_audit(spark.createDataFrame(rows, raw_schema()))
+    assert [tuple(r)[3:6] for r in found.collect()] == [(3, 2, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan and "RepartitionByExpression" in plan
