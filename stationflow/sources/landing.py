@@ -58,23 +58,25 @@ def without_trailing_cr(line: Column | str) -> Column:
 def csv_fields(line: Column) -> Column:
     """Fields of a comma-separated line; ``"`` quotes a field holding commas.
 
-    Lines without quotes take the plain split.
+    Lines without quotes take the plain split. In the others, quoted fields are
+    unquoted (``""`` inside stands for ``"``).
     """
-    return F.when(F.instr(line, '"') > 0, F.split(line, _COMMA_OUTSIDE_QUOTES, -1)).otherwise(
-        F.split(line, ",", -1)
-    )
+    quoted = F.transform(F.split(line, _COMMA_OUTSIDE_QUOTES, -1), unquoted)
+    return F.when(F.instr(line, '"') > 0, quoted).otherwise(F.split(line, ",", -1))
 
 
-def field_value(raw_field: Column) -> Column:
-    """Trim a field, unquote it (``""`` inside stands for ``"``), trim what the
-    quotes held, and map the NULL tokens to NULL."""
+def unquoted(raw_field: Column) -> Column:
+    """A trimmed field without the quotes around it."""
     t = strip_space(raw_field)
-    quoted = t.rlike(r'^".*"$') & (F.length(t) >= 2)
-    unquoted = F.when(
-        quoted, F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))
-    ).otherwise(t)
-    unquoted = strip_space(unquoted)
-    return F.when(~unquoted.isin(*NULL_TOKENS), unquoted)
+    is_quoted = t.rlike(r'^".*"$') & (F.length(t) >= 2)
+    return F.when(is_quoted, F.replace(F.substring(t, F.lit(2), F.length(t) - 2), F.lit('""'), F.lit('"'))).otherwise(t)
+
+
+def field_value(raw_field: Column) -> Column:
+    """What the loader reads from a single field: trimmed, unquoted, what the quotes held
+    trimmed too, and the NULL tokens as NULL."""
+    text = strip_space(unquoted(raw_field))
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def data_rows(lines: DataFrame) -> DataFrame:
@@ -86,15 +88,30 @@ def data_rows(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_texts(fields: Column) -> dict[str, Column]:
-    return {
-        c: field_value(F.try_element_at(fields, F.lit(i + 1)))
-        for i, c in enumerate(OBSERVATION_COLUMNS)
-    }
+def _text(column: str) -> str:
+    return f"_t_{column}"
+
 
+def read_fields(rows: DataFrame, line: str) -> DataFrame:
+    """Add what the loader reads from each ``line``: its number of fields ``_n``, the keys
+    and measures with their types, and ``_bad``, whether a measure isn't a plain number.
 
-def _is_bad_measure(text: Column) -> Column:
-    return text.isNotNull() & ~text.rlike(NUMBER_PATTERN)
+    Fields are trimmed, and the NULL tokens become NULL. Each step is a projection of its
+    own, so that no field is split, trimmed or matched twice.
+    """
+    split = rows.withColumn("_f", csv_fields(F.col(line)))
+    trimmed = split.select(
+        *rows.columns,
+        F.size("_f").alias("_n"),
+        *[strip_space(F.try_element_at("_f", F.lit(i + 1))).alias(_text(c)) for i, c in enumerate(OBSERVATION_COLUMNS)],
+    )
+    texts = trimmed.withColumns({_text(c): F.when(~F.col(_text(c)).isin(*NULL_TOKENS), F.col(_text(c))) for c in OBSERVATION_COLUMNS})
+    typed = texts.withColumns(
+        {c: F.col(_text(c)) for c in KEY}
+        | {c: F.when(F.col(_text(c)).rlike(NUMBER_PATTERN), F.col(_text(c)).cast("double")) for c in MEASURES}
+    )
+    bad = reduce(lambda a, b: a | b, [F.col(_text(c)).isNotNull() & F.col(c).isNull() for c in MEASURES])
+    return typed.withColumn("_bad", bad).drop(*map(_text, OBSERVATION_COLUMNS))
 
 
 def parse_landed_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
@@ -106,20 +123,8 @@ def parse_landed_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
     the load naming the file and line (``on_error="fail"``). Output carries
     ``source_file``, ``line_no``, ``load_time`` and ``load_error``.
     """
-    rows = data_rows(lines).withColumn("_f", csv_fields(F.col("_text")))
-    text = _field_texts(F.col("_f"))
-    parsed = rows.select(
-        "landing_file",
-        "landed_at",
-        "line_no",
-        *[text[c].alias(c) for c in KEY],
-        *[text[c].alias(f"_t_{c}") for c in MEASURES],
-    )
-    measures = [
-        F.when(F.col(f"_t_{c}").rlike(NUMBER_PATTERN), F.col(f"_t_{c}").cast("double")).alias(c)
-        for c in MEASURES
-    ]
-    bad = reduce(lambda a, b: a | b, [_is_bad_measure(F.col(f"_t_{c}")) for c in MEASURES])
+    parsed = read_fields(data_rows(lines), "_text")
+    bad = F.col("_bad")
     if on_error == "fail":
         message = F.concat(
             F.lit("unparseable measure in "), F.col("landing_file"), F.lit(" line "),
@@ -127,8 +132,7 @@ def parse_landed_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
         )
         bad = F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(False))
     return parsed.select(
-        *KEY,
-        *measures,
+        *OBSERVATION_COLUMNS,
         F.col("landing_file").alias("source_file"),
         F.col("line_no").cast("bigint").alias("line_no"),
         F.col("landed_at").alias("load_time"),
@@ -136,28 +140,32 @@ def parse_landed_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
     )
 
 
-def landing_load_report(lines: DataFrame) -> DataFrame:
+def landing_load_report(lines: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
     """Per landing: lines loaded, lines flagged, and lines too short or long.
 
     One aggregation over the line rows, partially aggregated per task; a file
-    with no data lines still gets its row with zero counts.
+    with no data lines still gets its row with zero counts. ``loaded`` are the rows
+    already parsed from these lines, if there are any: their flags are then counted, and
+    no measure is parsed again.
     """
-    text = without_trailing_cr("line")
-    is_data = (F.col("line_no") > 1) & (strip_space(text) != "")
-    fields = csv_fields(text)
-    n = F.size(fields)
-    texts = _field_texts(fields)
-    bad = reduce(lambda a, b: a | b, [_is_bad_measure(texts[c]) for c in MEASURES])
-    staged = lines.select(
-        "landing_file", "landed_at", is_data.alias("_data"), n.alias("_n"), bad.alias("_bad")
-    )
-    return staged.groupBy("landing_file").agg(
+    rows = lines.select("landing_file", "landed_at", "line_no", without_trailing_cr("line").alias("_text"))
+    rows = rows.withColumn("_data", (F.col("line_no") > 1) & (strip_space("_text") != ""))
+    if loaded is None:
+        staged = read_fields(rows, "_text")
+    else:
+        staged = rows.withColumn("_n", F.size(csv_fields(F.col("_text")))).withColumn("_bad", F.lit(False))
+    report = staged.groupBy("landing_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count_if(F.col("_data")).alias("n_lines"),
         F.count_if(F.col("_data") & F.col("_bad")).alias("n_flagged"),
         F.count_if(F.col("_data") & (F.col("_n") < LANDED_WIDTH)).alias("n_short"),
         F.count_if(F.col("_data") & (F.col("_n") > LANDED_WIDTH)).alias("n_long"),
     )
+    if loaded is None:
+        return report
+    flags = loaded.groupBy(F.col("source_file").alias("landing_file")).agg(F.count_if("load_error").alias("_flagged"))
+    flagged = report.join(flags, "landing_file", "left").withColumn("n_flagged", F.coalesce("_flagged", F.lit(0)))
+    return flagged.select(*report.columns)
 
 
 def scrub_lines(lines: DataFrame, chars: str = '"') -> DataFrame:
@@ -369,6 +377,7 @@ def number_lines(placed: DataFrame, lines: DataFrame) -> DataFrame:
     before = counts.withColumn("_before", F.sum("_n").over(earlier)).filter("block > 0").drop("_n")
     unknown = F.raise_error(F.concat(F.lit("file changed while it was read: "), F.col("landing_file"))).cast("bigint")
     offset = F.when(F.col("block") == 0, F.lit(0)).otherwise(F.coalesce("_before", unknown))
-    return placed.join(before, ["landing_file", "block"], "left").select(
+    # One row for each further block, so the lines themselves need not be shuffled.
+    return placed.join(F.broadcast(before), ["landing_file", "block"], "left").select(
         "landing_file", "landed_at", (offset + F.col("place")).alias("line_no"), "line"
     )

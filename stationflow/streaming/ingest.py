@@ -109,8 +109,9 @@ def _load_batch(batch: DataFrame, raw_path: str, batch_id: int) -> None:
     )
     fresh = batch.join(loaded_files, "landing_file", "left_anti")
     rows = parse_landed_lines(fresh).select(*LOADED_COLUMNS)
-    rows.write.mode("overwrite").parquet(f"{raw_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-    status = landing_load_report(fresh)
+    stored = f"{raw_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
+    rows.write.mode("overwrite").parquet(stored)
+    status = landing_load_report(fresh, spark.read.schema(rows.schema).parquet(stored))
     status.write.mode("overwrite").parquet(f"{status_path_of(raw_path)}/{BATCH_COLUMN}={batch_id}")
 
 

@@ -187,3 +187,30 @@ def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
     assert len(found) == len(want) and set(found) == want
     # The loader leaves out headers and blank lines.
     assert streamed == sorted((name, number) for name, number, line in want if number > 1 and line.strip())
+
+
+def matches_in(df):
+    """How many regular expressions the plan matches, nothing shortened."""
+    return df._jdf.queryExecution().optimizedPlan().toJSON().count("expressions.RLike")
+
+
+def test_fields_are_unquoted_in_one_place(spark):
+    lines = spark.createDataFrame(small_lines(), LINE_SCHEMA)
+    # Two for each measure at most (value and flag), and not one more for each field.
+    assert matches_in(landing.parse_landed_lines(lines)) < 2 * 17 + 20
+
+
+def test_report_counts_the_flags_of_loaded_rows(spark):
+    lines = spark.createDataFrame(small_lines(), LINE_SCHEMA)
+    loaded = landing.parse_landed_lines(lines).localCheckpoint()
+    report = landing.landing_load_report(lines, loaded)
+    assert sorted(report.collect()) == sorted(landing.landing_load_report(lines).collect())
+    assert matches_in(report) < 17
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    folder = tmp_path / "landing" / "csv_20250101_000000concatenado.csv"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("one\ntwo\n")
+    plan = landing.landing_lines_of(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
