@@ -212,5 +212,10 @@ def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
     folder = tmp_path / "landing" / "csv_20250101_000000concatenado.csv"
     folder.mkdir(parents=True)
     (folder / "a.csv").write_text("one\ntwo\n")
-    plan = landing.landing_lines_of(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    # As if the table of blocks were not known to be small.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = landing.landing_lines_of(spark, str(tmp_path))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
