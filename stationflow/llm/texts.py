@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pandas as pd
@@ -44,10 +44,13 @@ def text_column(df: DataFrame, name: str) -> Column:
 
 
 def per_text(start: Callable[[], Callable[[list[str | None]], pd.DataFrame]], schema: str) -> Callable[[Column], Column]:
-    """A column function that turns texts into structs, batch by batch.
+    """A column function that turns texts into structs.
 
     ``start`` runs once per task, loads what the work needs, and returns the
-    function that maps a list of texts to a frame with one row per text. The
+    function that maps a list of texts to a frame with one row per text. It gets
+    the texts in groups of about ``PIECE_CHARS`` characters, and each group's rows
+    leave the task before the next one starts, so a task never holds the results
+    of a whole batch. The
     column counts as nondeterministic, so that a later filter on one of its
     fields doesn't make Spark compute it twice.
     """
@@ -55,7 +58,7 @@ def per_text(start: Callable[[], Callable[[list[str | None]], pd.DataFrame]], sc
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         work = start()
         for batch in batches:
-            yield work([None if t is None or t != t else t for t in batch])
+            yield from map(work, in_groups(None if t is None or t != t else t for t in batch))
 
     ship_package(SparkSession.active())
     return F.pandas_udf(run, schema).asNondeterministic()
@@ -76,7 +79,7 @@ def pieces(text: str, limit: int = PIECE_CHARS) -> Iterator[str]:
         yield text[start:]
 
 
-def in_groups(texts: list[str | None], limit: int = PIECE_CHARS) -> Iterator[list[str | None]]:
+def in_groups(texts: Iterable[str | None], limit: int = PIECE_CHARS) -> Iterator[list[str | None]]:
     """``texts`` in groups of at least ``limit`` characters, the last one aside."""
     group: list[str | None] = []
     held = 0

@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import Counter
 
+import pandas as pd
 import pytest
 
 from stationflow.llm import decontamination, personal_data, quality_rules, secrets
+from stationflow.llm.texts import PIECE_CHARS, per_text
 from stationflow.session import fresh_dir
 
 
@@ -14,6 +16,15 @@ def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_results_leave_the_task_in_small_groups(make_docs):
+    length = PIECE_CHARS // 4
+    docs = make_docs(["x" * length] * 20 + [None, ""]).coalesce(1)
+    measure = per_text(lambda: lambda texts: pd.DataFrame({"size": [len(t or "") for t in texts], "together": len(texts)}), "size long, together long")
+    found = docs.select(measure(docs["text"]).alias("m")).select("m.*").collect()
+    assert [r["size"] for r in found] == [length] * 20 + [0, 0]
+    assert max(r.together for r in found) == 4
+
+
 # --- benchmark passages
 
 
