@@ -330,7 +330,7 @@ def located_lines(reader: DataFrameReader | DataStreamReader, landing_root: str)
     name = F.regexp_extract(path, r"(" + LANDING_PREFIX + r"/csv_[0-9_]+concatenado\.csv)", 1)
     stamp = F.regexp_extract(name, r"csv_([0-9]{8}_[0-9]{6})concatenado", 1)
     return files.select(
-        F.concat(name, F.lit("/"), F.regexp_extract(path, r"([^/]+)$", 1)).alias("landing_file"),
+        F.concat(name, F.lit("/"), F.substring_index(path, "/", -1)).alias("landing_file"),
         F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMdd_HHmmssZ").alias("landed_at"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),

@@ -6,8 +6,8 @@ commas. Files are handled as rows of a binary-file listing
 (``path, modification_time, length, content``), the shape
 ``spark.read.format("binaryFile")`` returns. Everything that depends on the
 whole file (encoding, line 3, header position, preamble) is computed on the
-file row before the lines are exploded, so no step needs a shuffle: the work
-is parallel over files, and the line explode runs where the file was read.
+file row before the lines are exploded, so lines are never shuffled: the work
+is parallel over files, and the line explode runs where the file is.
 """
 
 from __future__ import annotations
@@ -511,8 +511,12 @@ def consolidate_by_position(files: DataFrame) -> DataFrame:
     Fields 1-19 of each ``;``-split data line give date, hour and the 17
     measures; absent fields are NULL and later ones dropped. Numeric-looking
     fields get decimal points. ``(source_file, line_no)`` identifies a row.
+
+    The files are dealt to the tasks first. A stored table holds many of them in one
+    part that only a single task can read, and taking them apart costs far more than
+    moving them.
     """
-    decoded = attach_station_name(decode_station_files(files))
+    decoded = attach_station_name(decode_station_files(files.repartition("path")))
     lines = data_lines_fixed(decoded).withColumn("_f", split_fields("line"))
     values = [
         normalize_decimal_comma(F.try_element_at(F.col("_f"), F.lit(i + 1))).alias(name)

@@ -5,6 +5,7 @@ import datetime as dt
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 import brute
@@ -285,3 +286,16 @@ def test_consolidate_by_name_fails_without_a_usable_file(files):
     _, df = files
     with pytest.raises(ValueError, match="no station file has a header line"):
         sf.consolidate_by_name(df, marker="No line starts like this")
+
+
+def test_files_stored_in_one_part_are_taken_apart_by_many_tasks(spark):
+    text = "\n".join(["x"] * 9 + ["2024/01/01;0000 UTC;1,5"] * 3).encode()
+    stored = spark.createDataFrame([(f"upload/a/2024/{i}.csv", text) for i in range(40)], "path string, content binary").coalesce(1)
+    joined = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(joined)
+    spark.conf.set(joined, "false")  # so few bytes would go to one task again
+    try:
+        tasks = [r.n for r in sf.consolidate_by_position(stored).groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        spark.conf.set(joined, before)
+    assert sum(tasks) == 120 and len(tasks) > 1
