@@ -21,12 +21,12 @@ no family has to fit into one task.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -44,6 +44,10 @@ SEEN_SETS = 1_000_000
 # how many buckets' counts travel in a row.
 BUCKETS = 1 << 20
 CHUNK = 1 << 16
+# Bits that tell most rows that aren't listed from those that are, and how many of them
+# one bitmap of Spark holds.
+LIST_BITS = 1 << 26
+BITMAP_BITS = 1 << 15
 # Groups that make up a point's coordinates.
 COORDINATES = 64
 # Children of a node of the tree.
@@ -215,6 +219,31 @@ def describe_sets(docs: DataFrame, similar: Similarity, path: str) -> tuple[Data
     return stored.filter("buckets is null").select("doc_id", "mark", "n", "digest", F.xxhash64("digest").alias("node")), frequency
 
 
+def listed_rows(listed: DataFrame) -> Callable[[str, str], Column]:
+    """A test for the rows that ``listed`` (id, mark) names, given their columns of ids and
+    of marks. It is true for all of them and for few others, so that texts which no list
+    names need not move to be looked up. Its size is fixed; a longer list lets more others
+    through."""
+
+    def bit(row_id: str, mark: str) -> Column:
+        return F.pmod(F.xxhash64(row_id, mark), F.lit(LIST_BITS)) + 1  # Spark's bitmaps count from 1
+
+    bits = listed.select(bit(*listed.columns).alias("bit")).withColumn("part", F.bitmap_bucket_number("bit"))
+    maps = bits.repartition("part").groupBy("part").agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).toArrow()
+    table = np.zeros((LIST_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for part, some in zip(maps["part"].to_pylist(), maps["bits"].to_pylist()):
+        table[part - 1] = np.frombuffer(some, np.uint8)
+    shared = listed.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def is_set(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            at = batch.to_numpy() - 1
+            yield pd.Series((shared.value[at >> 3] >> (at & 7) & 1).astype(bool))
+
+    test = F.pandas_udf(is_set, "boolean")
+    return lambda row_id, mark: test(bit(row_id, mark))
+
+
 def find_families(text: DataFrame, similar: Similarity, frequency: np.ndarray) -> DataFrame:
     """(node, root) for the shingle sets of ``text`` that have a key in common
     with another one. A node is the hash of a set's digest."""
@@ -284,11 +313,14 @@ def link_rows(docs: DataFrame, similar: Similarity, block: int = BLOCK) -> DataF
     # One row for each distinct set, with a row of ``docs`` that has it.
     distinct = sets.filter("n > 0").groupBy("digest", "node", "n").agg(F.min(F.struct("doc_id", "mark")).alias("row"))
     members = distinct.join(families, "node").select(F.col("root").alias("family"), "n", "digest", "row.doc_id", "row.mark")
-    tasks = cut_into_blocks(members, similar, block).select("doc_id", "mark", "task", "digest")
-
-    # Texts take less room on their way than their shingles. They move once to
-    # meet their tasks' rows, and once to the tasks, where repeated rows go.
-    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text).alias("of"), text.alias("text"))
+    path = fresh_dir(spark, "compared-documents")
+    cut_into_blocks(members, similar, block).select("doc_id", "mark", "task", "digest").write.parquet(path)
+    tasks = spark.read.parquet(path)
+
+    # Texts take less room on their way than their shingles. Those to be compared move
+    # once to meet their tasks' rows, and once to the tasks, where repeated rows go.
+    compared = listed_rows(tasks.select("doc_id", "mark"))
+    texts = docs.select(F.col("doc_id").alias("id"), F.xxhash64(text).alias("of"), text.alias("text")).filter(compared("id", "of"))
     match = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("of") == F.col("mark"))
     sent = texts.join(tasks.hint("shuffle_hash"), match).select("task", "digest", "text")
     placed = sent.repartition("task").dropDuplicates(["task", "digest"])
@@ -341,6 +373,8 @@ def keep_one_of_each(docs: DataFrame, similar: Similarity = Similarity()) -> Dat
     mark = unused_name(docs, "mark")
     marked = docs.withColumn(mark, F.xxhash64(text_column(docs, "text")))
     match = F.col("doc_id").eqNullSafe(F.col("listed_id")) & F.col(mark).eqNullSafe(F.col("listed_mark"))
-    single = marked.join(listed, match, "left_anti")
-    repeated = marked.join(listed.filter("stays"), match, "left_semi").dropDuplicates(["doc_id", mark])
-    return single.union(repeated).drop(mark)
+    maybe = listed_rows(listed.select("listed_id", "listed_mark"))("doc_id", mark)
+    looked_up = marked.filter(maybe)
+    single = looked_up.join(listed, match, "left_anti")
+    repeated = looked_up.join(listed.filter("stays"), match, "left_semi").dropDuplicates(["doc_id", mark])
+    return marked.filter(~maybe).union(single).union(repeated).drop(mark)

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from stationflow.llm.jaccard_join import Similarity, group_similar, keep_one_of_each
+from stationflow.llm.jaccard_join import Similarity, group_similar, keep_one_of_each, listed_rows
 
 
 def shingle_set(text, words):
@@ -69,5 +69,14 @@ def test_one_row_stays_where_ids_repeat_or_are_missing(make_docs):
         assert sorted(kept, key=str) == sorted([(4, "a0"), (None, "b0"), (6, "c0"), (4, "d0"), (8, "no"), (8, "no")], key=str)
 
 
+@pytest.mark.parametrize("every", [50, 10**6])
+def test_few_rows_are_looked_up_besides_the_listed_ones(spark, every):
+    rows = spark.range(20_000).selectExpr("if(id = 7, null, id) as doc_id", "xxhash64(id) as mark")
+    wanted = rows.filter(f"mark % {every} = 0 or doc_id is null")
+    found = rows.filter(listed_rows(wanted)("doc_id", "mark"))
+    assert wanted.exceptAll(found).isEmpty()
+    assert found.count() <= wanted.count() + 5
+
+
 def test_no_rows(make_docs):
     assert group_similar(make_docs([])).collect() == []
