@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import LongType, StructField, StructType
 
-from stationflow.functions.text import NUMBER_PATTERN, scrub_text, strip_space
+from stationflow.functions.text import NUMBER_PATTERN, is_filled, scrub_text, strip_space
 from stationflow.io import fs
 from stationflow.schema import KEY, MEASURES, OBSERVATION_COLUMNS, text_schema
 
@@ -35,6 +34,10 @@ LANDED_WIDTH = len(OBSERVATION_COLUMNS)
 # A comma outside double quotes: followed by an even number of quotes.
 _COMMA_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
+# Matches every white space but the plain space, and some other rare characters: the two
+# ranges hold printable ASCII and letters, and are matched far faster than a list.
+_RARE_CHARACTER = r"[^ -~\u00a1-\u167f]"
+
 LANDING_PREFIX = "landing"
 
 # A null token that never occurs in text, so only unquoted empty fields read as NULL.
@@ -52,7 +55,7 @@ def landing_name(stamp: dt.datetime) -> str:
 
 def without_trailing_cr(line: Column | str) -> Column:
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, r"\r\z", "")
+    return F.when(c.endswith("\r"), F.substring(c, F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def csv_fields(line: Column) -> Column:
@@ -84,34 +87,39 @@ def data_rows(lines: DataFrame) -> DataFrame:
     return (
         lines.filter(F.col("line_no") > 1)
         .withColumn("_text", without_trailing_cr("line"))
-        .filter(strip_space("_text") != "")
+        .filter(is_filled("_text"))
     )
 
 
-def _text(column: str) -> str:
-    return f"_t_{column}"
-
-
 def read_fields(rows: DataFrame, line: str) -> DataFrame:
     """Add what the loader reads from each ``line``: its number of fields ``_n``, the keys
     and measures with their types, and ``_bad``, whether a measure isn't a plain number.
 
     Fields are trimmed, and the NULL tokens become NULL. Each step is a projection of its
-    own, so that no field is split, trimmed or matched twice.
+    own that treats all fields alike, so that no field is split, trimmed or matched twice
+    and the generated code stays small.
     """
+
+    def value(text: Column) -> Column:
+        return F.when(~text.isin(*NULL_TOKENS), text)
+
+    def number(text: Column) -> Column:
+        return F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+
     split = rows.withColumn("_f", csv_fields(F.col(line)))
-    trimmed = split.select(
+    # Few lines may hold white space other than the plain space, which is trimmed far faster.
+    rare = F.col(line).rlike(_RARE_CHARACTER)
+    trimmed = F.when(rare, F.transform("_f", strip_space)).otherwise(F.transform("_f", lambda f: F.trim(f)))
+    texts = split.withColumn("_t", trimmed).withColumn("_t", F.transform("_t", value))
+    measures = F.slice("_t", len(KEY) + 1, len(MEASURES))
+    typed = texts.withColumn("_texts", measures).withColumn("_numbers", F.transform("_texts", number))
+    return typed.select(
         *rows.columns,
         F.size("_f").alias("_n"),
-        *[strip_space(F.try_element_at("_f", F.lit(i + 1))).alias(_text(c)) for i, c in enumerate(OBSERVATION_COLUMNS)],
-    )
-    texts = trimmed.withColumns({_text(c): F.when(~F.col(_text(c)).isin(*NULL_TOKENS), F.col(_text(c))) for c in OBSERVATION_COLUMNS})
-    typed = texts.withColumns(
-        {c: F.col(_text(c)) for c in KEY}
-        | {c: F.when(F.col(_text(c)).rlike(NUMBER_PATTERN), F.col(_text(c)).cast("double")) for c in MEASURES}
+        *[F.get("_t", F.lit(i)).alias(c) for i, c in enumerate(KEY)],
+        *[F.get("_numbers", F.lit(i)).alias(c) for i, c in enumerate(MEASURES)],
+        (F.size(F.array_compact("_texts")) > F.size(F.array_compact("_numbers"))).alias("_bad"),
     )
-    bad = reduce(lambda a, b: a | b, [F.col(_text(c)).isNotNull() & F.col(c).isNull() for c in MEASURES])
-    return typed.withColumn("_bad", bad).drop(*map(_text, OBSERVATION_COLUMNS))
 
 
 def parse_landed_lines(lines: DataFrame, on_error: str = "flag") -> DataFrame:
@@ -149,7 +157,7 @@ def landing_load_report(lines: DataFrame, loaded: DataFrame | None = None) -> Da
     no measure is parsed again.
     """
     rows = lines.select("landing_file", "landed_at", "line_no", without_trailing_cr("line").alias("_text"))
-    rows = rows.withColumn("_data", (F.col("line_no") > 1) & (strip_space("_text") != ""))
+    rows = rows.withColumn("_data", (F.col("line_no") > 1) & is_filled("_text"))
     if loaded is None:
         staged = read_fields(rows, "_text")
     else:

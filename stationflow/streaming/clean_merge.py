@@ -3,7 +3,7 @@
 The raw table is read as a file stream; each micro-batch is merged with
 ``foreachBatch``:
 
-1. Within the micro-batch, :func:`stationflow.operators.merge.clean_merge`
+1. Within the micro-batch, :func:`stationflow.operators.merge.split_merge`
    keeps the rows of each key's first load (loads may share a micro-batch).
 2. Keys already in the clean table are removed with a left anti join that
    reads only the key columns of the table.
@@ -24,7 +24,6 @@ touches are read. Dates that do not parse share the
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.timeparse import parse_date_text
 from stationflow.io import fs
-from stationflow.operators.merge import clean_merge, key_complete
+from stationflow.operators.merge import key_complete, split_merge
 from stationflow.schema import CLEAN_COLUMNS, KEY, clean_schema, raw_schema
 
 BATCH_COLUMN = "batch_id"
@@ -67,40 +66,40 @@ def clean_table(spark: SparkSession, clean_path: str) -> DataFrame:
 def merge_into(batch: DataFrame, clean_path: str, batch_id: int) -> None:
     """Merge one micro-batch of raw rows into the clean table (idempotent).
 
-    The batch is read by several actions (the months and the write), so it is persisted for the duration of the call.
+    The batch is read again for each use: reading Parquet costs less than keeping a copy
+    of a large batch in memory or on disk.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        _merge_batch(batch, clean_path, batch_id)
-    finally:
-        batch.unpersist()
-
-
-def _merge_batch(batch: DataFrame, clean_path: str, batch_id: int) -> None:
-    spark = batch.sparkSession
-    inserts = clean_merge(batch).withColumn(MONTH_COLUMN, month_of_key())
-    # The months a batch touches, at most one row per calendar month. As literals
-    # they prune the month folders of the clean table when the scan is planned.
-    # They come from the batch's own rows (a superset of the inserts' months), so
-    # the merge itself is not computed twice.
-    months = [row[0] for row in batch.select(month_of_key()).distinct().collect()]
-    known = (
-        read_clean_table(spark, clean_path)
-        .filter((F.col(BATCH_COLUMN) < F.lit(batch_id)) & F.col(MONTH_COLUMN).isin(months))
-        .filter(key_complete(KEY))
-        .select(*KEY, MONTH_COLUMN)
-    )
-    keys = KEY + [MONTH_COLUMN]
-    keyed = inserts.filter(key_complete(KEY)).join(known, on=keys, how="left_anti")
-    unkeyed = inserts.filter(~key_complete(KEY))
-    out = keyed.unionByName(unkeyed)
     (
-        out.write.mode("overwrite")
+        new_rows(batch, clean_path, batch_id)
+        .write.mode("overwrite")
         .partitionBy(MONTH_COLUMN)
         .parquet(f"{clean_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
     )
 
 
+def new_rows(batch: DataFrame, clean_path: str, batch_id: int) -> DataFrame:
+    """The rows of ``batch`` that enter the clean table, each with its month."""
+    keyed, unkeyed = (part.withColumn(MONTH_COLUMN, month_of_key()) for part in split_merge(batch))
+    if fs.exists(batch.sparkSession, clean_path):
+        keyed = keyed.join(_known_keys(batch, clean_path, batch_id), on=KEY + [MONTH_COLUMN], how="left_anti")
+    return keyed.unionByName(unkeyed)
+
+
+def _known_keys(batch: DataFrame, clean_path: str, batch_id: int) -> DataFrame:
+    """Complete keys that earlier batches stored in the months ``batch`` touches."""
+    # At most one row per calendar month. As literals they prune the month folders of the
+    # clean table when the scan is planned. They come from the batch's own rows (a superset
+    # of the inserts' months), so the merge itself is not computed twice; each date text is
+    # parsed once.
+    months = [row[0] for row in batch.select("data").distinct().select(month_of_key()).distinct().collect()]
+    return (
+        read_clean_table(batch.sparkSession, clean_path)
+        .filter((F.col(BATCH_COLUMN) < F.lit(batch_id)) & F.col(MONTH_COLUMN).isin(months))
+        .filter(key_complete(KEY))
+        .select(*KEY, MONTH_COLUMN)
+    )
+
+
 def start_clean_merge(
     spark: SparkSession,
     raw_path: str,

@@ -88,26 +88,33 @@ def read_status(spark: SparkSession, raw_path: str) -> DataFrame:
 def load_into(batch: DataFrame, raw_path: str, batch_id: int) -> None:
     """Load one micro-batch of landed lines into the raw table (idempotent).
 
-    The batch feeds two writes (rows and status), so it is persisted for the
-    duration of the call. Lines that only have a place within their block are
-    numbered first.
+    Lines that only have a place within their block are numbered first. They feed
+    several steps, so they are persisted for the duration of the call; numbered lines
+    are cheaper to read again.
     """
+    if "place" not in batch.columns:
+        _load_batch(batch, raw_path, batch_id)
+        return
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        lines = number_lines(batch, batch) if "place" in batch.columns else batch
-        _load_batch(lines, raw_path, batch_id)
+        _load_batch(number_lines(batch, batch), raw_path, batch_id)
     finally:
         batch.unpersist()
 
 
+def fresh_lines(batch: DataFrame, raw_path: str, batch_id: int) -> DataFrame:
+    """The lines of files that no earlier batch has loaded."""
+    spark = batch.sparkSession
+    if not fs.exists(spark, status_path_of(raw_path)):
+        return batch
+    loaded_files = read_status(spark, raw_path).filter(F.col(BATCH_COLUMN) < F.lit(batch_id)).select("landing_file")
+    # One name per file, so the lines themselves need not be shuffled.
+    return batch.join(F.broadcast(loaded_files), "landing_file", "left_anti")
+
+
 def _load_batch(batch: DataFrame, raw_path: str, batch_id: int) -> None:
     spark = batch.sparkSession
-    loaded_files = (
-        read_status(spark, raw_path)
-        .filter(F.col(BATCH_COLUMN) < F.lit(batch_id))
-        .select("landing_file")
-    )
-    fresh = batch.join(loaded_files, "landing_file", "left_anti")
+    fresh = fresh_lines(batch, raw_path, batch_id)
     rows = parse_landed_lines(fresh).select(*LOADED_COLUMNS)
     stored = f"{raw_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}"
     rows.write.mode("overwrite").parquet(stored)

@@ -149,6 +149,35 @@ def test_upload_cycle_equals_merge_of_history_and_landings(spark, tables_root, t
     assert _sorted(landings.refresh_and_export(spark, tables, work=str(tmp_path / "cycle"))) == _sorted(want)
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_loading_never_shuffles_lines(spark, tmp_path):
+    lines = spark.createDataFrame(
+        [(f, dt.datetime(2024, 1, 1), n, "A,2024/01/01,0000 UTC,1.5") for f in ("a", "b") for n in (1, 2)], ingest.LINE_SCHEMA
+    )
+    raw_path = str(tmp_path / "raw")
+    assert "Exchange" not in _plan(ingest.fresh_lines(lines, raw_path, 0))
+    ingest.load_into(lines.filter("landing_file = 'a'"), raw_path, 0)
+    fresh = ingest.fresh_lines(lines, raw_path, 1)
+    assert "Exchange hash" not in _plan(fresh)
+    assert {r.landing_file for r in fresh.collect()} == {"b"}
+
+
+def test_first_merge_takes_one_join(spark, tmp_path):
+    batch = small_raw(spark)
+    clean_path = str(tmp_path / "clean")
+    rows = stream_merge.new_rows(batch, clean_path, 0)
+    assert _plan(rows).count("Join") == 1
+    assert _sorted(rows.drop("month")) == _sorted(merge.clean_merge(batch))
+    stream_merge.merge_into(batch, clean_path, 0)
+    # Only rows without a complete key enter again.
+    again = stream_merge.new_rows(batch, clean_path, 1)
+    assert again.filter(merge.key_complete()).isEmpty()
+    assert again.count() == merge.clean_merge(batch).filter(~merge.key_complete()).count()
+
+
 def test_landing_folder_stream_loads_each_file_once(spark, tables_root, tmp_path):
     from stationflow.plans import stations
     from stationflow.sources.landing import landing_lines_of
