cast_numeric_strict: find each measure's place once per file

Symptom: casting the measures of station files took far more CPU than splitting their lines.
Evidence: the plan looked up all 17 header labels again for every data row, above the explode, and a profile showed white space being removed twice from each value.
Fix: the places are found in a step before the lines are exploded, and a value is matched as it stands before white space is removed from it. Quotes are deleted with replace instead of translate.
Effect: at 1 GB of input CPU 1351 -> 701 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 99 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7336 -> 3448 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 372 -> 153 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1303 -> 699 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 110 -> 43 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # A plain decimal number, optionally signed, with an optional exponent.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
+# The same without anything around it, with a decimal point or comma.
+BARE_NUMBER_PATTERN = r"^[+-]?(\d+([.,]\d*)?|[.,]\d+)([eE][+-]?\d+)?\z"
+
 # Text that may hold a decimal comma: digits, white space, commas, points, minus.
 DECIMAL_COMMA_PATTERN = r"^[\d\s,.\-]+$"
 
@@ -65,10 +68,11 @@ def cast_numeric_strict(col: Column | str, name: str) -> Column:
     that is not a number aborts the query with an error naming the column."""
     c = _c(col)
     t = numeric_text(c)
-    ok = t.rlike(NUMBER_PATTERN)
+    # Most numbers have no white space around them, and removing it costs more than the match.
     return (
         F.when(c.isNull() | (c == ""), F.lit(None).cast("double"))
-        .when(ok, t.cast("double"))
+        .when(c.rlike(BARE_NUMBER_PATTERN), F.replace(c, F.lit(","), F.lit(".")).cast("double"))
+        .when(t.rlike(NUMBER_PATTERN), t.cast("double"))
         .otherwise(
             F.raise_error(
                 F.concat(F.lit(f"unparseable value in column {name}: '"), c, F.lit("'"))

@@ -93,7 +93,7 @@ def cast_numeric_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = sf.measures_by_label(station_files(spark, tables_dir), STATION_MEASURES)
     bad = [
-        F.when((F.col(c) != "") & ~text_fn.numeric_text(c).rlike(text_fn.NUMBER_PATTERN), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
+        F.when((F.col(c) != "") & ~F.col(c).rlike(text_fn.BARE_NUMBER_PATTERN) & ~text_fn.numeric_text(c).rlike(text_fn.NUMBER_PATTERN), F.struct(F.lit(c).alias("column"), F.col(c).alias("value")))
         for c in STATION_MEASURES
     ]
     first_bad = rows.select(F.inline(F.array_compact(F.array(F.coalesce(*bad))))).first()

@@ -449,14 +449,16 @@ def measures_by_label(files: DataFrame, measures: list[str], marker: str = HEADE
     position = header_position(F.col("lines"), marker).cast("int")
     located = decode_station_files(files).select("path", "lines", position.alias("at"))
     labels = F.split(F.element_at("lines", F.greatest("at", F.lit(1))), ";", -1)
-    rows = F.transform(_rest(F.col("lines"), F.greatest(F.col("at") + 1, F.lit(1))), lambda l: F.split(strip_space(F.translate(l, '"', "")), ";", -1))
+    rows = F.transform(_rest(F.col("lines"), F.greatest(F.col("at") + 1, F.lit(1))), lambda l: F.split(strip_space(F.replace(l, F.lit('"'), F.lit(""))), ";", -1))
     filled = F.transform(rows, lambda fields, i: F.struct((i + F.col("at") + 1).cast("int").alias("line_no"), fields.alias("fields")))
     filled = F.filter(filled, lambda row: row["fields"] != F.array(F.lit("")))
     widest = F.array_max(F.transform("rows", lambda row: F.size(row["fields"])))
     whole = located.select("path", F.when(F.col("at") > 0, labels).alias("labels"), F.when(F.col("at") > 0, filled).alias("rows"))
     places = [F.array_position("labels", F.lit(m.upper())).cast("int").alias(f"_{m}") for m in measures]
-    # A file that is left out has no array to explode.
-    lines = whole.select("path", *places, F.explode(F.when(widest == F.size("labels"), F.col("rows"))).alias("row"))
+    # The places are a step of their own: beside the generator, they would be looked up again
+    # for every row. A file that is left out has no array to explode.
+    placed = whole.select("path", "labels", "rows", *places)
+    lines = placed.select("path", *[f"_{m}" for m in measures], F.explode(F.when(widest == F.size("labels"), F.col("rows"))).alias("row"))
     field = lambda at: F.try_element_at("row.fields", at)
     return lines.select(
         "path",

@@ -40,6 +40,14 @@ def test_strict_cast_fails_on_junk(spark):
             one_col(spark, ["1", bad]).select(text.cast_numeric_strict("x", "x")).collect()
 
 
+def test_strict_cast_of_padded_numbers(spark):
+    values = [" 71,5", "\u00a0-,8e1\u2028", "3\n", "4.\u0085", "+5"]
+    assert mapped(one_col(spark, values), text.cast_numeric_strict("x", "x")) == [71.5, -8.0, 3.0, 4.0, 5.0]
+    for bad in ["1,2,3", "1d", "\u0665"]:
+        with pytest.raises(PySparkException, match="unparseable value in column x"):
+            one_col(spark, [bad]).select(text.cast_numeric_strict("x", "x")).collect()
+
+
 def test_clean_hour(spark):
     values = ["0900 UTC", " 2330utc", "2500", "900", "09:00", None]
     got = mapped(one_col(spark, values), timeparse.clean_hour("x"))

@@ -6,6 +6,7 @@ import glob
 import pytest
 
 from stationflow.plans import report
+from stationflow.sources.station_files import measures_by_label
 from stationflow.sources.tables import read_text_export
 
 
@@ -70,6 +71,13 @@ def test_strict_cast_reads_fields_by_their_label(spark, tmp_path):
     ]
 
 
+def test_labels_are_looked_up_once_for_each_file(spark):
+    files = spark.createDataFrame([("a", b"")], "path string, content binary")
+    plan = measures_by_label(files, report.STATION_MEASURES)._jdf.queryExecution().optimizedPlan().toString()
+    for_each_row, for_each_file = plan.split("Generate explode")
+    assert "array_position" in for_each_file and "array_position" not in for_each_row
+
+
 @pytest.mark.parametrize("value", ["abc", "nan", " ", "1,2,3"])
 def test_strict_cast_fails_on_other_text(spark, tmp_path, value):
     with pytest.raises(ValueError, match=f"column umidade_rel: '{value}'"):
