@@ -56,22 +56,16 @@ def first_load_per_key(eligible: DataFrame, keys: list[str] = KEY) -> DataFrame:
     return eligible.filter(key_complete(keys)).groupBy(*keys).agg(first).select(*keys, "first.*")
 
 
-def split_merge(raw: DataFrame, keys: list[str] = KEY) -> tuple[DataFrame, DataFrame]:
-    """The rows of :func:`clean_merge` in two parts: those with a complete key, which
-    earlier rows may still keep out, and the others, which always enter."""
-    eligible = raw.filter(is_eligible())
-    keyed = eligible.join(first_load_per_key(eligible, keys), on=keys + BATCH_ORDER, how="left_semi")
-    unkeyed = eligible.filter(~key_complete(keys))
-    return keyed.select(*CLEAN_COLUMNS), unkeyed.select(*CLEAN_COLUMNS)
-
-
 def clean_merge(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:
     """The clean table after merging every batch of ``raw``.
 
-    Output columns are the raw columns without ``load_error``.
+    Output columns are the raw columns without ``load_error``. Rows without a complete key
+    never match a first load, so one outer join tells them and the first loads from the rest.
     """
-    keyed, unkeyed = split_merge(raw, keys)
-    return keyed.unionByName(unkeyed)
+    eligible = raw.filter(is_eligible())
+    first = first_load_per_key(eligible, keys).withColumn("_is_first", F.lit(True))
+    loaded = eligible.join(first, on=keys + BATCH_ORDER, how="left")
+    return loaded.filter(F.col("_is_first").isNotNull() | ~key_complete(keys)).select(*CLEAN_COLUMNS)
 
 
 def clean_merge_first_per_key(raw: DataFrame, keys: list[str] = KEY) -> DataFrame:

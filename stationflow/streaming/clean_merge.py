@@ -3,7 +3,7 @@
 The raw table is read as a file stream; each micro-batch is merged with
 ``foreachBatch``:
 
-1. Within the micro-batch, :func:`stationflow.operators.merge.split_merge`
+1. Within the micro-batch, :func:`stationflow.operators.merge.clean_merge`
    keeps the rows of each key's first load (loads may share a micro-batch).
 2. Keys already in the clean table are removed with a left anti join that
    reads only the key columns of the table.
@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stationflow.functions.timeparse import parse_date_text
 from stationflow.io import fs
-from stationflow.operators.merge import key_complete, split_merge
+from stationflow.operators.merge import clean_merge, key_complete
 from stationflow.schema import CLEAN_COLUMNS, KEY, clean_schema, raw_schema
 
 BATCH_COLUMN = "batch_id"
@@ -79,10 +79,11 @@ def merge_into(batch: DataFrame, clean_path: str, batch_id: int) -> None:
 
 def new_rows(batch: DataFrame, clean_path: str, batch_id: int) -> DataFrame:
     """The rows of ``batch`` that enter the clean table, each with its month."""
-    keyed, unkeyed = (part.withColumn(MONTH_COLUMN, month_of_key()) for part in split_merge(batch))
+    rows = clean_merge(batch).withColumn(MONTH_COLUMN, month_of_key())
     if fs.exists(batch.sparkSession, clean_path):
-        keyed = keyed.join(_known_keys(batch, clean_path, batch_id), on=KEY + [MONTH_COLUMN], how="left_anti")
-    return keyed.unionByName(unkeyed)
+        # A NULL key part equals nothing, so such rows always enter.
+        rows = rows.join(_known_keys(batch, clean_path, batch_id), on=KEY + [MONTH_COLUMN], how="left_anti")
+    return rows
 
 
 def _known_keys(batch: DataFrame, clean_path: str, batch_id: int) -> DataFrame:

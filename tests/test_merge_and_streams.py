@@ -165,6 +165,22 @@ def test_loading_never_shuffles_lines(spark, tmp_path):
     assert {r.landing_file for r in fresh.collect()} == {"b"}
 
 
+def test_merge_reads_its_rows_twice(spark, tmp_path):
+    small_raw(spark).write.parquet(str(tmp_path / "raw"))
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    # Once for the first load of each key, and once for the rows themselves.
+    assert _plan(merge.clean_merge(raw)).count("FileScan") == 2
+    assert _plan(stream_merge.new_rows(raw, str(tmp_path / "clean"), 0)).count("FileScan") == 2
+
+
+def test_rows_without_a_key_all_enter(spark):
+    # Made-up loads: a missing station, date or hour, each row twice and in two loads.
+    keys = [(None, "2023/01/01", "0900 UTC"), ("N", None, "0900 UTC"), ("N", "2023/01/01", None), (None, None, None)]
+    rows = [raw_row(*k, 70.0, t=t) for k in keys for t in (1, 1, 2)]
+    rows += [raw_row(None, None, None, 70.0, error=True), raw_row(None, None, None), raw_row("N", "2023/01/01", "0900 UTC", 70.0)]
+    assert merge.clean_merge(spark.createDataFrame(rows, raw_schema())).count() == 13
+
+
 def test_first_merge_takes_one_join(spark, tmp_path):
     batch = small_raw(spark)
     clean_path = str(tmp_path / "clean")
