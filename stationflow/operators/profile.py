@@ -41,27 +41,38 @@ def _summary_struct(c: str, quantiles: list[float], accuracy: int) -> Column:
     )
 
 
+def _null_counts(cols: list[str]) -> Column:
+    """An array of (column, n_missing), to be aggregated."""
+    return F.array(*[F.struct(F.lit(c).alias("column"), F.count_if(F.col(c).isNull()).alias("n_missing")) for c in cols])
+
+
 def describe_numeric(
     df: DataFrame,
     cols: list[str] | None = None,
     approx: bool = False,
     accuracy: int = 10000,
+    missing: bool = False,
 ) -> DataFrame:
     """Per-column count, mean, sample deviation, min, quartiles and max.
 
     NULLs are skipped. Exact quartiles interpolate linearly at position
     q * (count - 1); with ``approx=True`` they are values whose rank is off by about
-    count / accuracy at most.
+    count / accuracy at most. With ``missing=True`` exact summaries cover every column of
+    ``df`` and add its NULLs as ``n_missing``, counted in the same pass; columns that
+    aren't in ``cols`` have nothing else.
     """
     cols = cols or numeric_columns(df)
     # Bounds that surely enclose the values on both sides of each quartile's position.
     slack = 4 / accuracy
     quantiles = QUARTILES if approx else [min(max(q + side, 0.0), 1.0) for q in QUARTILES for side in (-slack, slack)]
-    summaries = df.agg(F.array(*[_summary_struct(c, quantiles, accuracy) for c in cols]).alias("_s")).select(F.inline("_s"))
+    summary = F.array(*[_summary_struct(c, quantiles, accuracy) for c in cols]).alias("_s")
     if approx:
-        return summaries.select("column", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])], "max")
-    found = df.sparkSession.createDataFrame(summaries.collect(), summaries.schema)  # a row for each column
-    return found.join(exact_quartiles(df, found.select("column", "quantiles")), "column", "left").select("column", *SUMMARY_FIELDS)
+        return df.agg(summary).select(F.inline("_s")).select("column", "count", "mean", "std", "min", *[F.col("quantiles")[i].alias(p) for i, p in enumerate(["p25", "p50", "p75"])], "max")
+    totals = df.agg(summary, *([_null_counts(df.columns).alias("_m")] if missing else []))
+    totals = df.sparkSession.createDataFrame(totals.collect(), totals.schema)  # one row, with an entry for each column
+    found = totals.select(F.inline("_s"))
+    described = found.join(exact_quartiles(df, found.select("column", "quantiles")), "column", "left").select("column", *SUMMARY_FIELDS)
+    return totals.select(F.inline("_m")).join(described, "column", "left") if missing else described
 
 
 def exact_quartiles(df: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -109,12 +120,8 @@ def exact_quartiles(df: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def missing_counts(df: DataFrame) -> DataFrame:
     """NULL count per column, only where above 0, largest first."""
-    counts = [
-        F.struct(F.lit(c).alias("column"), F.count_if(F.col(c).isNull()).alias("n_missing"))
-        for c in df.columns
-    ]
     return (
-        df.agg(F.array(*counts).alias("_m"))
+        df.agg(_null_counts(df.columns).alias("_m"))
         .select(F.inline("_m"))
         .filter(F.col("n_missing") > 0)
         .orderBy(F.col("n_missing").desc(), F.col("column").asc())
@@ -153,17 +160,10 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     Non-double columns get NULL statistics.
     """
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column"),
-            F.lit(i + 1).alias("position"),
-            F.lit(_type_name(f.dataType)).alias("dtype"),
-            F.count_if(F.col(f.name).isNull()).alias("n_missing"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    columns = df.agg(F.array(*rows).alias("_p")).select(F.inline("_p"))
-    return columns.join(F.broadcast(describe_numeric(df)), "column", "left")  # a row for each column
+    columns = [(f.name, i + 1, _type_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    listed = df.sparkSession.createDataFrame(columns, "column string, position int, dtype string")
+    described = describe_numeric(df, missing=True)
+    return listed.join(F.broadcast(described), "column").select("column", "position", "dtype", "n_missing", *SUMMARY_FIELDS)  # a row for each column
 
 
 def histogram(df: DataFrame, col: str = "temperatura_bulbo_seco", bins: int = 30) -> DataFrame:

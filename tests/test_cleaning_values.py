@@ -147,3 +147,20 @@ def test_exact_quartiles_equal_those_of_all_values(spark, accuracy):
     found = {r.column: (r.p25, r.p50, r.p75) for r in profile.describe_numeric(df, accuracy=accuracy).collect()}
     for name in columns:
         assert found[name] == tuple(df.select(*[F.percentile(f"`{name}`", F.lit(q)) for q in (0.25, 0.5, 0.75)]).first())
+
+
+def test_profile_counts_missing_values_with_the_summary(spark, tmp_path):
+    schema = "name string, x double, at timestamp, y double"
+    spark.createDataFrame([("a", 1.0, None, None), (None, None, None, None), ("a", 2.0, None, None)], schema).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    found = profile.profile_columns(table)
+    assert [tuple(r)[:6] + (r.p50, r.max) for r in found.orderBy("position").collect()] == [
+        ("name", 1, "string", 1, None, None, None, None),
+        ("x", 2, "double", 1, 2, 1.5, 1.5, 2.0),
+        ("at", 3, "timestamp", 3, None, None, None, None),
+        ("y", 4, "double", 3, 0, None, None, None),
+    ]
+    scans = [df._jdf.queryExecution().executedPlan().toString().count("FileScan") for df in (found, profile.describe_numeric(table))]
+    assert scans[0] == scans[1]
+    empty = profile.profile_columns(table.limit(0)).orderBy("position").collect()
+    assert [(r.n_missing, r["count"], r.p25) for r in empty] == [(0, None, None), (0, 0, None), (0, None, None), (0, 0, None)]
